@@ -1 +1,211 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs over the PLC and Raspberry Pi topics.
+
+Each job is a ``writeStream`` with a processing-time trigger (2 seconds, as
+the service has always run), a checkpoint, and a ``foreachBatch`` writer.
+A micro-batch is persisted and counted once; an empty batch writes nothing.
+Writers go to ``KeyedTable`` sinks in insert mode, so a batch replayed after
+a failure, or a record the consumer delivers twice, is stored once.  Every
+output folder belongs to exactly one checkpoint folder.
+
+The PLC scoring stream loads its model once at start-up and keeps it for the
+run; an unknown or inconsistent model fails the job before the first batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from regimewatch.functions.columns import all_finite, invalid_reason
+from regimewatch.functions.schemas import READING_KEY, RECORD_KEY
+from regimewatch.functions.time import MICROS_PER_DAY, bucket_of
+from regimewatch.operators import decode, scoring
+from regimewatch.operators.catalog import DEFAULT_FACTOR, Model
+from regimewatch.operators.sinks import KeyedTable, hashed_table, reading_table
+
+TRIGGER = "2 seconds"
+
+# Event-time lateness the windowed counts accept: records arrive up to three
+# days behind the newest one, and windows stay open a day longer than that.
+WATERMARK_DELAY = "4 days"
+WINDOW = "10 minutes"
+
+
+@dataclass(frozen=True)
+class PlcOutputs:
+    """Where the PLC scoring stream stores readings, quarantine and alerts."""
+
+    readings: KeyedTable
+    quarantine: KeyedTable
+    alerts: KeyedTable
+
+    @staticmethod
+    def under(folder: str) -> "PlcOutputs":
+        return PlcOutputs(reading_table(f"{folder}/plc_readings"),
+                          reading_table(f"{folder}/plc_quarantine"),
+                          reading_table(f"{folder}/plc_alerts"))
+
+
+def _start(df: DataFrame, fn, checkpoint: str, name: str, trigger: str = TRIGGER,
+           output_mode: str = "append") -> StreamingQuery:
+    return (df.writeStream.queryName(name).foreachBatch(fn).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger).start())
+
+
+def _non_empty(batch: DataFrame) -> bool:
+    return not batch.isEmpty()
+
+
+# ----------------------------------------------------------------- batch steps
+
+def plc_batch_rows(batch: DataFrame) -> DataFrame:
+    """Decode a batch of PLC records into flat readings with payload and reason."""
+    flat = decode.plc_flatten(decode.plc_decode(batch, keep_payload=True), extra=("payload",))
+    return flat.withColumn("reason", invalid_reason())
+
+
+def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, factor: float = DEFAULT_FACTOR,
+                    between_writes: Callable[[str], None] | None = None) -> None:
+    """Store every reading, quarantine the invalid ones, store the alerts."""
+    from regimewatch.functions.schemas import FEATURES
+
+    out.readings.insert(rows.select(*READING_KEY, "kafka_ts", "machine_id", *FEATURES))
+    if between_writes:
+        between_writes("readings")
+    if model is None:
+        return
+    out.quarantine.insert(rows.where(F.col("reason").isNotNull()).select(
+        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason"))
+    if between_writes:
+        between_writes("quarantine")
+    valid = rows.where(F.col("reason").isNull())
+    alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor))
+    out.alerts.insert(scoring.with_model(alerts, model))
+    if between_writes:
+        between_writes("alerts")
+
+
+# ----------------------------------------------------------------- PLC streams
+
+def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs, checkpoint: str,
+                      trigger: str = TRIGGER, factor: float = DEFAULT_FACTOR,
+                      between_writes: Callable[[str], None] | None = None) -> StreamingQuery:
+    """Store, quarantine and score PLC records; ``model=None`` only stores readings.
+
+    ``between_writes`` is called with the name of each table just written,
+    for progress reporting.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not _non_empty(batch):
+                return
+            rows = plc_batch_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                store_plc_batch(rows, model, out, factor, between_writes)
+            finally:
+                rows.unpersist()
+        finally:
+            batch.unpersist()
+
+    return _start(records, each, checkpoint, "plc_scoring" if model else "plc_ingest", trigger)
+
+
+def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
+                    trigger: str = TRIGGER) -> StreamingQuery:
+    """Rename and store every decoded Pi reading."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if _non_empty(batch):
+                table.insert(decode.pi_normalize(decode.pi_decode(batch)))
+        finally:
+            batch.unpersist()
+
+    return _start(records, each, checkpoint, "pi_ingest", trigger)
+
+
+def start_batch_counts(records: DataFrame, table: KeyedTable, checkpoint: str,
+                       trigger: str = TRIGGER) -> StreamingQuery:
+    """Record the number of records of every non-empty micro-batch."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n = batch.count()
+            if n > 0:
+                spark = batch.sparkSession
+                table.insert(spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, messages bigint"))
+        finally:
+            batch.unpersist()
+
+    return _start(records, each, checkpoint, "batch_counts", trigger)
+
+
+def start_payloads(records: DataFrame, table: KeyedTable, checkpoint: str,
+                   trigger: str = TRIGGER) -> StreamingQuery:
+    """Store each record's payload text once, without its key."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.insert(batch.select(*RECORD_KEY, "kafka_ts", "payload"))
+
+    return _start(records, each, checkpoint, "payloads", trigger)
+
+
+def windowed_counts(records: DataFrame, model: Model, factor: float = DEFAULT_FACTOR) -> DataFrame:
+    """Streaming readings and flags per machine in 10-minute event-time windows."""
+    flat = decode.plc_flatten(decode.plc_decode(records)).where(all_finite() & F.col("machine_id").isNotNull())
+    once = flat.withWatermark("kafka_ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(list(READING_KEY))
+    scored = scoring.score(once, model, factor)
+    return scored.groupBy(F.window("kafka_ts", WINDOW).alias("w"), "machine_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("is_anomaly"), 1)).alias("anomalies"),
+    ).select(F.col("w.start").alias("window_start"), "machine_id", "readings", "anomalies")
+
+
+def window_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ("window_start", "machine_id"),
+                      (("day", bucket_of(F.col("window_start"), MICROS_PER_DAY)),))
+
+
+def start_windowed_counts(records: DataFrame, model: Model, table: KeyedTable, checkpoint: str,
+                          trigger: str = TRIGGER) -> StreamingQuery:
+    """Keep the windowed counts table current; each update replaces its window's row."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch)
+
+    return _start(windowed_counts(records, model), each, checkpoint, "windowed_counts", trigger, "update")
+
+
+def latest_state(records: DataFrame, model: Model, factor: float = DEFAULT_FACTOR) -> DataFrame:
+    """Streaming latest valid reading and score per machine."""
+    flat = decode.plc_flatten(decode.plc_decode(records)).where(all_finite() & F.col("machine_id").isNotNull())
+    scored = scoring.score(flat, model, factor)
+    latest = F.max(F.struct("kafka_ts", *READING_KEY, "cluster", "distance", "is_anomaly"))
+    return scored.groupBy("machine_id").agg(latest.alias("s")).select("machine_id", "s.*")
+
+
+def state_table(path: str) -> KeyedTable:
+    return hashed_table(path, ("machine_id",))
+
+
+def start_latest_state(records: DataFrame, model: Model, table: KeyedTable, checkpoint: str,
+                       trigger: str = TRIGGER) -> StreamingQuery:
+    """Upsert each machine's latest reading; an older arrival never replaces a newer one."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, newest_by=("kafka_ts", *READING_KEY))
+
+    return _start(latest_state(records, model), each, checkpoint, "latest_state", trigger, "update")
+
+
+def run_until_drained(*queries: StreamingQuery) -> None:
+    """Process everything available on every query, then stop them."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
