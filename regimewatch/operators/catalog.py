@@ -53,7 +53,8 @@ def center_ok(center) -> bool:
     )
 
 
-def _center_ok_col(c=F.col("center")):
+def _center_ok_col(c=None):
+    c = F.col("center") if c is None else c
     finite = F.forall(c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
     return F.coalesce(c.isNotNull() & (F.size(c) == len(FEATURES)) & finite, F.lit(False))
 
@@ -163,7 +164,7 @@ def valid_center_models(centers: DataFrame) -> list[Model]:
 CATALOG_CONSISTENCY_SQL = """
 WITH c AS (
   SELECT DISTINCT model, cluster, run_id,
-         coalesce(len(center) = 6 AND list_bool_and(list_transform(center, v -> v IS NOT NULL AND isfinite(v))), false) AS ok
+         coalesce(len(center) = 6 AND list_bool_and(list_transform(center, lambda v: v IS NOT NULL AND isfinite(v))), false) AS ok
   FROM regime_centers),
 l AS (SELECT DISTINCT model, cluster, run_id FROM regime_limits),
 names AS (SELECT model FROM c UNION SELECT model FROM l),
@@ -184,7 +185,7 @@ FROM names n LEFT JOIN runs r USING (model)
 # Every model's centres with their size and validity.
 CENTER_CATALOG_SQL = """
 WITH c AS (SELECT DISTINCT ON (model, cluster) model, cluster, run_id, center FROM regime_centers),
-v AS (SELECT model, bool_and(coalesce(len(center) = 6 AND list_bool_and(list_transform(center, x -> x IS NOT NULL AND isfinite(x))), false)) AS valid
+v AS (SELECT model, bool_and(coalesce(len(center) = 6 AND list_bool_and(list_transform(center, lambda x: x IS NOT NULL AND isfinite(x))), false)) AS valid
       FROM c GROUP BY model)
 SELECT c.model, c.cluster, c.run_id, c.center, CAST(len(c.center) AS INTEGER) AS dims, v.valid
 FROM c JOIN v USING (model)
