@@ -75,7 +75,7 @@ def load_model(centers: DataFrame, limits: DataFrame | None, name: str,
     more than one run_id between them.  Duplicate copies of a row count once.
     """
     crow = _bounded_collect(
-        centers.where(F.col("model") == F.lit(name)).select("cluster", "center", "run_id").distinct(),
+        centers.where(F.col("model") == F.lit(name)).select("cluster", "center", "run_id"),
         f"model {name!r}",
     )
     if not crow:
@@ -92,7 +92,7 @@ def load_model(centers: DataFrame, limits: DataFrame | None, name: str,
     lims: dict[int, float] = {}
     if limits is not None:
         lrow = _bounded_collect(
-            limits.where(F.col("model") == F.lit(name)).select("cluster", "threshold", "run_id").distinct(),
+            limits.where(F.col("model") == F.lit(name)).select("cluster", "threshold", "run_id"),
             f"limits of {name!r}",
         )
         for r in lrow:

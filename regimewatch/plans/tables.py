@@ -23,10 +23,10 @@ class SensorTables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def plc_messages(self) -> DataFrame:
-        return src.read_topic_table(self.spark, self.path("plc_messages"))
+        return src.read_topic_table(self.spark, self.path("plc_messages"), spread=True)
 
     def pi_messages(self) -> DataFrame:
-        return src.read_topic_table(self.spark, self.path("pi_messages"))
+        return src.read_topic_table(self.spark, self.path("pi_messages"), spread=True)
 
     def history_files(self) -> DataFrame:
         return src.read_history_table(self.spark, self.path("history_files"))

@@ -13,9 +13,27 @@ from pyspark.sql import functions as F
 from regimewatch.functions.schemas import CENTERS_TABLE, LIMITS_TABLE, TOPIC_RECORD
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """Landed topic records: partition, offset, create time, key and payload."""
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+def read_topic_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Landed topic records: partition, offset, create time, key and payload.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a few large row groups) is hash-partitioned by record key, so
+    JSON decoding runs on every core.  The same partitioning satisfies the
+    later de-duplication of decoded rows, which then needs no shuffle of its
+    own.  A scan that already has enough splits is left alone.
+    """
+    df = spark.read.schema(TOPIC_RECORD).parquet(path)
+    if spread:
+        df = spread_records(df)
+    return df
+
+
+def spread_records(records: DataFrame) -> DataFrame:
+    """Hash-partition records by (kafka_partition, kafka_offset) when under-split."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "kafka_partition", "kafka_offset")
 
 
 def read_history_table(spark: SparkSession, path: str) -> DataFrame:
