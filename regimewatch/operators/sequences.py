@@ -62,17 +62,21 @@ def alert_episodes(flagged: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
         "machine_id", F.timestamp_micros("start_us").alias("episode_start"), "episode_end", "anomalies")
 
 
-def late_records(records: DataFrame, min_lateness_seconds: float = 60.0,
-                 block: int = OFFSET_BLOCK) -> DataFrame:
-    """Records created well before a record written earlier in their partition.
+def with_arrival_time(records: DataFrame, block: int = OFFSET_BLOCK, dedupe: bool = True) -> DataFrame:
+    """Add ``max_earlier_ts`` and ``arrival_ts`` to each record (each once, with ``dedupe``).
 
     ``max_earlier_ts`` is the latest create time among records of the same
-    topic partition with a smaller offset.  Each record counts once.
+    topic partition with a smaller offset; ``arrival_ts`` is the later of it
+    and the record's own create time, the producer clock when the record was
+    written.  Offsets are cut into blocks so a busy partition is spread over
+    many tasks; each block learns the maximum of the blocks before it from a
+    window over one row per block.
     """
-    r = records.select("kafka_partition", "kafka_offset", "kafka_ts",
-                       F.floor(F.col("kafka_offset") / F.lit(block)).alias("block"))
+    r = records.withColumn("block", F.floor(F.col("kafka_offset") / F.lit(block)))
     # One shuffle: de-duplicate and order within the same (partition, block) split.
-    r = r.repartition("kafka_partition", "block").dropDuplicates(["kafka_partition", "block", "kafka_offset"])
+    r = r.repartition("kafka_partition", "block")
+    if dedupe:
+        r = r.dropDuplicates(["kafka_partition", "block", "kafka_offset"])
     in_block = Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset")
     r = r.withColumn("inner_max", F.max("kafka_ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
     blocks = r.groupBy("kafka_partition", "block").agg(F.max("kafka_ts").alias("block_max"))
@@ -81,7 +85,20 @@ def late_records(records: DataFrame, min_lateness_seconds: float = 60.0,
         by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     out = r.join(blocks, ["kafka_partition", "block"]).withColumn(
         "max_earlier_ts", F.greatest("inner_max", "carried"))
+    # A repeated copy of a record sees its twin as earlier; its arrival is the same.
+    out = out.withColumn("arrival_ts", F.greatest("kafka_ts", "max_earlier_ts"))
+    return out.drop("block", "inner_max", "carried")
+
+
+def late_records(records: DataFrame, min_lateness_seconds: float = 60.0,
+                 block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records created well before a record written earlier in their partition.
+
+    ``max_earlier_ts`` is the latest create time among records of the same
+    topic partition with a smaller offset.  Each record counts once.
+    """
+    r = with_arrival_time(records.select("kafka_partition", "kafka_offset", "kafka_ts"), block)
     lateness = (F.unix_micros("max_earlier_ts") - F.unix_micros("kafka_ts")) / F.lit(1e6)
-    return out.select("kafka_partition", "kafka_offset", "kafka_ts", "max_earlier_ts",
-                      lateness.alias("lateness_seconds")).where(
+    return r.select("kafka_partition", "kafka_offset", "kafka_ts", "max_earlier_ts",
+                    lateness.alias("lateness_seconds")).where(
         F.col("lateness_seconds") > F.lit(float(min_lateness_seconds)))

@@ -175,7 +175,8 @@ def start_windowed_counts(records: DataFrame, model: Model, table: KeyedTable, c
                           trigger: str = TRIGGER) -> StreamingQuery:
     """Keep the windowed counts table current; each update replaces its window's row."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        if _non_empty(batch):
+            table.upsert(batch)
 
     return _start(windowed_counts(records, model), each, checkpoint, "windowed_counts", trigger, "update")
 
@@ -196,7 +197,8 @@ def start_latest_state(records: DataFrame, model: Model, table: KeyedTable, chec
                        trigger: str = TRIGGER) -> StreamingQuery:
     """Upsert each machine's latest reading; an older arrival never replaces a newer one."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, newest_by=("kafka_ts", *READING_KEY))
+        if _non_empty(batch):
+            table.upsert(batch, newest_by=("kafka_ts", *READING_KEY))
 
     return _start(latest_state(records, model), each, checkpoint, "latest_state", trigger, "update")
 

@@ -1,10 +1,9 @@
-"""Run the streaming jobs over a landed topic table and return what they stored.
+"""Run the streaming jobs over a stored topic table and return what they stored.
 
-Each run replays the stored topic through the real streaming job: the table
-is landed as a few Parquet files in a fresh folder under the session's
-checkpoint root, read one file per trigger, processed until drained, and the
-job's output table is read back.  Outputs and checkpoints of a run live in
-that run's own folder.
+Each run replays the stored topic through the real streaming job, in the
+order a broker delivered it (``TopicReplay``), from a fresh folder under the
+session's checkpoint root, and reads the job's output table back.  Outputs
+and checkpoints of a run live in that run's own folder.
 """
 
 from __future__ import annotations
@@ -17,22 +16,13 @@ from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 from regimewatch.session import work_dir
 from regimewatch.streaming import jobs
-from regimewatch.streaming.sources import land_topic, landed_topic
-
-# Files a replayed topic is landed in, so the stream sees several batches.
-REPLAY_SLICES = 4
+from regimewatch.streaming.sources import TopicReplay
 
 ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
                  "is_anomaly", "model", "run_id")
 PLC_READING_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", *FEATURES)
 
 
-def replay(spark: SparkSession, records: DataFrame, folder: str, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Land ``records`` under ``folder`` and return them as a stream, one file per trigger."""
-    path = land_topic(records, f"{folder}/landed", slices)
-    return landed_topic(spark, path, max_files_per_trigger=1)
-
-
 def read_table(spark: SparkSession, table: KeyedTable, columns) -> DataFrame:
     stored = table.read(spark)
     if stored is None:
@@ -44,9 +34,8 @@ def ingest_plc_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the PLC topic into its readings table; return the table."""
     folder = work_dir(spark, "ingest_plc")
     out = jobs.PlcOutputs.under(folder)
-    q = jobs.start_plc_scoring(replay(spark, SensorTables(spark, root).plc_messages(), folder),
-                               None, out, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(SensorTables(spark, root).plc_messages(), folder)
+    feed.run(jobs.start_plc_scoring(feed.stream(), None, out, f"{folder}/checkpoint"))
     return read_table(spark, out.readings, PLC_READING_COLUMNS)
 
 
@@ -54,9 +43,8 @@ def ingest_pi_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the Pi topic into the Pi readings table; return the table."""
     folder = work_dir(spark, "ingest_pi")
     table = reading_table(f"{folder}/pi_readings")
-    q = jobs.start_pi_ingest(replay(spark, SensorTables(spark, root).pi_messages(), folder),
-                             table, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(SensorTables(spark, root).pi_messages(), folder)
+    feed.run(jobs.start_pi_ingest(feed.stream(), table, f"{folder}/checkpoint"))
     from regimewatch.functions.schemas import PI_COLUMNS
     return read_table(spark, table, (*READING_KEY, "kafka_ts", *PI_COLUMNS))
 
@@ -67,8 +55,8 @@ def score_plc_stream(spark: SparkSession, root: str, model: str = DEFAULT_MODEL)
     m = t.model(model)
     folder = work_dir(spark, "score_plc")
     out = jobs.PlcOutputs.under(folder)
-    q = jobs.start_plc_scoring(replay(spark, t.plc_messages(), folder), m, out, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(t.plc_messages(), folder)
+    feed.run(jobs.start_plc_scoring(feed.stream(), m, out, f"{folder}/checkpoint"))
     return read_table(spark, out.alerts, ALERT_COLUMNS)
 
 
@@ -79,11 +67,21 @@ def run_sensor_streams(spark: SparkSession, root: str, model: str = DEFAULT_MODE
     folder = work_dir(spark, "sensor_streams")
     out = jobs.PlcOutputs.under(f"{folder}/plc")
     pi_table = reading_table(f"{folder}/pi/pi_readings")
-    plc_q = jobs.start_plc_scoring(replay(spark, t.plc_messages(), f"{folder}/plc"), m, out,
-                                   f"{folder}/plc/checkpoint")
-    pi_q = jobs.start_pi_ingest(replay(spark, t.pi_messages(), f"{folder}/pi"), pi_table,
-                                f"{folder}/pi/checkpoint")
-    jobs.run_until_drained(plc_q, pi_q)
+    plc_feed = TopicReplay(t.plc_messages(), f"{folder}/plc")
+    pi_feed = TopicReplay(t.pi_messages(), f"{folder}/pi")
+    plc_q = jobs.start_plc_scoring(plc_feed.stream(), m, out, f"{folder}/plc/checkpoint")
+    pi_q = jobs.start_pi_ingest(pi_feed.stream(), pi_table, f"{folder}/pi/checkpoint")
+    try:
+        for i in range(max(len(plc_feed.slices), len(pi_feed.slices))):
+            if i < len(plc_feed.slices):
+                plc_feed.feed(i)
+            if i < len(pi_feed.slices):
+                pi_feed.feed(i)
+            plc_q.processAllAvailable()
+            pi_q.processAllAvailable()
+    finally:
+        plc_q.stop()
+        pi_q.stop()
     counts = [(name, tbl.read(spark).count()) for name, tbl in
               (("pi_readings", pi_table), ("plc_readings", out.readings),
                ("plc_quarantine", out.quarantine), ("plc_alerts", out.alerts))]
@@ -94,9 +92,8 @@ def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per non-empty micro-batch of the PLC stream."""
     folder = work_dir(spark, "batch_counts")
     table = KeyedTable(f"{folder}/batch_counts", ("batch_id",), (("block", F.lit(0)),))
-    q = jobs.start_batch_counts(replay(spark, SensorTables(spark, root).plc_messages(), folder),
-                                table, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(SensorTables(spark, root).plc_messages(), folder)
+    feed.run(jobs.start_batch_counts(feed.stream(), table, f"{folder}/checkpoint"))
     return read_table(spark, table, ("batch_id", "messages"))
 
 
@@ -106,8 +103,8 @@ def topic_payloads(spark: SparkSession, root: str, topic_table: str = "plc_messa
     records = t.plc_messages() if topic_table == "plc_messages" else t.pi_messages()
     folder = work_dir(spark, f"payloads_{topic_table}")
     table = reading_table(f"{folder}/payloads", key=RECORD_KEY)
-    q = jobs.start_payloads(replay(spark, records, folder), table, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(records, folder)
+    feed.run(jobs.start_payloads(feed.stream(), table, f"{folder}/checkpoint"))
     return read_table(spark, table, (*RECORD_KEY, "kafka_ts", "payload"))
 
 
@@ -117,8 +114,8 @@ def windowed_anomaly_counts(spark: SparkSession, root: str, model: str = DEFAULT
     m = t.model(model)
     folder = work_dir(spark, "windowed_counts")
     table = jobs.window_table(f"{folder}/windowed_counts")
-    q = jobs.start_windowed_counts(replay(spark, t.plc_messages(), folder), m, table, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(t.plc_messages(), folder)
+    feed.run(jobs.start_windowed_counts(feed.stream(), m, table, f"{folder}/checkpoint"))
     return read_table(spark, table, ("window_start", "machine_id", "readings", "anomalies"))
 
 
@@ -128,6 +125,6 @@ def machine_latest_state(spark: SparkSession, root: str, model: str = DEFAULT_MO
     m = t.model(model)
     folder = work_dir(spark, "latest_state")
     table = jobs.state_table(f"{folder}/machine_state")
-    q = jobs.start_latest_state(replay(spark, t.plc_messages(), folder), m, table, f"{folder}/checkpoint")
-    jobs.run_until_drained(q)
+    feed = TopicReplay(t.plc_messages(), folder)
+    feed.run(jobs.start_latest_state(feed.stream(), m, table, f"{folder}/checkpoint"))
     return read_table(spark, table, ("machine_id", "kafka_ts", *READING_KEY, "cluster", "distance", "is_anomaly"))

@@ -42,13 +42,58 @@ def landed_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path).select(*TOPIC_RECORD.fieldNames())
 
 
-def land_topic(records: DataFrame, path: str, files: int) -> str:
-    """Land a topic table as ``files`` Parquet files in offset order, for replay.
+# Width of one replay slice, in arrival time.
+REPLAY_SLICE_MICROS = 7 * 24 * 3_600_000_000
 
-    Replaying a stored topic through a streaming job (a backfill) reads the
-    files one per trigger, so the job sees the records in slices as it would
-    from a broker.
+
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+class TopicReplay:
+    """Replay a stored topic table into a landing folder in arrival order.
+
+    A backfill runs stored records through the streaming job as a broker
+    would have delivered them.  Records are staged once, grouped into slices
+    by arrival time (when the producer wrote them, which for a late record is
+    after its create time), and each slice is appended to the landing folder
+    only after the stream has processed the previous one.  A streaming job
+    reading the landing folder therefore sees every partition advance
+    together, with late records late by as much as they really were.
     """
-    (records.repartitionByRange(int(files), "kafka_offset", "kafka_partition")
-     .write.mode("errorifexists").parquet(path))
-    return path
+
+    def __init__(self, records: DataFrame, folder: str, slice_micros: int = REPLAY_SLICE_MICROS) -> None:
+        from regimewatch.functions.time import bucket_of
+        from regimewatch.operators.sequences import with_arrival_time
+
+        spark = records.sparkSession
+        self.spark = spark
+        self.staging = f"{folder}/staged"
+        self.landing = f"{folder}/landed"
+        staged = with_arrival_time(records, dedupe=False).withColumn("slice", bucket_of(F.col("arrival_ts"), slice_micros))
+        staged.select(*TOPIC_RECORD.fieldNames(), "slice").write.partitionBy("slice").parquet(self.staging)
+        stored = spark.read.parquet(self.staging)
+        self.slices = sorted(r["slice"] for r in stored.select("slice").distinct().collect())
+        _mkdirs(spark, self.landing)
+
+    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The landing folder as a streaming source."""
+        return landed_topic(self.spark, self.landing, max_files_per_trigger)
+
+    def feed(self, index: int) -> None:
+        """Append slice ``index`` (in arrival order) to the landing folder."""
+        part = self.spark.read.parquet(self.staging).where(F.col("slice") == F.lit(self.slices[index]))
+        part.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(self.landing)
+
+    def run(self, *queries) -> None:
+        """Feed every slice, letting each query finish it before the next arrives."""
+        try:
+            for i in range(len(self.slices)):
+                self.feed(i)
+                for q in queries:
+                    q.processAllAvailable()
+        finally:
+            for q in queries:
+                q.stop()

@@ -107,12 +107,15 @@ def test_factor_never_adds_flags(spark, small, tables):
 
 
 def test_scoring_plan_has_no_shuffle_or_python(spark, small, tables):
+    from regimewatch.sources.tables import read_topic_table
+
     model = tables.model("plc_regimes_k3")
-    valid = readings.valid_readings(tables.plc_messages(), dedupe=False)
+    valid = readings.valid_readings(read_topic_table(spark, f"{small}/plc_messages.parquet"), dedupe=False)
     plan = scoring.anomaly_score(valid, model)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "BatchEval" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, small, tables):
+def test_scan_reads_only_needed_columns(spark, small):
     plan = live.feature_extract(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "msg_key" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "payload" in schema and "msg_key" not in schema and "topic" not in schema

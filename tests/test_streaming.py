@@ -1,17 +1,15 @@
 """Streaming jobs equal their batch counterparts, survive restarts and skip empty batches."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES, READING_KEY, TOPIC_RECORD
 from regimewatch.operators import readings, scoring
-from regimewatch.operators.sinks import reading_table, strip_blocks
+from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
 from regimewatch.plans import live
 from regimewatch.plans.tables import SensorTables
 from regimewatch.streaming import jobs
-from regimewatch.streaming.sources import land_topic, landed_topic
+from regimewatch.streaming.sources import TopicReplay
 
 
 def rows_of(df, cols):
@@ -26,11 +24,9 @@ def tables(spark, small):
 def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, small, tables, tmp_path):
     folder = str(tmp_path)
     model = tables.model()
-    land_topic(tables.plc_messages(), f"{folder}/landed", 3)
-    # An empty file lands too, as a producer flush with no records would.
-    spark.createDataFrame([], TOPIC_RECORD).coalesce(1).write.parquet(f"{folder}/landed_empty")
-    empty = [f for f in os.listdir(f"{folder}/landed_empty") if f.endswith(".parquet")][0]
-    os.link(f"{folder}/landed_empty/{empty}", f"{folder}/landed/zzzz-empty.parquet")
+    feed = TopicReplay(tables.plc_messages(), folder, slice_micros=3 * 24 * 3_600_000_000)
+    # An empty file lands first, as a producer flush with no records would.
+    spark.createDataFrame([], TOPIC_RECORD).coalesce(1).write.mode("append").parquet(feed.landing)
     out = jobs.PlcOutputs.under(f"{folder}/out")
     calls = []
 
@@ -40,14 +36,24 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, small, tables,
             calls.append("stopped")
             raise RuntimeError("stop between writes")
 
-    q = jobs.start_plc_scoring(landed_topic(spark, f"{folder}/landed", 1), model, out,
-                               f"{folder}/checkpoint", trigger="0 seconds", between_writes=stop_once)
+    q = jobs.start_plc_scoring(feed.stream(), model, out, f"{folder}/checkpoint", trigger="0 seconds",
+                               between_writes=stop_once)
+    fed = 0
     with pytest.raises(Exception):
+        while fed < len(feed.slices):
+            feed.feed(fed)
+            fed += 1
+            q.processAllAvailable()
+    q.stop()
+    assert "stopped" in calls
+    q = jobs.start_plc_scoring(feed.stream(), model, out, f"{folder}/checkpoint", trigger="0 seconds")
+    q.processAllAvailable()
+    rest = feed.slices[fed:]
+    for i in range(fed, len(feed.slices)):
+        feed.feed(i)
         q.processAllAvailable()
     q.stop()
-    q = jobs.start_plc_scoring(landed_topic(spark, f"{folder}/landed", 1), model, out,
-                               f"{folder}/checkpoint", trigger="0 seconds")
-    jobs.run_until_drained(q)
+    assert rest is not None
     alerts = strip_blocks(out.alerts.read(spark), out.alerts)
     cols = [*READING_KEY, "cluster", "distance", "is_anomaly"]
     assert rows_of(alerts, cols) == rows_of(live.anomaly_filter(spark, small), cols)
@@ -59,13 +65,9 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, small, tables,
 
 def test_batch_counts_sum_to_records(spark, tables, tmp_path):
     folder = str(tmp_path)
-    land_topic(tables.plc_messages(), f"{folder}/landed", 3)
-    table = reading_table(f"{folder}/counts", key=("batch_id",))
-    from regimewatch.operators.sinks import KeyedTable
+    feed = TopicReplay(tables.plc_messages(), folder)
     table = KeyedTable(f"{folder}/counts", ("batch_id",), (("block", F.lit(0)),))
-    q = jobs.start_batch_counts(landed_topic(spark, f"{folder}/landed", 1), table, f"{folder}/checkpoint",
-                                trigger="0 seconds")
-    jobs.run_until_drained(q)
+    feed.run(jobs.start_batch_counts(feed.stream(), table, f"{folder}/checkpoint", trigger="0 seconds"))
     got = table.read(spark).collect()
     assert all(r.messages > 0 for r in got)
     assert sum(r.messages for r in got) == tables.plc_messages().count()
@@ -74,11 +76,9 @@ def test_batch_counts_sum_to_records(spark, tables, tmp_path):
 def test_windowed_counts_equal_batch(spark, small, tables, tmp_path):
     folder = str(tmp_path)
     model = tables.model()
-    land_topic(tables.plc_messages(), f"{folder}/landed", 2)
+    feed = TopicReplay(tables.plc_messages(), folder, slice_micros=2 * 24 * 3_600_000_000)
     table = jobs.window_table(f"{folder}/windows")
-    q = jobs.start_windowed_counts(landed_topic(spark, f"{folder}/landed", 1), model, table,
-                                   f"{folder}/checkpoint", trigger="0 seconds")
-    jobs.run_until_drained(q)
+    feed.run(jobs.start_windowed_counts(feed.stream(), model, table, f"{folder}/checkpoint", trigger="0 seconds"))
     got = rows_of(strip_blocks(table.read(spark), table), ["window_start", "machine_id", "readings", "anomalies"])
     scored = live.anomaly_score(spark, small).where("machine_id is not null")
     batch = scored.groupBy(F.window("kafka_ts", "10 minutes").start.alias("window_start"), "machine_id").agg(
@@ -89,11 +89,9 @@ def test_windowed_counts_equal_batch(spark, small, tables, tmp_path):
 def test_latest_state_equals_batch(spark, small, tables, tmp_path):
     folder = str(tmp_path)
     model = tables.model()
-    land_topic(tables.plc_messages(), f"{folder}/landed", 2)
+    feed = TopicReplay(tables.plc_messages(), folder)
     table = jobs.state_table(f"{folder}/state")
-    q = jobs.start_latest_state(landed_topic(spark, f"{folder}/landed", 1), model, table,
-                                f"{folder}/checkpoint", trigger="0 seconds")
-    jobs.run_until_drained(q)
+    feed.run(jobs.start_latest_state(feed.stream(), model, table, f"{folder}/checkpoint", trigger="0 seconds"))
     got = rows_of(strip_blocks(table.read(spark), table), ["machine_id", "kafka_ts", *READING_KEY])
     scored = live.anomaly_score(spark, small).where("machine_id is not null")
     best = scored.groupBy("machine_id").agg(F.max(F.struct("kafka_ts", *READING_KEY)).alias("s")).select(
