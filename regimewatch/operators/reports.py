@@ -18,6 +18,7 @@ from regimewatch.functions.schemas import FEATURES, PI_COLUMNS, READING_KEY
 from regimewatch.functions.time import utc_day, utc_hour
 from regimewatch.operators.catalog import Model
 from regimewatch.operators.scoring import limit_for
+from regimewatch.session import checkpoint_root
 
 # Candidate alert factors compared by the factor sweep.
 SWEEP_FACTORS = (1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0)
@@ -244,6 +245,9 @@ def machine_message_volume(decoded: DataFrame) -> DataFrame:
     flat = ok.select("machine_id", *[F.col("value").getField(f).alias(f) for f in FEATURES])
     per = flat.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("messages"), _count_if(all_finite()).alias("valid_readings"))
+    # One row per machine: materialize it once so the total does not decode the records again.
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint(eager=True)
     total = per.select(F.sum("messages")).scalar()
     return per.withColumn("share", F.col("messages") / total)
 

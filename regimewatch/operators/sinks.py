@@ -59,30 +59,73 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def _stored_in(self, spark: SparkSession, batch: DataFrame) -> DataFrame | None:
-        """Stored rows of the blocks that ``batch`` touches (partition-pruned)."""
-        stored = self.read(spark)
-        if stored is None:
+    def touched_blocks(self, df: DataFrame) -> list | None:
+        """The distinct blocks ``df`` writes to, or None when there are too many to list."""
+        touched = self._with_blocks(df).select(*self.block_cols).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()
+        return touched if len(touched) <= MAX_TOUCHED_BLOCKS else None
+
+    def _block_dir(self, row) -> str:
+        return self.path + "/" + "/".join(f"{c}={row[c]}" for c in self.block_cols)
+
+    def _stored_in(self, spark: SparkSession, batch: DataFrame, touched: list | None = None) -> DataFrame | None:
+        """Stored rows of the blocks that ``batch`` touches.
+
+        Only the touched block folders are listed and read, so the cost
+        follows the batch rather than the size of the table.  ``touched`` may
+        be passed when the caller already listed the blocks.
+        """
+        if touched is None:
+            touched = self.touched_blocks(batch)
+        if touched is None:
+            return self.read(spark)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        existing = []
+        for row in touched:
+            d = self._block_dir(row)
+            p = jvm.org.apache.hadoop.fs.Path(d)
+            if p.getFileSystem(conf).exists(p):
+                existing.append(d)
+        if not existing:
             return None
-        touched = batch.select(*self.block_cols).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()
-        if len(touched) <= MAX_TOUCHED_BLOCKS:
-            cond = F.lit(False)
-            for row in touched:
-                term = F.lit(True)
-                for c in self.block_cols:
-                    term = term & (F.col(c) == F.lit(row[c]))
-                cond = cond | term
-            stored = stored.where(cond)
-        return stored
-
-    def insert(self, df: DataFrame) -> None:
-        """Append the rows whose key is not stored yet."""
+        return spark.read.option("basePath", self.path).parquet(*existing)
+
+    def _block_filter(self, touched) -> Column:
+        """Partition filter for the touched blocks: one ``isin`` per leading value."""
+        first, rest = self.block_cols[0], self.block_cols[1:]
+        if not rest:
+            return F.col(first).isin([r[first] for r in touched])
+        groups: dict = {}
+        for r in touched:
+            groups.setdefault(r[first], set()).add(tuple(r[c] for c in rest))
+        cond = F.lit(False)
+        for value, tails in groups.items():
+            if len(rest) == 1:
+                tail = F.col(rest[0]).isin([t[0] for t in tails])
+            else:
+                tail = F.struct(*[F.col(c) for c in rest]).isin([F.struct(*map(F.lit, t)) for t in tails])
+            cond = cond | ((F.col(first) == F.lit(value)) & tail)
+        return cond
+
+    def insert(self, df: DataFrame, touched: list | None = None, unique: bool = False) -> None:
+        """Append the rows whose key is not stored yet.
+
+        ``unique`` says the rows are already one per key; ``touched`` lists
+        the blocks they fall in (a superset is fine).
+        """
         spark = df.sparkSession
-        batch = self._with_blocks(df.dropDuplicates(list(self.key)))
-        stored = self._stored_in(spark, batch)
+        batch = self._with_blocks(df if unique else df.dropDuplicates(list(self.key)))
+        stored = self._stored_in(spark, batch, touched)
         if stored is not None:
             batch = batch.join(stored.select(*self.block_cols, *self.key), [*self.block_cols, *self.key], "left_anti")
-        batch.write.mode("append").partitionBy(*self.block_cols).parquet(self.path)
+        self._write(batch, "append")
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        """Write with one file per block, so blocks do not fill with small files."""
+        writer = df.repartition(*self.block_cols).write.mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.block_cols).parquet(self.path)
 
     def upsert(self, df: DataFrame, newest_by: Sequence[str] | None = None) -> None:
         """Insert new keys and replace stored rows of existing keys.
@@ -94,6 +137,8 @@ class KeyedTable:
         incoming = self._with_blocks(df)
         columns = incoming.columns
         stored = self._stored_in(spark, incoming)
+        if stored is not None:
+            stored = stored.select(*[F.col(c).cast(t) for c, t in incoming.dtypes])
         if newest_by:
             union = incoming if stored is None else incoming.unionByName(stored.select(*columns))
             best = F.max_by(F.struct(*columns), F.struct(*newest_by))
@@ -103,9 +148,7 @@ class KeyedTable:
             merged = incoming if stored is None else incoming.unionByName(
                 stored.select(*columns).join(incoming.select(*self.key), list(self.key), "left_anti"))
         checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.block_cols).parquet(self.path))
+        self._write(merged.checkpoint(eager=True), "overwrite")
 
 
 def reading_table(path: str, offset_block: int = 1 << 16,

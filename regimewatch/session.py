@@ -13,11 +13,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent, as in a local test session, a fresh local
-    folder is created and registered as the session's checkpoint folder.
+    When the setting is absent in a local session (tests, a laptop), a fresh
+    local folder is created and registered as the checkpoint folder.  On a
+    cluster the setting is required, since executors on other machines could
+    not see a local folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="regimewatch-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -27,6 +27,7 @@ from regimewatch.functions.time import MICROS_PER_DAY, bucket_of
 from regimewatch.operators import decode, scoring
 from regimewatch.operators.catalog import DEFAULT_FACTOR, Model
 from regimewatch.operators.sinks import KeyedTable, hashed_table, reading_table
+from regimewatch.sources.tables import spread_records
 
 TRIGGER = "2 seconds"
 
@@ -72,21 +73,28 @@ def plc_batch_rows(batch: DataFrame) -> DataFrame:
 
 def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, factor: float = DEFAULT_FACTOR,
                     between_writes: Callable[[str], None] | None = None) -> None:
-    """Store every reading, quarantine the invalid ones, store the alerts."""
+    """Store every reading, quarantine the invalid ones, store the alerts.
+
+    ``rows`` holds one row per (kafka_partition, kafka_offset, msg_index).
+    """
     from regimewatch.functions.schemas import FEATURES
 
-    out.readings.insert(rows.select(*READING_KEY, "kafka_ts", "machine_id", *FEATURES))
+    # The three tables share one block layout, so the blocks are listed once.
+    touched = out.readings.touched_blocks(rows)
+    if touched == []:
+        return
+    out.readings.insert(rows.select(*READING_KEY, "kafka_ts", "machine_id", *FEATURES), touched, unique=True)
     if between_writes:
         between_writes("readings")
     if model is None:
         return
     out.quarantine.insert(rows.where(F.col("reason").isNotNull()).select(
-        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason"))
+        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason"), touched, unique=True)
     if between_writes:
         between_writes("quarantine")
     valid = rows.where(F.col("reason").isNull())
     alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor))
-    out.alerts.insert(scoring.with_model(alerts, model))
+    out.alerts.insert(scoring.with_model(alerts, model), touched, unique=True)
     if between_writes:
         between_writes("alerts")
 
@@ -102,17 +110,15 @@ def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs,
     for progress reporting.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Decoded once and kept for the three writes; an empty batch lists no
+        # blocks and writes nothing.  A batch from few source splits is spread
+        # by record key first, which the de-duplication then reuses.
+        rows = decode.drop_replays(plc_batch_rows(spread_records(batch)), READING_KEY)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not _non_empty(batch):
-                return
-            rows = plc_batch_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                store_plc_batch(rows, model, out, factor, between_writes)
-            finally:
-                rows.unpersist()
+            store_plc_batch(rows, model, out, factor, between_writes)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return _start(records, each, checkpoint, "plc_scoring" if model else "plc_ingest", trigger)
 
@@ -124,7 +130,7 @@ def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if _non_empty(batch):
-                table.insert(decode.pi_normalize(decode.pi_decode(batch)))
+                table.insert(decode.pi_normalize(decode.pi_decode(spread_records(batch))))
         finally:
             batch.unpersist()
 
