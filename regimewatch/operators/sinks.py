@@ -168,3 +168,31 @@ def hashed_table(path: str, key: tuple[str, ...], buckets: int = 64) -> KeyedTab
 def strip_blocks(df: DataFrame, table: KeyedTable) -> DataFrame:
     """A table's rows without its block columns."""
     return df.drop(*table.block_cols)
+
+
+@dataclass(frozen=True)
+class ExternalTable:
+    """A table in an external store reached through a Spark data source.
+
+    For stores whose appends are upserts by primary key (Cassandra, for
+    example, keyed by the record key columns), re-writing a batch stores
+    nothing twice.  ``insert`` takes the same arguments as
+    ``KeyedTable.insert``; the block hints are not needed here.
+    """
+
+    format: str
+    options: tuple[tuple[str, str], ...]
+    key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")
+
+    def insert(self, df: DataFrame, touched: list | None = None, unique: bool = False) -> None:
+        rows = df if unique else df.dropDuplicates(list(self.key))
+        rows.write.format(self.format).options(**dict(self.options)).mode("append").save()
+
+    def touched_blocks(self, df: DataFrame) -> list | None:
+        return None
+
+
+def cassandra_table(keyspace: str, table: str, **options: str) -> ExternalTable:
+    """A Cassandra table written through the Spark Cassandra connector."""
+    opts = {"keyspace": keyspace, "table": table, **options}
+    return ExternalTable("org.apache.spark.sql.cassandra", tuple(sorted(opts.items())))

@@ -47,7 +47,7 @@ def read_history_files(spark: SparkSession, path: str) -> DataFrame:
     Gives the same columns as a landed history table.  Whole-file reads
     cannot split a file, so parallelism comes from the number of files.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("content"),

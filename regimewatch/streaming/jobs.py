@@ -39,7 +39,11 @@ WINDOW = "10 minutes"
 
 @dataclass(frozen=True)
 class PlcOutputs:
-    """Where the PLC scoring stream stores readings, quarantine and alerts."""
+    """Where the PLC scoring stream stores readings, quarantine and alerts.
+
+    Each is a ``KeyedTable`` or any table with the same ``insert`` method,
+    such as an ``ExternalTable``.
+    """
 
     readings: KeyedTable
     quarantine: KeyedTable
@@ -209,6 +213,26 @@ def start_latest_state(records: DataFrame, model: Model, table: KeyedTable, chec
     return _start(latest_state(records, model), each, checkpoint, "latest_state", trigger, "update")
 
 
+def start_sensor_streams(spark: SparkSession, plc: DataFrame, pi: DataFrame, model: Model,
+                         plc_out: PlcOutputs, pi_table: KeyedTable, checkpoint_root: str,
+                         trigger: str = TRIGGER) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the Pi ingest and PLC scoring streams side by side, each with its own checkpoint."""
+    pi_q = start_pi_ingest(pi, pi_table, f"{checkpoint_root}/pi", trigger)
+    plc_q = start_plc_scoring(plc, model, plc_out, f"{checkpoint_root}/plc", trigger)
+    return plc_q, pi_q
+
+
+def run_sensor_streams(spark: SparkSession, *args, **kwargs) -> None:
+    """Run both sensor streams until either stops, then stop the other."""
+    queries = start_sensor_streams(spark, *args, **kwargs)
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def run_until_drained(*queries: StreamingQuery) -> None:
     """Process everything available on every query, then stop them."""
     try:

@@ -119,3 +119,18 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = live.feature_extract(spark, small)._jdf.queryExecution().executedPlan().toString()
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "payload" in schema and "msg_key" not in schema and "topic" not in schema
+
+
+def test_prediction_agrees_with_mllib(spark, small, tables):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    feats = readings.valid_readings(tables.plc_messages())
+    vec = feats.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    mllib = KMeans(k=3, seed=7, featuresCol="features").fit(vec)
+    model = Model("mllib", "r", {i: tuple(float(v) for v in c) for i, c in enumerate(mllib.clusterCenters())}, {})
+    theirs = mllib.transform(vec).select("kafka_partition", "kafka_offset", "msg_index", "prediction")
+    ours = scoring.cluster_predict(feats, model).withColumnRenamed("prediction", "ours")
+    joined = theirs.join(ours, ["kafka_partition", "kafka_offset", "msg_index"])
+    assert joined.count() == feats.count()
+    assert joined.where(F.col("prediction") != F.col("ours")).count() == 0

@@ -72,3 +72,23 @@ def test_train_saves_only_the_named_model(spark, small, scratch):
     history.train_model(spark, t.history_files(), "7", 2, 20, cpath, lpath)
     again = read_centers(spark, cpath).where(F.col("model") == "7").count()
     assert again == 2
+
+
+def test_history_files_read_whole_from_storage(spark, small, tmp_path):
+    # Land a few of the stored history files as real files, then read them whole.
+    files = spark.read.parquet(f"{small}/history_files.parquet").orderBy("path").limit(6).collect()
+    folder = tmp_path / "history"
+    folder.mkdir()
+    for i, f in enumerate(files):
+        (folder / f"file-{i}.json").write_text(f.content, encoding="utf-8")
+    from regimewatch.operators import decode
+    from regimewatch.sources.tables import read_history_files
+
+    got = read_history_files(spark, str(folder))
+    rows = {r.path.rsplit("/", 1)[-1]: (r.content, r.size_bytes) for r in got.collect()}
+    assert len(rows) == len(files)
+    for i, f in enumerate(files):
+        assert rows[f"file-{i}.json"] == (f.content, f.size_bytes)
+    scanned = decode.history_scan(got).count()
+    expected = decode.history_scan(spark.createDataFrame([(f.path, f.content) for f in files], "path string, content string")).count()
+    assert scanned == expected
