@@ -58,15 +58,6 @@ def distance_to(center: Sequence[float], cols: Sequence[str] = FEATURES) -> Colu
     return F.sqrt(total)
 
 
-def squared_distance_to(center: Sequence[float], cols: Sequence[str] = FEATURES) -> Column:
-    total = None
-    for name, value in zip(cols, center):
-        diff = F.col(name) - F.lit(float(value))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total
-
-
 # Above this many centres the distance is built as one array expression of
 # constant size instead of one unrolled term per centre.
 UNROLL_LIMIT = 16

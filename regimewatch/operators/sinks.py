@@ -90,23 +90,6 @@ class KeyedTable:
             return None
         return spark.read.option("basePath", self.path).parquet(*existing)
 
-    def _block_filter(self, touched) -> Column:
-        """Partition filter for the touched blocks: one ``isin`` per leading value."""
-        first, rest = self.block_cols[0], self.block_cols[1:]
-        if not rest:
-            return F.col(first).isin([r[first] for r in touched])
-        groups: dict = {}
-        for r in touched:
-            groups.setdefault(r[first], set()).add(tuple(r[c] for c in rest))
-        cond = F.lit(False)
-        for value, tails in groups.items():
-            if len(rest) == 1:
-                tail = F.col(rest[0]).isin([t[0] for t in tails])
-            else:
-                tail = F.struct(*[F.col(c) for c in rest]).isin([F.struct(*map(F.lit, t)) for t in tails])
-            cond = cond | ((F.col(first) == F.lit(value)) & tail)
-        return cond
-
     def insert(self, df: DataFrame, touched: list | None = None, unique: bool = False) -> None:
         """Append the rows whose key is not stored yet.
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import READING_KEY
 from regimewatch.operators import decode, scoring

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES
 from regimewatch.operators import readings, scoring, training
-from regimewatch.operators.catalog import Model, ModelError, load_model
+from regimewatch.operators.catalog import Model, ModelError
 from regimewatch.plans import live
 from regimewatch.plans.tables import SensorTables
 

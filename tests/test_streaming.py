@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from regimewatch.functions.schemas import FEATURES, READING_KEY, TOPIC_RECORD
-from regimewatch.operators import readings, scoring
+from regimewatch.functions.schemas import READING_KEY, TOPIC_RECORD
+from regimewatch.operators import readings
 from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
 from regimewatch.plans import live
 from regimewatch.plans.tables import SensorTables
