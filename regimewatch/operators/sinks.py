@@ -28,8 +28,8 @@ from pyspark.sql.utils import AnalysisException
 
 from regimewatch.session import checkpoint_root
 
-# Touched blocks listed per write before falling back to a whole-table read.
-MAX_TOUCHED_BLOCKS = 50_000
+# Touched blocks looked up one by one per write; beyond this the table is read whole.
+MAX_TOUCHED_BLOCKS = 4_096
 
 
 @dataclass(frozen=True)

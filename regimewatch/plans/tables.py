@@ -29,7 +29,7 @@ class SensorTables:
         return src.read_topic_table(self.spark, self.path("pi_messages"), spread=True)
 
     def history_files(self) -> DataFrame:
-        return src.read_history_table(self.spark, self.path("history_files"))
+        return src.read_history_table(self.spark, self.path("history_files"), spread=True)
 
     def centers(self) -> DataFrame:
         return src.read_centers(self.spark, self.path("regime_centers"))

@@ -36,9 +36,16 @@ def spread_records(records: DataFrame) -> DataFrame:
     return records.repartition(cores, "kafka_partition", "kafka_offset")
 
 
-def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """Historical PLC files already landed as rows of (path, content, ...)."""
-    return spark.read.parquet(path).select("path", "content", "modified", "size_bytes")
+def read_history_table(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Historical PLC files already landed as rows of (path, content, ...).
+
+    With ``spread``, an under-split scan is hash-partitioned by path so the
+    files are parsed on every core.
+    """
+    df = spark.read.parquet(path).select("path", "content", "modified", "size_bytes")
+    if spread and df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        df = df.repartition(spark.sparkContext.defaultParallelism, "path")
+    return df
 
 
 def read_history_files(spark: SparkSession, path: str) -> DataFrame:
