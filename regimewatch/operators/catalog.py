@@ -20,7 +20,7 @@ from regimewatch.functions.schemas import FEATURES
 # Upper bound on the clusters of one model that may be brought to the driver.
 MAX_CLUSTERS = 10_000
 
-# The reference alert rule multiplies a cluster's mean training distance by 3.
+# Alert factor: a reading is flagged beyond 3 times its cluster's mean training distance.
 DEFAULT_FACTOR = 3.0
 
 

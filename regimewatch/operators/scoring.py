@@ -6,8 +6,8 @@ runs unchanged inside a streaming micro-batch and scales with the input.
 
 A reading is flagged when its distance to the nearest centre is strictly
 greater than ``factor`` times a stored limit.  The limit is the reading's own
-cluster limit by default; ``limit_rule="cluster0"`` reproduces the original
-service, which compared every reading with cluster 0's limit.  A missing
+cluster limit by default; ``limit_rule="cluster0"`` applies the legacy rule,
+which compares every reading with cluster 0's limit.  A missing
 limit counts as 0.0, so any non-zero distance is then flagged.
 """
 

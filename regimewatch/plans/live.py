@@ -162,7 +162,7 @@ def anomaly_score(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
 
 def anomaly_score_cluster0(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
                            factor: float = DEFAULT_FACTOR) -> DataFrame:
-    """Every valid reading scored against cluster 0's limit, as the original service did."""
+    """Every valid reading scored against cluster 0's limit, the legacy alert rule."""
     m = _t(spark, root).model(model)
     return scoring.anomaly_score(_valid(spark, root), m, factor, "cluster0")
 
