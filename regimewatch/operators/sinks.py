@@ -134,6 +134,23 @@ class KeyedTable:
         self._write(merged.checkpoint(eager=True), "overwrite")
 
 
+def replace_blocks(table: KeyedTable, content: DataFrame) -> None:
+    """Rewrite the blocks present in ``content`` with exactly its rows.
+
+    ``content`` must hold every row that should remain in those blocks; it is
+    checkpointed first, since it is usually derived from the blocks it
+    replaces.
+    """
+    spark = content.sparkSession
+    checkpoint_root(spark)
+    table._write(table._with_blocks(content).checkpoint(eager=True), "overwrite")
+
+
+def read_blocks(table: KeyedTable, spark: SparkSession, touched: list | None) -> DataFrame | None:
+    """Stored rows of the listed blocks (all rows when ``touched`` is None)."""
+    return table._stored_in(spark, None, touched) if touched is not None else table.read(spark)
+
+
 def reading_table(path: str, offset_block: int = 1 << 16,
                   key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")) -> KeyedTable:
     """A table keyed by topic record and message, blocked by partition and offset."""

@@ -128,3 +128,16 @@ def machine_latest_state(spark: SparkSession, root: str, model: str = DEFAULT_MO
     feed = TopicReplay(t.plc_messages(), folder)
     feed.run(jobs.start_latest_state(feed.stream(), m, table, f"{folder}/checkpoint"))
     return read_table(spark, table, ("machine_id", "kafka_ts", *READING_KEY, "cluster", "distance", "is_anomaly"))
+
+
+def alert_episode_stream(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Alert episodes kept current by the stream, late records merged in; return the episodes table."""
+    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
+
+    t = SensorTables(spark, root)
+    m = t.model(model)
+    folder = work_dir(spark, "alert_episodes")
+    tables = EpisodeTables.under(folder)
+    feed = TopicReplay(t.plc_messages(), folder)
+    feed.run(start_episode_stream(feed.stream(), m, tables, f"{folder}/checkpoint"))
+    return read_episodes(spark, tables)

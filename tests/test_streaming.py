@@ -110,3 +110,39 @@ def test_upsert_replaces_and_insert_ignores_repeats(spark, small, tables, tmp_pa
     got = strip_blocks(table.read(spark), table)
     assert got.count() == readings.plc_readings(tables.plc_messages()).count()
     assert rows_of(got, [*READING_KEY, "speed"]) == rows_of(readings.plc_readings(tables.plc_messages()), [*READING_KEY, "speed"])
+
+
+def test_late_flag_bridges_two_episodes(spark, tmp_path):
+    import datetime as dt
+
+    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, update_episodes
+
+    tables = EpisodeTables.under(str(tmp_path))
+    base = dt.datetime(2026, 3, 2, 23, 30)
+    schema = "kafka_partition int, kafka_offset bigint, msg_index int, machine_id bigint, kafka_ts timestamp"
+
+    def flags(rows):
+        return spark.createDataFrame(rows, schema)
+
+    first = [(0, 1, 0, 7, base), (0, 2, 0, 7, base + dt.timedelta(minutes=10)),
+             (0, 3, 0, 7, base + dt.timedelta(minutes=50)), (0, 4, 0, 8, base)]
+    update_episodes(flags(first), tables)
+    got = sorted((r.machine_id, r.anomalies) for r in read_episodes(spark, tables).collect())
+    assert got == [(7, 1), (7, 2), (8, 1)]
+    # A late flag 30 minutes in joins both episodes of machine 7; a replay changes nothing.
+    late = [(0, 9, 0, 7, base + dt.timedelta(minutes=30)), (0, 1, 0, 7, base)]
+    update_episodes(flags(late), tables)
+    update_episodes(flags(late), tables)
+    got = sorted((r.machine_id, r.episode_start, r.episode_end, r.anomalies) for r in read_episodes(spark, tables).collect())
+    assert got == [(7, base, base + dt.timedelta(minutes=50), 4), (8, base, base, 1)]
+
+
+def test_episode_stream_equals_batch(spark, small, tables, tmp_path):
+    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
+
+    folder = str(tmp_path)
+    feed = TopicReplay(tables.plc_messages(), folder, slice_micros=2 * 24 * 3_600_000_000)
+    ep = EpisodeTables.under(f"{folder}/out")
+    feed.run(start_episode_stream(feed.stream(), tables.model(), ep, f"{folder}/checkpoint", trigger="0 seconds"))
+    cols = ["machine_id", "episode_start", "episode_end", "anomalies"]
+    assert rows_of(read_episodes(spark, ep), cols) == rows_of(live.anomaly_episodes(spark, small), cols)
