@@ -74,10 +74,22 @@ def load_model(centers: DataFrame, limits: DataFrame | None, name: str,
     finite values, or (with ``check_runs``) centre and limit rows that carry
     more than one run_id between them.  Duplicate copies of a row count once.
     """
-    crow = _bounded_collect(
-        centers.where(F.col("model") == F.lit(name)).select("cluster", "center", "run_id"),
-        f"model {name!r}",
-    )
+    return load_models(centers, limits, [name], check_runs)[0]
+
+
+def load_models(centers: DataFrame, limits: DataFrame | None, names: list[str],
+                check_runs: bool = True) -> list[Model]:
+    """Load and check several models with one bounded read of each catalog table."""
+    wanted = F.col("model").isin(list(names))
+    crow = _bounded_collect(centers.where(wanted).select("model", "cluster", "center", "run_id"),
+                            f"models {sorted(names)!r}")
+    lrow = [] if limits is None else _bounded_collect(
+        limits.where(wanted).select("model", "cluster", "threshold", "run_id"), f"limits of {sorted(names)!r}")
+    return [_build(name, [r for r in crow if r["model"] == name], [r for r in lrow if r["model"] == name],
+                   check_runs) for name in names]
+
+
+def _build(name: str, crow, lrow, check_runs: bool) -> Model:
     if not crow:
         raise ModelError(f"unknown model {name!r}")
     centres: dict[int, tuple[float, ...]] = {}
@@ -90,14 +102,9 @@ def load_model(centers: DataFrame, limits: DataFrame | None, name: str,
         centres[r["cluster"]] = tuple(float(v) for v in r["center"])
         runs.add(r["run_id"])
     lims: dict[int, float] = {}
-    if limits is not None:
-        lrow = _bounded_collect(
-            limits.where(F.col("model") == F.lit(name)).select("cluster", "threshold", "run_id"),
-            f"limits of {name!r}",
-        )
-        for r in lrow:
-            lims[r["cluster"]] = float(r["threshold"])
-            runs.add(r["run_id"])
+    for r in lrow:
+        lims[r["cluster"]] = float(r["threshold"])
+        runs.add(r["run_id"])
     if check_runs and len(runs) != 1:
         raise ModelError(f"model {name!r} mixes training runs {sorted(map(str, runs))}")
     run_id = next(iter(runs)) if len(runs) == 1 else None
@@ -150,14 +157,14 @@ def usable_models(centers: DataFrame, limits: DataFrame) -> list[Model]:
     """Load every model the consistency check marks usable, ordered by name."""
     names = [r["model"] for r in _bounded_collect(
         consistency_check(centers, limits).where("usable").select("model"), "model catalog")]
-    return [load_model(centers, limits, n) for n in sorted(names)]
+    return load_models(centers, limits, sorted(names))
 
 
 def valid_center_models(centers: DataFrame) -> list[Model]:
     """Load every model whose centres are all valid, ignoring limits and runs."""
     names = [r["model"] for r in _bounded_collect(
         center_catalog(centers).where("valid").select("model").distinct(), "model catalog")]
-    return [load_model(centers, None, n, check_runs=False) for n in sorted(names)]
+    return load_models(centers, None, sorted(names), check_runs=False)
 
 
 # Consistency of the saved catalog, stated directly over the two tables.

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimewatch.functions.schemas import FEATURES, READING_KEY, RECORD_KEY
+from regimewatch.functions.schemas import FEATURES, PI_COLUMNS, READING_KEY, RECORD_KEY
 from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 from regimewatch.session import work_dir
 from regimewatch.streaming import jobs
+from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
 from regimewatch.streaming.sources import TopicReplay
 
 ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
@@ -45,7 +46,6 @@ def ingest_pi_stream(spark: SparkSession, root: str) -> DataFrame:
     table = reading_table(f"{folder}/pi_readings")
     feed = TopicReplay(SensorTables(spark, root).pi_messages(), folder)
     feed.run(jobs.start_pi_ingest(feed.stream(), table, f"{folder}/checkpoint"))
-    from regimewatch.functions.schemas import PI_COLUMNS
     return read_table(spark, table, (*READING_KEY, "kafka_ts", *PI_COLUMNS))
 
 
@@ -132,8 +132,6 @@ def machine_latest_state(spark: SparkSession, root: str, model: str = DEFAULT_MO
 
 def alert_episode_stream(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Alert episodes kept current by the stream, late records merged in; return the episodes table."""
-    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
-
     t = SensorTables(spark, root)
     m = t.model(model)
     folder = work_dir(spark, "alert_episodes")
