@@ -57,8 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         out.show(truncate=False)
     elif args.command == "rescore":
         model = _model(spark, args.catalog, args.model)
-        rescore(read_topic_table(spark, args.messages, spread=True), model,
-                f"{args.out}/scored", f"{args.out}/quarantine")
+        rescore(read_topic_table(spark, args.messages, spread=True), model, args.out)
     else:
         model = _model(spark, args.catalog, args.model)
         plc = sources.kafka_topic(spark, args.bootstrap, args.plc_topic, group_id=f"{args.plc_topic}-scoring")

@@ -3,36 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regimewatch.functions.columns import invalid_reason
 from regimewatch.functions.schemas import READING_KEY
 from regimewatch.operators import decode, scoring
 from regimewatch.operators.catalog import DEFAULT_FACTOR, Model
-from regimewatch.operators.readings import quarantine
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 from regimewatch.session import work_dir
-from regimewatch.functions.columns import all_finite
 
 SCORED_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
                   "is_anomaly", "model", "run_id")
+QUARANTINE_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "payload", "reason")
 
 
-def rescore(records: DataFrame, model: Model, scored_path: str, quarantine_path: str,
-            factor: float = DEFAULT_FACTOR) -> None:
-    """Decode, validate and score every stored record; write scored and quarantined rows.
+def rescore(records: DataFrame, model: Model, out: str, factor: float = DEFAULT_FACTOR) -> tuple[str, str]:
+    """Decode, validate and score every stored record in one pass.
 
-    Each record counts once.  Both outputs are written from one decode.
+    Each record counts once.  Records are decoded once and de-duplicated in
+    one shuffle; payload text is kept only for invalid readings, so valid
+    ones move through the shuffle as a few numbers.  Scored and quarantined
+    readings are written by one job as the ``outcome=scored`` and
+    ``outcome=quarantine`` partitions of ``out``, whose paths are returned.
     """
-    flat = decode.plc_flatten(decode.plc_decode(records))
-    valid = decode.drop_replays(flat.where(all_finite()), READING_KEY)
-    scored = scoring.with_model(scoring.anomaly_score(valid, model, factor), model)
-    scored.write.mode("errorifexists").parquet(scored_path)
-    quarantine(records).write.mode("errorifexists").parquet(quarantine_path)
+    flat = decode.plc_flatten(decode.plc_decode(records, keep_payload=True), extra=("payload",))
+    flat = flat.withColumn("reason", invalid_reason())
+    flat = flat.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    rows = decode.drop_replays(flat, READING_KEY)
+    valid = F.col("reason").isNull()
+    scored = scoring.with_model(scoring.score(rows, model, factor), model)
+    both = scored.select(
+        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason",
+        *[F.when(valid, F.col(c)).alias(c) for c in ("cluster", "distance", "threshold", "is_anomaly")],
+        "model", "run_id",
+        F.when(valid, F.lit("scored")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    both.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    return f"{out}/outcome=scored", f"{out}/outcome=quarantine"
 
 
 def score_plc_batch(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Rescore all stored PLC messages with a saved model; return the scored table."""
     t = SensorTables(spark, root)
     m = t.model(model)
-    folder = work_dir(spark, "score_plc_batch")
-    rescore(t.plc_messages(), m, f"{folder}/scored", f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/scored").select(*SCORED_COLUMNS)
+    scored_path, _ = rescore(t.plc_messages(), m, work_dir(spark, "score_plc_batch"))
+    return spark.read.parquet(scored_path).select(*SCORED_COLUMNS)
