@@ -139,6 +139,11 @@ def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
     return _start(records, each, checkpoint, "pi_ingest", trigger)
 
 
+def batch_count_table(path: str) -> KeyedTable:
+    """Per-batch record counts, in blocks of 1024 batch ids so a write reads few rows."""
+    return KeyedTable(path, ("batch_id",), (("block", F.floor(F.col("batch_id") / F.lit(1024)).cast("long")),))
+
+
 def start_batch_counts(records: DataFrame, table: KeyedTable, checkpoint: str,
                        trigger: str = TRIGGER) -> StreamingQuery:
     """Record the number of records of every non-empty micro-batch."""

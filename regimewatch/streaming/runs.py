@@ -9,7 +9,6 @@ and checkpoints of a run live in that run's own folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES, PI_COLUMNS, READING_KEY, RECORD_KEY
 from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
@@ -91,7 +90,7 @@ def run_sensor_streams(spark: SparkSession, root: str, model: str = DEFAULT_MODE
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per non-empty micro-batch of the PLC stream."""
     folder = work_dir(spark, "batch_counts")
-    table = KeyedTable(f"{folder}/batch_counts", ("batch_id",), (("block", F.lit(0)),))
+    table = jobs.batch_count_table(f"{folder}/batch_counts")
     feed = TopicReplay(SensorTables(spark, root).plc_messages(), folder)
     feed.run(jobs.start_batch_counts(feed.stream(), table, f"{folder}/checkpoint"))
     return read_table(spark, table, ("batch_id", "messages"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import READING_KEY, TOPIC_RECORD
 from regimewatch.operators import readings
-from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
+from regimewatch.operators.sinks import reading_table, strip_blocks
 from regimewatch.plans import live
 from regimewatch.plans.tables import SensorTables
 from regimewatch.streaming import jobs
@@ -66,7 +66,7 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, small, tables,
 def test_batch_counts_sum_to_records(spark, tables, tmp_path):
     folder = str(tmp_path)
     feed = TopicReplay(tables.plc_messages(), folder)
-    table = KeyedTable(f"{folder}/counts", ("batch_id",), (("block", F.lit(0)),))
+    table = jobs.batch_count_table(f"{folder}/counts")
     feed.run(jobs.start_batch_counts(feed.stream(), table, f"{folder}/checkpoint", trigger="0 seconds"))
     got = table.read(spark).collect()
     assert all(r.messages > 0 for r in got)
