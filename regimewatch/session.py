@@ -34,7 +34,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app: str = "regimewatch", master: str | None = None, **conf) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, AQE, no UI."""
+    """A session with the settings these jobs assume.
+
+    UTC session time, adaptive execution with skew-join splitting (a hot
+    machine or key is split at run time), the RocksDB state store for the
+    stateful streams (their de-duplication and window state can outgrow
+    executor memory), and no web UI.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -42,6 +48,9 @@ def build_session(app: str = "regimewatch", master: str | None = None, **conf) -
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
