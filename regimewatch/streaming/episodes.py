@@ -12,6 +12,7 @@ at once.  Work per batch follows the machines and days the batch touches.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -99,7 +100,7 @@ def start_episode_stream(records: DataFrame, model: Model, tables: EpisodeTables
         valid = valid_readings(spread_records(batch))
         update_episodes(scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor)), tables)
 
-    return (records.writeStream.queryName("alert_episodes").foreachBatch(each)
+    return (records.writeStream.queryName(f"alert_episodes_{uuid.uuid4().hex[:8]}").foreachBatch(each)
             .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())
 
 

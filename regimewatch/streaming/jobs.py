@@ -13,6 +13,7 @@ run; an unknown or inconsistent model fails the job before the first batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -58,7 +59,9 @@ class PlcOutputs:
 
 def _start(df: DataFrame, fn, checkpoint: str, name: str, trigger: str = TRIGGER,
            output_mode: str = "append") -> StreamingQuery:
-    return (df.writeStream.queryName(name).foreachBatch(fn).outputMode(output_mode)
+    # Names are unique per start, so several runs can share one session.
+    unique = f"{name}_{uuid.uuid4().hex[:8]}"
+    return (df.writeStream.queryName(unique).foreachBatch(fn).outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=trigger).start())
 
