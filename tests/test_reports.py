@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
+import oracle
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +145,50 @@ def test_history_audit(spark, small):
         same = sorted(p for p, c in files.items() if c == files[path] and p != path)
         smaller = [p for p in same if p < path]
         assert r.copy_of == (min(same) if smaller else None)
+
+
+@pytest.fixture(scope="module")
+def pi_rows(spark, odd):
+    out = {}
+    for r in spark.read.parquet(f"{odd}/pi_messages.parquet").collect():
+        for i, vals in oracle.pi_rows(r.payload):
+            out[(r.kafka_partition, r.kafka_offset, i)] = (r.kafka_ts, dict(zip(oracle.PI_FIELDS, vals)))
+    return list(out.values())
+
+
+def _finite(v):
+    return v is not None and math.isfinite(v)
+
+
+def test_pi_reports_match_brute_force(spark, odd, pi_rows):
+    hours = defaultdict(list)
+    days = defaultdict(list)
+    for ts, v in pi_rows:
+        hours[ts.replace(minute=0, second=0, microsecond=0)].append(v)
+        days[ts.date()].append(v)
+    got = {r.hour: r for r in live.pi_hourly_conditions(spark, odd).collect()}
+    assert got.keys() == hours.keys()
+    for h, vs in hours.items():
+        temps = [v["temperature"] for v in vs if _finite(v["temperature"])]
+        hums = [v["humidity"] for v in vs if _finite(v["humidity"])]
+        r = got[h]
+        assert r.messages == len(vs)
+        assert (r.max_temperature is None and not temps) or r.max_temperature == max(temps)
+        assert (r.mean_temperature is None and not temps) or math.isclose(r.mean_temperature, sum(temps) / len(temps))
+        assert (r.mean_humidity is None and not hums) or math.isclose(r.mean_humidity, sum(hums) / len(hums))
+    got = {r.day: (r.messages, r.vibration_events, r.co_events, r.both_events)
+           for r in live.pi_detection_counts(spark, odd).collect()}
+    want = {}
+    for d, vs in days.items():
+        vib = [v["vibration-detected"] == 1.0 for v in vs]
+        co = [v["Carbon_monoxide-detected"] == 1.0 for v in vs]
+        want[d] = (len(vs), sum(vib), sum(co), sum(a and b for a, b in zip(vib, co)))
+    assert got == want
+    quality = {r.field: (r.messages, r.nulls, r.non_finite, r.off_scale) for r in live.pi_field_quality(spark, odd).collect()}
+    names = {"vibration_detected": "vibration-detected", "temperature": "temperature",
+             "carbon_monoxide_detected": "Carbon_monoxide-detected", "humidity": "humidity"}
+    for field, raw in names.items():
+        vals = [v[raw] for _, v in pi_rows]
+        off = sum(1 for x in vals if _finite(x) and x not in (0.0, 1.0)) if field.endswith("_detected") else 0
+        assert quality[field] == (len(vals), sum(x is None for x in vals),
+                                  sum(x is not None and not math.isfinite(x) for x in vals), off)
