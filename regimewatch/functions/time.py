@@ -22,6 +22,7 @@ def utc_floor(ts: Column, micros: int) -> Column:
 
 
 def utc_hour(ts: Column) -> Column:
+    """Timestamp truncated to its UTC hour."""
     return utc_floor(ts, MICROS_PER_HOUR)
 
 

@@ -30,6 +30,8 @@ class ModelError(ValueError):
 
 @dataclass(frozen=True)
 class Model:
+    """One saved model: its centres and limits by cluster id, and its run id."""
+
     name: str
     run_id: str | None
     centers: dict[int, tuple[float, ...]]

@@ -5,8 +5,10 @@ readings feed every model; the rest go to quarantine with a reason.  Each
 record is counted once: consumer replays repeat a record under the same
 partition and offset, so decoded rows are de-duplicated on
 (kafka_partition, kafka_offset, msg_index).  The de-duplication happens after
-decoding and filtering, so only the narrow decoded columns are shuffled, not
-the raw payload text.
+decoding and filtering, so normally only the narrow decoded columns are
+shuffled, not the raw payload text.  When the input was spread by record key
+before decoding (see ``sources.tables.spread_records``), that partitioning
+already groups copies together and the de-duplication adds no shuffle.
 """
 
 from __future__ import annotations

@@ -105,6 +105,7 @@ def start_episode_stream(records: DataFrame, model: Model, tables: EpisodeTables
 
 
 def read_episodes(spark: SparkSession, tables: EpisodeTables) -> DataFrame:
+    """The current episodes table, without its block column."""
     stored = tables.episodes.read(spark)
     if stored is None:
         return spark.createDataFrame([], "machine_id bigint, episode_start timestamp, episode_end timestamp, anomalies bigint")

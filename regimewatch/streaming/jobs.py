@@ -183,6 +183,7 @@ def windowed_counts(records: DataFrame, model: Model, factor: float = DEFAULT_FA
 
 
 def window_table(path: str) -> KeyedTable:
+    """Windowed counts keyed by (window_start, machine_id), blocked by day."""
     return KeyedTable(path, ("window_start", "machine_id"),
                       (("day", bucket_of(F.col("window_start"), MICROS_PER_DAY)),))
 
@@ -206,6 +207,7 @@ def latest_state(records: DataFrame, model: Model, factor: float = DEFAULT_FACTO
 
 
 def state_table(path: str) -> KeyedTable:
+    """Latest state keyed by machine_id, spread over hash blocks."""
     return hashed_table(path, ("machine_id",))
 
 

@@ -24,6 +24,7 @@ PLC_READING_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", *FEATURES)
 
 
 def read_table(spark: SparkSession, table: KeyedTable, columns) -> DataFrame:
+    """A stored keyed table's rows in ``columns``, without block columns."""
     stored = table.read(spark)
     if stored is None:
         raise RuntimeError(f"nothing was stored at {table.path}")
