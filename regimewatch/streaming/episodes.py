@@ -1,7 +1,7 @@
 """Alert episodes kept current by a stream, late records merged in.
 
 Each micro-batch stores its flagged readings in a table blocked by machine
-and day, then updates only the episodes its new flags can change: for each
+and week, then updates only the episodes its new flags can change: for each
 machine, the stored episodes that end within the quiet gap before its
 earliest new flag or start within the gap after its latest one.  The flags of
 that span, old and new, are grouped again (``alert_episodes``) and replace
@@ -29,7 +29,10 @@ from regimewatch.operators.sequences import EPISODE_GAP_SECONDS, alert_episodes
 from regimewatch.sources.tables import spread_records
 from regimewatch.operators.sinks import MAX_TOUCHED_BLOCKS, KeyedTable, read_blocks, replace_blocks, strip_blocks
 
-MACHINE_BUCKETS = 256
+# Flagged readings are blocked by machine hash and by week of creation; larger
+# fleets can raise the bucket count so a block stays a modest read.
+MACHINE_BUCKETS = 64
+FLAG_BLOCK_MICROS = 7 * MICROS_PER_DAY
 EPISODE_COLUMNS = ("machine_id", "episode_start", "episode_end", "anomalies")
 
 
@@ -39,7 +42,7 @@ def _machine_bucket():
 
 @dataclass(frozen=True)
 class EpisodeTables:
-    """Flagged readings by machine and day, and the episodes built from them."""
+    """Flagged readings by machine and week, and the episodes built from them."""
 
     flags: KeyedTable
     episodes: KeyedTable
@@ -47,7 +50,7 @@ class EpisodeTables:
     @staticmethod
     def under(folder: str) -> "EpisodeTables":
         flags = KeyedTable(f"{folder}/episode_flags", READING_KEY, (
-            ("bucket", _machine_bucket()), ("day", bucket_of(F.col("kafka_ts"), MICROS_PER_DAY).cast("int"))))
+            ("bucket", _machine_bucket()), ("week", bucket_of(F.col("kafka_ts"), FLAG_BLOCK_MICROS).cast("int"))))
         episodes = KeyedTable(f"{folder}/episodes", ("machine_id", "episode_start"), (("bucket", _machine_bucket()),))
         return EpisodeTables(flags, episodes)
 
@@ -58,10 +61,11 @@ def update_episodes(flagged: DataFrame, tables: EpisodeTables, gap_seconds: int
     new = flagged.where(F.col("machine_id").isNotNull()).select(*READING_KEY, "machine_id", "kafka_ts")
     new = new.dropDuplicates(list(READING_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        buckets = [r["bucket"] for r in new.select(_machine_bucket().alias("bucket")).distinct().collect()]
-        if not buckets:
+        touched = tables.flags.touched_blocks(new)
+        if touched == []:
             return
-        tables.flags.insert(new, unique=True)
+        buckets = sorted({r["bucket"] for r in touched}) if touched is not None else list(range(MACHINE_BUCKETS))
+        tables.flags.insert(new, touched, unique=True)
         gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
         spans = new.groupBy("machine_id").agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi"))
         stored = read_blocks(tables.episodes, spark, [{"bucket": b} for b in buckets])
@@ -73,11 +77,11 @@ def update_episodes(flagged: DataFrame, tables: EpisodeTables, gap_seconds: int
                 hit.select("machine_id", F.col("episode_start").alias("lo"), F.col("episode_end").alias("hi")))
             spans = wide.groupBy("machine_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
-        # The (machine bucket, day) blocks that hold the span's flags.
+        # The (machine bucket, week) blocks that hold the span's flags.
         days = spans.select(
             _machine_bucket().alias("bucket"),
-            F.explode(F.sequence(bucket_of(F.col("lo"), MICROS_PER_DAY).cast("int"),
-                                 bucket_of(F.col("hi"), MICROS_PER_DAY).cast("int"))).alias("day"),
+            F.explode(F.sequence(bucket_of(F.col("lo"), FLAG_BLOCK_MICROS).cast("int"),
+                                 bucket_of(F.col("hi"), FLAG_BLOCK_MICROS).cast("int"))).alias("week"),
         ).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()
         blocks = [r.asDict() for r in days] if len(days) <= MAX_TOUCHED_BLOCKS else None
         flags = strip_blocks(read_blocks(tables.flags, spark, blocks), tables.flags)
