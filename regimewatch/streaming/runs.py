@@ -139,3 +139,10 @@ def alert_episode_stream(spark: SparkSession, root: str, model: str = DEFAULT_MO
     feed = TopicReplay(t.plc_messages(), folder)
     feed.run(start_episode_stream(feed.stream(), m, tables, f"{folder}/checkpoint"))
     return read_episodes(spark, tables)
+
+
+# Each PLC record's payload, once per (partition, offset), stated over the table.
+TOPIC_PAYLOADS_SQL = """
+SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, payload
+FROM plc_messages
+"""
