@@ -192,3 +192,11 @@ def test_pi_reports_match_brute_force(spark, odd, pi_rows):
         off = sum(1 for x in vals if _finite(x) and x not in (0.0, 1.0)) if field.endswith("_detected") else 0
         assert quality[field] == (len(vals), sum(x is None for x in vals),
                                   sum(x is not None and not math.isfinite(x) for x in vals), off)
+
+
+@pytest.mark.parametrize("bucket_minutes", [1, 5])
+def test_episodes_with_small_buckets(spark, small, scored, bucket_minutes):
+    flagged = live.anomaly_filter(spark, small)
+    got = {(r.machine_id, r.episode_start, r.episode_end, r.anomalies)
+           for r in sequences.alert_episodes(flagged, bucket_micros=bucket_minutes * 60_000_000).collect()}
+    assert got == brute_episodes([r for r in scored if r["is_anomaly"]])
