@@ -146,3 +146,18 @@ def test_episode_stream_equals_batch(spark, small, tables, tmp_path):
     feed.run(start_episode_stream(feed.stream(), tables.model(), ep, f"{folder}/checkpoint", trigger="0 seconds"))
     cols = ["machine_id", "episode_start", "episode_end", "anomalies"]
     assert rows_of(read_episodes(spark, ep), cols) == rows_of(live.anomaly_episodes(spark, small), cols)
+
+
+def test_sinks_fall_back_to_whole_table_beyond_block_cap(spark, tables, tmp_path, monkeypatch):
+    from regimewatch.operators import sinks
+
+    monkeypatch.setattr(sinks, "MAX_TOUCHED_BLOCKS", 1)
+    flat = readings.plc_rows(tables.plc_messages())
+    table = reading_table(f"{tmp_path}/t", offset_block=16)
+    assert table.touched_blocks(flat) is None
+    table.insert(flat)
+    table.insert(flat)
+    table.upsert(flat)
+    got = strip_blocks(table.read(spark), table)
+    want = readings.plc_readings(tables.plc_messages())
+    assert rows_of(got, list(READING_KEY)) == rows_of(want, list(READING_KEY))
