@@ -33,3 +33,21 @@ def test_nearest_and_flags_match_brute_force(spark, pts, centres, limits, partit
         d, k = oracle.nearest(p, model.centers)
         assert got[i][0] == k and got[i][1] == d
         assert got[i][2] == (d > 3 * model.limit(k))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 300)), min_size=1, max_size=40),
+       cuts=st.lists(st.integers(0, 40), max_size=4),
+       again=st.integers(0, 4))
+def test_any_batch_split_stores_each_key_once(spark, tmp_path_factory, keys, cuts, again):
+    from regimewatch.operators.sinks import reading_table, strip_blocks
+
+    rows = [(p, o, 0, float(o)) for p, o in keys]
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    batches = [rows[a:b] for a, b in zip(bounds, bounds[1:])]
+    table = reading_table(str(tmp_path_factory.mktemp("sink")), offset_block=64)
+    schema = "kafka_partition int, kafka_offset bigint, msg_index int, v double"
+    for batch in batches + batches[again % len(batches):][:1]:
+        table.insert(spark.createDataFrame(batch, schema))
+    stored = sorted(tuple(r) for r in strip_blocks(table.read(spark), table).collect())
+    assert stored == sorted(set(rows))
