@@ -2,7 +2,8 @@
 
 Each job is a ``writeStream`` with a processing-time trigger (2 seconds, as
 the service has always run), a checkpoint, and a ``foreachBatch`` writer.
-A micro-batch is persisted and counted once; an empty batch writes nothing.
+A micro-batch is decoded once and kept for all of its writes; an empty batch
+writes nothing.
 Writers go to ``KeyedTable`` sinks in insert mode, so a batch replayed after
 a failure, or a record the consumer delivers twice, is stored once.  Every
 output folder belongs to exactly one checkpoint folder.
