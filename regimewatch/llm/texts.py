@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 #: The six ASCII white-space characters: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
-#: One word: a run of other characters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
+
+
+def spaced_words(text: bytes | None) -> list[bytes]:
+    """The words of a UTF-8 text between ASCII white space, with A-Z in lower case; none for null."""
+    return (text or b"").translate(_LOWER).split()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
