@@ -8,9 +8,11 @@ digit is unique are done after this pass and are never sent.  Within a digit,
 further passes sort by eight bytes at a time and drop every suffix that has
 become unique.  The groups left at the end are exactly the repeated passages.
 
-1. Each block of documents reports the digits of its suffixes.
+1. Each block of documents reports the digits of its suffixes, with a hash of
+   the piece of text they come in.
 2. Digits found more than once go back to the blocks that have them.
-3. Blocks send the pieces of text with these digits, equal pieces once.
+3. Blocks send the pieces with these digits, equal pieces once.  The text goes
+   along only if pieces with this digit differ.
 4. Pieces are sorted; all but the first suffix of each group are repeats.
 5. Each block removes the bytes that repeats cover.
 """
@@ -25,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.llm.blocks import in_blocks
+from regimewatch.llm.hashing import MIX as _MIX
+from regimewatch.llm.hashing import stretch_hashes
 from regimewatch.llm.texts import read_table, shuffle_width
 
 #: Bytes of a passage; bytes of the hashed n-grams (a power of two); most suffixes in one piece.
@@ -34,8 +38,9 @@ HOT_PIECES = 20_000
 #: Suffixes sorted at once.
 SORTED_AT_ONCE = 1 << 19
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-DIGITS = "block int, part int, digit binary, n binary"
+#: Marks, in a number of pieces, a digit whose pieces are all equal.
+EQUAL = np.uint32(1 << 31)
+DIGITS = "block int, part int, digit binary, piece binary, n binary"
 PIECES = "part int, block int, digit long, doc long, start long, n int, text binary"
 SPANS = "block int, doc long, start long, end long"
 
@@ -79,6 +84,17 @@ def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return digit[starts], starts, sizes, recurs
 
 
+def _keys(digit: np.ndarray, parts: int) -> np.ndarray:
+    """Digits as the part they are dealt to and 32 further bits; digits that fall together only cost work."""
+    return ((digit % np.uint64(parts)) << np.uint64(32)) | (digit >> np.uint64(32))
+
+
+def _alike(pieces: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The common value of each stretch of an array, or 0 where values differ."""
+    low, high = np.minimum.reduceat(pieces, first), np.maximum.reduceat(pieces, first)
+    return np.where(low == high, low, np.uint64(0))
+
+
 def _ordered(block: pa.Table) -> Iterator[tuple[int, int, bytes]]:
     """The rows of a block as (doc, offset, text) in the order that decides which passage comes first.
 
@@ -103,53 +119,71 @@ def _merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _report(parts: int):
     def report(key: tuple, block: pa.Table) -> pa.Table:
-        found = [x for _, _, text in _ordered(block) for x in _runs(np.frombuffer(text, np.uint8))[::3]]
-        digit, n = np.unique(np.concatenate(found), return_counts=True)
-        part = (digit % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        part, digit, n = part[order], digit[order], np.minimum(n[order], 1 << 30).astype(np.uint32)
+        digits, pieces = [], []
+        for _, _, text in _ordered(block):
+            data = np.frombuffer(text, np.uint8)
+            digit, start, size, recurs = _runs(data)
+            digits += [digit, recurs]
+            pieces += [stretch_hashes(data, start, start + size + DEPTH - 1), np.zeros(len(recurs), np.uint64)]
+        every = _keys(np.concatenate(digits), parts)
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.zeros(0, np.int64)
+        n = np.diff(np.r_[first, len(every)]).astype(np.uint32)
+        piece = _alike(np.concatenate(pieces)[order], first) if len(every) else np.zeros(0, np.uint64)
+        part, digit = (every[first] >> np.uint64(32)).astype(np.int32), every[first].astype(np.uint32)
         edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else [0]
         cuts = list(zip(edges[:-1], edges[1:]))
         return pa.table([pa.array([key[0].as_py()] * len(cuts), pa.int32()), pa.array([int(part[a]) for a, _ in cuts], pa.int32()),
-                         pa.array([digit[a:b].tobytes() for a, b in cuts], pa.binary()),
-                         pa.array([n[a:b].tobytes() for a, b in cuts], pa.binary())], ["block", "part", "digit", "n"])
+                         *(pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (digit, piece, n))],
+                        ["block", "part", "digit", "piece", "n"])
     return report
 
 
 def _repeated(key: tuple, reports: pa.Table) -> pa.Table:
-    """For each block, its digits that are not unique, with their number of pieces."""
-    digits = [np.frombuffer(d, np.uint64) for d in reports["digit"].to_pylist()]
-    every, at = np.unique(np.concatenate(digits), return_inverse=True)
-    total = np.bincount(at, np.concatenate([np.frombuffer(n, np.uint32) for n in reports["n"].to_pylist()]))
-    total = np.split(np.minimum(total[at], 1 << 30).astype(np.uint32), np.cumsum([len(d) for d in digits])[:-1])
+    """For each block, its digits that are not unique, with their number of pieces and whether these are all equal."""
+    digits = [np.frombuffer(d, np.uint32) for d in reports["digit"].to_pylist()]
+    every = np.concatenate(digits)
+    order = np.argsort(every, kind="stable")
+    new = np.r_[True, every[order][1:] != every[order][:-1]]
+    first, at = np.flatnonzero(new), np.empty(len(every), np.int64)
+    at[order] = np.cumsum(new) - 1
+    n = np.frombuffer(b"".join(reports["n"].to_pylist()), np.uint32)[order]
+    total = np.minimum(np.add.reduceat(n.astype(np.int64), first), (1 << 31) - 1).astype(np.uint32)
+    alike = _alike(np.frombuffer(b"".join(reports["piece"].to_pylist()), np.uint64)[order], first) > 0
+    total = np.split(np.where(alike & (total > 1), total | EQUAL, total)[at], np.cumsum([len(d) for d in digits])[:-1])
     kept = [n > 1 for n in total]
     return pa.table([reports["block"], reports["part"], pa.array([d[k].tobytes() for d, k in zip(digits, kept)], pa.binary()),
-                     pa.array([n[k].tobytes() for n, k in zip(total, kept)], pa.binary())], ["block", "part", "digit", "n"])
+                     pa.array([b""] * len(digits), pa.binary()),
+                     pa.array([n[k].tobytes() for n, k in zip(total, kept)], pa.binary())], ["block", "part", "digit", "piece", "n"])
 
 
 def _send(parts: int):
     def send(key: tuple, block: pa.Table, digits: pa.Table) -> pa.Table:
         """Pieces with repeated digits, equal ones once; spans of the others, which are repeats, go back to this block."""
         own = key[0].as_py()
-        digit = np.frombuffer(b"".join(digits["digit"].to_pylist()), np.uint64)
+        digit = np.concatenate([np.zeros(0, np.uint64), *(
+            np.frombuffer(d, np.uint32) | np.uint64(p << 32) for p, d in zip(digits["part"].to_pylist(), digits["digit"].to_pylist()))])
         order = np.argsort(digit)
         digit, n = digit[order], np.frombuffer(b"".join(digits["n"].to_pylist()), np.uint32)[order]
         rows: list[tuple] = []
         seen: set[bytes] = set()
         for doc, offset, text in _ordered(block) if len(digit) else ():
             mine, starts, sizes, _ = _runs(np.frombuffer(text, np.uint8))
+            mine = _keys(mine, parts)
             at = np.minimum(np.searchsorted(digit, mine), len(digit) - 1)
             hit = np.flatnonzero(digit[at] == mine)
             again = []
             for d, s, size, pieces in zip(mine[hit].view(np.int64).tolist(), starts[hit].tolist(), sizes[hit].tolist(), n[at[hit]].tolist()):
-                for a, b in [(s, s + size)] if pieces <= HOT_PIECES else [(w, w + 1) for w in range(s, s + size)]:
+                equal = pieces >= EQUAL
+                hot = not equal and pieces > HOT_PIECES
+                for a, b in [(w, w + 1) for w in range(s, s + size)] if hot else [(s, s + size)]:
                     piece = text[a:b + DEPTH - 1]
                     if piece in seen:
                         again.append((a, b + DEPTH - 1))
                     else:
                         seen.add(piece)
-                        part = d % parts if pieces <= HOT_PIECES else hash_of(piece) % parts
-                        rows.append((part, own, d, doc, offset + a, b - a, piece))
+                        rows.append((hash_of(piece) % parts if hot else d >> 32, own, d, doc, offset + a, b - a, None if equal else piece))
             if again:
                 spans = _merged(*np.array(again).T)
                 rows += [(-1 - own, own, 0, doc, offset + a, b - a, None) for a, b in zip(*(x.tolist() for x in spans))]
@@ -229,7 +263,7 @@ def _sort(key: tuple, pieces: pa.Table) -> pa.Table:
                 fresh.append(r)
         if len(fresh) == 1:
             text, size = texts[fresh[0]], int(n[fresh[0]])
-            if text.find(text[size - 1:DEPTH], size) < 0:  # what all its suffixes share occurs once: none repeats another
+            if text is None or text.find(text[size - 1:DEPTH], size) < 0:  # what all its suffixes share occurs once: none repeats another
                 continue
         chosen += fresh
         waiting += int(n[fresh].sum())

@@ -28,6 +28,8 @@ from regimewatch.session import work_dir
 HEAD, ENDINGS = 384, 128
 #: Length of the learned vectors; noise words per observed word; training steps and their rate.
 WIDTH, NOISE, STEPS, RATE = 24, 10, 300, 0.05
+#: Text bytes of a block; larger ones have fewer words in common.
+BLOCK_BYTES = 12 << 20
 #: Added to each count, so that an unknown word has some probability.
 SMOOTH = 0.1
 #: The token that ends every document.  No word is empty.
@@ -40,18 +42,19 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Totals of the training tokens, and (output, words it covers with their mass) for every block."""
+    """Totals of the training tokens, the smoothed count of each shared output, and every block's words with count and output."""
 
     tokens: int
     distinct: int
+    masses: np.ndarray
     by_block: DataFrame
 
 
 def count_words(blocks: DataFrame) -> Vocabulary:
     """Count the words of rows (block, doc_id, text, held_out).
 
-    Each block sends each of its words once.  The totals, and the word's
-    output and share of it, go back to every block that has the word.
+    Each block sends each of its words once.  The word's
+    total and its output go back to every block that has the word.
     """
     def count(key: tuple, block: pa.Table) -> pa.Table:
         seen: Counter = Counter()
@@ -73,22 +76,22 @@ def count_words(blocks: DataFrame) -> Vocabulary:
     head = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(HEAD).collect()
     head = spark.createDataFrame([(r.word, i) for i, r in enumerate(head)], "word binary, place int")
     ending = (HEAD + F.pmod(F.xxhash64(F.substring("word", -2, 2)), F.lit(ENDINGS))).cast("int")
-    placed = counts.join(F.broadcast(head), "word", "left").select("word", "n", "place", F.coalesce("place", ending).alias("output"))
-    masses = placed.where("n > 0 and place is null").groupBy("output").agg(F.sum(F.col("n") + SMOOTH).alias("mass"))
-    mass = F.coalesce("mass", F.lit(0.0)) + SMOOTH  # one unknown word per ending
-    words = placed.join(F.broadcast(masses), "output", "left").select(
-        "word", "n", "output", F.when(F.col("place").isNotNull(), 0.0).otherwise(F.log10((F.col("n") + SMOOTH) / mass)).alias("share"))
-    return Vocabulary(tokens, distinct, seen.select("block", "word").join(words, "word"))
+    words = counts.join(F.broadcast(head), "word", "left").select("word", "n", F.coalesce("place", ending).alias("output"))
+    masses = np.full(HEAD + ENDINGS, SMOOTH)  # one unknown word per ending
+    for output, mass in words.where((F.col("n") > 0) & (F.col("output") >= HEAD)).groupBy("output").agg(F.sum(F.col("n") + SMOOTH)).collect():
+        masses[output] += mass
+    return Vocabulary(tokens, distinct, masses, seen.select("block", "word").join(words, "word"))
 
 
 def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document as outputs, with its token counts, base score and the part of its score within outputs."""
-    unit = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1))
+    unit, masses = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1)), vocabulary.masses
 
     def look_up(key: tuple, block: pa.Table, words: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(words["word"].to_pylist())}
-        n, share = words["n"].to_numpy(), words["share"].to_numpy()
-        output, base = words["output"].to_numpy().astype(np.uint16), np.log10(n + SMOOTH) - unit
+        n, output = words["n"].to_numpy(), words["output"].to_numpy().astype(np.uint16)
+        share = np.where(output < HEAD, 0.0, np.log10((n + SMOOTH) / masses[output]))
+        base = np.log10(n + SMOOTH) - unit
         rows = []
         for text in block["text"].cast(pa.binary()):
             at = np.fromiter(map(place.__getitem__, tokens_of(text.as_py())), np.int64)
@@ -178,7 +181,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     model).  With nothing to learn from, every token is unknown.  An empty
     table gives no rows.
     """
-    blocks = in_blocks(docs, "held_out")
+    blocks = in_blocks(docs, "held_out", size=BLOCK_BYTES)
     vocabulary = count_words(blocks)
     encoded = encode(blocks, vocabulary)
     model = docs.sparkSession.sparkContext.broadcast(train(count_pairs(encoded)).ravel())  # (HEAD + ENDINGS)^2 numbers

@@ -168,6 +168,17 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
         judge, ", ".join(["doc_id long", *(f"{n} double" for n in names)]))
 
 
+def without(docs: DataFrame, chain: Chain, category: str) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text does not fall into the category."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(chain), chain.categories.index(category)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.predict(t.as_py() or "")[at] < REJECT for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """Documents that have labels, with the categories ``junk`` (of low quality) and ``toxic``."""
     labels = read_table(spark, data_dir, "labels").select(

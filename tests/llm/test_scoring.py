@@ -54,6 +54,6 @@ def test_probabilities_are_normalised_over_all_words(spark):
     assert np.allclose((10 ** train(pairs.astype(float))).sum(1), 1)
     words = ["w%03d" % (i * i % 997) for i in range(2000)]
     blocks = scoring.in_blocks(documents(spark, [" ".join(words)]).withColumn("held_out", F.lit(False)), "held_out")
-    known = scoring.count_words(blocks).by_block.where(f"output >= {scoring.HEAD}")
-    sums = known.groupBy("output").agg(F.sum(F.pow(F.lit(10.0), "share")).alias("p"), F.sum(F.col("n") + 0.1).alias("mass")).collect()
-    assert sums and all(math.isclose(r.p + 0.1 / (r.mass + 0.1), 1) for r in sums)
+    vocabulary = scoring.count_words(blocks)
+    known = vocabulary.by_block.where(f"output >= {scoring.HEAD}").groupBy("output").agg(F.sum(F.col("n") + 0.1).alias("mass")).collect()
+    assert known and all(math.isclose((r.mass + 0.1) / vocabulary.masses[r.output], 1) for r in known)
