@@ -32,7 +32,7 @@ from regimewatch.llm.hashing import stretch_hashes
 from regimewatch.llm.texts import read_table, shuffle_width
 
 #: Bytes of a passage; bytes of the hashed n-grams (a power of two); most suffixes in one piece.
-DEPTH, GRAM, RUN = 100, 32, 64
+DEPTH, GRAM, RUN = 100, 64, 64
 #: Digits with more pieces than this are dealt further, by the whole beginning of each suffix.
 HOT_PIECES = 20_000
 #: Suffixes sorted at once.
