@@ -107,8 +107,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: int) -
                 keep.append(100 * both >= similarity * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # The ids grow with the documents, so they are joined by a shuffle at every size.
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+    sets = docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         shingle, "doc_id long, shingles binary")
     path = work_dir(docs.sparkSession, "shingles")
     sets.write.parquet(path)
