@@ -21,7 +21,7 @@ from regimewatch.llm.texts import read_table
 #: Bytes of an n-gram, number of hashed features, bytes handled at once.
 GRAM, FEATURES, CHUNK = 6, 1 << 18, 1 << 20
 #: At most so many labelled documents are fitted; the choice follows a hash of doc_id.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 5_000
 #: Probability of toxicity at which a document is rejected.
 REJECT = 0.5
 FOLDS, STEPS, RATE, RIDGE = 3, 80, 0.1, 1e-5
