@@ -12,6 +12,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -36,7 +37,7 @@ class Encoder(dict):
     returned as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, ranks_file: str, remembered: int = 400_000):
+    def __init__(self, ranks_file: str, remembered: int = 800_000):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
@@ -60,6 +61,12 @@ class Encoder(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> Encoder:
+    """One encoder per worker process, so that later tasks find the strings of earlier ones."""
+    return Encoder(vocabulary)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(split, place, doc_id, ids) for (doc_id, text), written to the shared folder.
 
@@ -69,7 +76,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     schema = pa.schema([("split", pa.int32()), ("place", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, split, place = Encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, split, place = encoder_of(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             places, ids = [], []
             for text in batch.column("text"):
