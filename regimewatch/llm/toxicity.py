@@ -8,6 +8,7 @@ never learns from probabilities that were fitted to the same rows.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -55,7 +56,7 @@ class Rows:
 
     def take(self, mask: np.ndarray) -> Rows:
         keep = mask[self.row]
-        return Rows(self.index[keep], self.share[keep], (np.cumsum(mask) - 1)[self.row[keep]], int(mask.sum()))
+        return Rows(self.index[keep], self.share[keep], (np.cumsum(mask, dtype=np.int32) - 1)[self.row[keep]], int(mask.sum()))
 
     def where(self, keep: np.ndarray) -> Rows:
         return Rows(self.index[keep], self.share[keep], self.row[keep], self.n)
@@ -110,8 +111,8 @@ class Chain:
         return found
 
 
-def _sample(labelled: DataFrame, categories: Sequence[str], rows: int) -> tuple[Rows, np.ndarray]:
-    """N-gram shares and labels of a bounded sample; texts are counted in the executors."""
+def _counted(labelled: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
+    """The n-gram shares and labels of a bounded sample of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -123,24 +124,13 @@ def _sample(labelled: DataFrame, categories: Sequence[str], rows: int) -> tuple[
                  batch.column("labels")], ["index", "share", "labels"])
 
     known = labelled.select("doc_id", "text", F.array(*(F.col(c).cast("double") for c in categories)).alias("labels"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).repartition(16).mapInArrow(
-        count, "index binary, share binary, labels array<double>").collect()
-    index = [np.frombuffer(r["index"], np.int32) for r in sample]
-    if not index:
-        raise ValueError("no labelled document to learn from")
-    return Rows(np.concatenate(index), np.concatenate([np.frombuffer(r.share, np.float32) for r in sample]),
-                np.repeat(np.arange(len(index)), [len(i) for i in index]), len(index)), np.array([r.labels for r in sample])
-
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).repartition(16).mapInArrow(
+        count, "index binary, share binary, labels array<double>")
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = TRAINING_ROWS) -> Chain:
-    """Fit the chain on (doc_id, text, one 0/1 column per category), at most ``rows`` documents.
 
-    Rows with a null label are left out.  Without any labelled document there
-    is nothing to learn from, which is an error.
-    """
-    x, y = _sample(labelled.dropna(subset=list(categories)), categories, rows)
+def _fit(x: Rows, y: np.ndarray, categories: Sequence[str]) -> Chain:
     fold, earlier, weights, links = np.arange(x.n) % FOLDS, np.zeros((x.n, 0)), [], []
-    for k, category in enumerate(categories):
+    for k in range(len(categories)):
         w, v = fit_logistic(x, earlier, y[:, k])
         weights.append(w.astype(np.float32))
         links.append(v)
@@ -154,6 +144,31 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = TRAINI
     return Chain(tuple(categories), np.column_stack(weights), tuple(links))
 
 
+def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = TRAINING_ROWS) -> Chain:
+    """Fit the chain on (doc_id, text, one 0/1 column per category), at most ``rows`` documents.
+
+    The fit runs in one task, which that bound keeps small.  Rows with a null
+    label are left out.  Without any labelled document there is nothing to
+    learn from, which is an error.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, share, labels = [], [], []
+        for batch in batches:
+            index += [np.frombuffer(i.as_py(), np.int32) for i in batch.column("index")]
+            share += [np.frombuffer(s.as_py(), np.float32) for s in batch.column("share")]
+            labels += batch.column("labels").to_pylist()
+        if index:
+            row = np.repeat(np.arange(len(index), dtype=np.int32), [len(i) for i in index])
+            x, n = Rows(np.concatenate(index), np.concatenate(share), row, len(index)), len(index)
+            del index, share, row
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_fit(x, np.array(labels).reshape(n, -1), categories))])], ["chain"])
+
+    found = _counted(labelled.dropna(subset=list(categories)), categories, rows).repartition(1).mapInArrow(learn, "chain binary").collect()
+    if not found:
+        raise ValueError("no labelled document to learn from")
+    return pickle.loads(found[0].chain)
+
+
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """(doc_id, one probability per category) for every row of (doc_id, text); null counts as empty."""
     names = [f"p_{c}" for c in chain.categories]
