@@ -125,9 +125,12 @@ def lenient_double(text: Column) -> Column:
     """JSON leaf text to double: numbers, quoted numeric text, else null.
 
     A bare non-numeric token such as NaN arrives wrapped in quotes when read as
-    text, so surrounding quotes are removed before the cast.
+    text, so surrounding quotes are removed before the cast.  The cast alone
+    would also take number suffixes and hexadecimal digits ("1.5d", "0x1p3").
     """
-    return F.regexp_replace(text, r'^"(.*)"$', "$1").try_cast("double")
+    bare = F.regexp_replace(text, r'^"(.*)"$', "$1")
+    number = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
+    return F.when(bare.rlike(number), bare.try_cast("double"))
 
 
 def lenient_bigint(text: Column) -> Column:

@@ -61,10 +61,12 @@ def _center_ok_col(c=None):
     return F.coalesce(c.isNotNull() & (F.size(c) == len(FEATURES)) & finite, F.lit(False))
 
 
-def _bounded_collect(df: DataFrame, what: str):
-    rows = df.limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ModelError(f"{what} has more than {MAX_CLUSTERS} rows")
+def _bounded_collect(df: DataFrame, what: str, models: int = 1):
+    """Collect catalog rows of so many models, each of at most MAX_CLUSTERS clusters."""
+    most = MAX_CLUSTERS * models
+    rows = df.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ModelError(f"{what} has more than {most} rows")
     return rows
 
 
@@ -84,11 +86,14 @@ def load_models(centers: DataFrame, limits: DataFrame | None, names: list[str],
     """Load and check several models with one bounded read of each catalog table."""
     wanted = F.col("model").isin(list(names))
     crow = _bounded_collect(centers.where(wanted).select("model", "cluster", "center", "run_id"),
-                            f"models {sorted(names)!r}")
+                            f"models {sorted(names)!r}", len(names))
     lrow = [] if limits is None else _bounded_collect(
-        limits.where(wanted).select("model", "cluster", "threshold", "run_id"), f"limits of {sorted(names)!r}")
-    return [_build(name, [r for r in crow if r["model"] == name], [r for r in lrow if r["model"] == name],
-                   check_runs) for name in names]
+        limits.where(wanted).select("model", "cluster", "threshold", "run_id"), f"limits of {sorted(names)!r}", len(names))
+    found = {name: ([], []) for name in names}
+    for side, rows in enumerate((crow, lrow)):
+        for r in rows:
+            found[r["model"]][side].append(r)
+    return [_build(name, *found[name], check_runs) for name in names]
 
 
 def _build(name: str, crow, lrow, check_runs: bool) -> Model:

@@ -114,6 +114,9 @@ def well_formed(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON value, give or take white space.
 
     Wrapping the text in brackets turns a single value into a one-element
-    array, while trailing text, a cut-short value or empty text does not.
+    array, while a cut-short value or empty text does not.  With a further
+    element before the closing bracket there must be two, which tells text
+    that closes the array early.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    elements = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))

@@ -14,10 +14,13 @@ from regimewatch.session import work_dir
 
 SCORED_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
                   "is_anomaly", "model", "run_id")
+SCORED_TABLE = ("kafka_partition int, kafka_offset long, msg_index int, kafka_ts timestamp, machine_id long, cluster int, "
+                "distance double, threshold double, is_anomaly boolean, model string, run_id string, outcome string")
 QUARANTINE_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "payload", "reason")
 
 
-def rescore(records: DataFrame, model: Model, out: str, factor: float = DEFAULT_FACTOR) -> tuple[str, str]:
+def rescore(records: DataFrame, model: Model, out: str, factor: float = DEFAULT_FACTOR,
+            limit_rule: str = "own") -> tuple[str, str]:
     """Decode, validate and score every stored record in one pass.
 
     Each record counts once.  Records are decoded once and de-duplicated in
@@ -31,7 +34,7 @@ def rescore(records: DataFrame, model: Model, out: str, factor: float = DEFAULT_
     flat = flat.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     rows = decode.drop_replays(flat, READING_KEY)
     valid = F.col("reason").isNull()
-    scored = scoring.with_model(scoring.score(rows, model, factor), model)
+    scored = scoring.with_model(scoring.score(rows, model, factor, limit_rule), model)
     both = scored.select(
         *READING_KEY, "kafka_ts", "machine_id", "payload", "reason",
         *[F.when(valid, F.col(c)).alias(c) for c in ("cluster", "distance", "threshold", "is_anomaly")],
@@ -46,5 +49,7 @@ def score_plc_batch(spark: SparkSession, root: str, model: str = DEFAULT_MODEL)
     """Rescore all stored PLC messages with a saved model; return the scored table."""
     t = SensorTables(spark, root)
     m = t.model(model)
-    scored_path, _ = rescore(t.plc_messages(), m, work_dir(spark, "score_plc_batch"))
-    return spark.read.parquet(scored_path).select(*SCORED_COLUMNS)
+    out = work_dir(spark, "score_plc_batch")
+    rescore(t.plc_messages(), m, out)
+    # The schema is given, so a table without any valid reading, or without any row, reads as empty.
+    return spark.read.schema(SCORED_TABLE).parquet(out).where("outcome = 'scored'").select(*SCORED_COLUMNS)

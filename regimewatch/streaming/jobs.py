@@ -80,7 +80,7 @@ def plc_batch_rows(batch: DataFrame) -> DataFrame:
 
 
 def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, factor: float = DEFAULT_FACTOR,
-                    between_writes: Callable[[str], None] | None = None) -> None:
+                    between_writes: Callable[[str], None] | None = None, limit_rule: str = "own") -> None:
     """Store every reading, quarantine the invalid ones, store the alerts.
 
     ``rows`` holds one row per (kafka_partition, kafka_offset, msg_index).
@@ -99,7 +99,7 @@ def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, facto
     if between_writes:
         between_writes("quarantine")
     valid = rows.where(F.col("reason").isNull())
-    alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor))
+    alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor, limit_rule))
     out.alerts.insert(scoring.with_model(alerts, model), touched, unique=True)
     if between_writes:
         between_writes("alerts")
@@ -108,10 +108,12 @@ def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, facto
 # ----------------------------------------------------------------- PLC streams
 
 def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs, checkpoint: str,
-                      trigger: str = TRIGGER, factor: float = DEFAULT_FACTOR,
+                      trigger: str = TRIGGER, factor: float = DEFAULT_FACTOR, limit_rule: str = "own",
                       between_writes: Callable[[str], None] | None = None) -> StreamingQuery:
     """Store, quarantine and score PLC records; ``model=None`` only stores readings.
 
+    ``limit_rule`` names the limit a reading is held against: its own
+    cluster's ("own") or cluster 0's ("cluster0").
     ``between_writes`` is called with the name of each table just written,
     for progress reporting.
     """
@@ -122,7 +124,7 @@ def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs,
         rows = decode.drop_replays(plc_batch_rows(spread_records(batch)), READING_KEY)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store_plc_batch(rows, model, out, factor, between_writes)
+            store_plc_batch(rows, model, out, factor, between_writes, limit_rule)
         finally:
             rows.unpersist()
 
@@ -232,21 +234,16 @@ def start_sensor_streams(spark: SparkSession, plc: DataFrame, pi: DataFrame, mod
 
 
 def run_sensor_streams(spark: SparkSession, *args, **kwargs) -> None:
-    """Run both sensor streams until either stops, then stop the other."""
+    """Run both sensor streams until either stops, then stop the other.
+
+    Only these two streams count: others of the session may have stopped
+    before or may go on.  A stream that failed raises its error.
+    """
     queries = start_sensor_streams(spark, *args, **kwargs)
     try:
-        spark.streams.awaitAnyTermination()
+        while not any(q.awaitTermination(1) for q in queries):
+            pass
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-
-
-def run_until_drained(*queries: StreamingQuery) -> None:
-    """Process everything available on every query, then stop them."""
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()

@@ -23,11 +23,19 @@ ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance",
 PLC_READING_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", *FEATURES)
 
 
+#: Types of the stored columns that are not measurements.
+STORED_TYPES = {
+    "kafka_partition": "int", "kafka_offset": "long", "msg_index": "int", "kafka_ts": "timestamp", "machine_id": "long",
+    "payload": "string", "cluster": "int", "is_anomaly": "boolean", "model": "string", "run_id": "string",
+    "batch_id": "long", "messages": "long", "window_start": "timestamp", "readings": "long", "anomalies": "long",
+}
+
+
 def read_table(spark: SparkSession, table: KeyedTable, columns) -> DataFrame:
     """A stored keyed table's rows in ``columns``, without block columns."""
     stored = table.read(spark)
-    if stored is None:
-        raise RuntimeError(f"nothing was stored at {table.path}")
+    if stored is None:  # the stream had nothing to store
+        return spark.createDataFrame([], ", ".join(f"{c} {STORED_TYPES.get(c, 'double')}" for c in columns))
     return strip_blocks(stored, table).select(*columns)
 
 
