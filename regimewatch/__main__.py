@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--catalog", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--model", default=DEFAULT_MODEL)
+    r.add_argument("--limit-rule", choices=("own", "cluster0"), default="own")
     s = sub.add_parser("stream", help="run the Pi ingest and PLC scoring streams")
     s.add_argument("--bootstrap", required=True)
     s.add_argument("--plc-topic", required=True)
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--catalog", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--model", default=DEFAULT_MODEL)
+    s.add_argument("--limit-rule", choices=("own", "cluster0"), default="own", help="the limit that marks an alert")
     args = p.parse_args(argv)
 
     spark = build_session()
@@ -57,13 +59,14 @@ def main(argv: list[str] | None = None) -> None:
         out.show(truncate=False)
     elif args.command == "rescore":
         model = _model(spark, args.catalog, args.model)
-        rescore(read_topic_table(spark, args.messages, spread=True), model, args.out)
+        rescore(read_topic_table(spark, args.messages, spread=True), model, args.out, limit_rule=args.limit_rule)
     else:
         model = _model(spark, args.catalog, args.model)
         plc = sources.kafka_topic(spark, args.bootstrap, args.plc_topic, group_id=f"{args.plc_topic}-scoring")
         pi = sources.kafka_topic(spark, args.bootstrap, args.pi_topic, group_id=f"{args.pi_topic}-ingest")
         jobs.run_sensor_streams(spark, plc, pi, model, jobs.PlcOutputs.under(f"{args.out}/plc"),
-                                reading_table(f"{args.out}/pi/pi_readings"), f"{args.out}/checkpoints")
+                                reading_table(f"{args.out}/pi/pi_readings"), f"{args.out}/checkpoints",
+                                limit_rule=args.limit_rule)
 
 
 if __name__ == "__main__":

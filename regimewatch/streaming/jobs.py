@@ -226,10 +226,10 @@ def start_latest_state(records: DataFrame, model: Model, table: KeyedTable, chec
 
 def start_sensor_streams(spark: SparkSession, plc: DataFrame, pi: DataFrame, model: Model,
                          plc_out: PlcOutputs, pi_table: KeyedTable, checkpoint_root: str,
-                         trigger: str = TRIGGER) -> tuple[StreamingQuery, StreamingQuery]:
+                         trigger: str = TRIGGER, limit_rule: str = "own") -> tuple[StreamingQuery, StreamingQuery]:
     """Start the Pi ingest and PLC scoring streams side by side, each with its own checkpoint."""
     pi_q = start_pi_ingest(pi, pi_table, f"{checkpoint_root}/pi", trigger)
-    plc_q = start_plc_scoring(plc, model, plc_out, f"{checkpoint_root}/plc", trigger)
+    plc_q = start_plc_scoring(plc, model, plc_out, f"{checkpoint_root}/plc", trigger, limit_rule=limit_rule)
     return plc_q, pi_q
 
 
