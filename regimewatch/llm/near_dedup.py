@@ -4,8 +4,10 @@ A table key is a pair: one value from a first small collection of sketches,
 one from a second.  ``SIDE`` sketches on each side give ``SIDE`` squared tables,
 so the number of minimum hashes grows with the square root of the tables.
 Pairs are only formed from sketches that another document shares.  Within a
-table, documents are compared with a few of their bucket, never all with all,
-and every link is confirmed on the full sets of shingles.
+table, documents are first compared with a few of their bucket, never all with
+all.  Buckets that this leaves in several groups are finished by a prefix
+filter, which misses no link between the groups.  Every link is confirmed on
+the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -91,13 +93,23 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The pairs whose full sets of shingles are similar enough."""
+def _shingled(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents in the pairs, stored."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
+    # The ids grow with the documents, so they are joined by a shuffle at every size.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    path = work_dir(docs.sparkSession, "shingles")
+    docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        shingle, "doc_id long, shingles binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs whose full sets of shingles are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -107,17 +119,55 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: int) -
                 keep.append(100 * both >= similarity * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # The ids grow with the documents, so they are joined by a shuffle at every size.
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        shingle, "doc_id long, shingles binary")
-    path = work_dir(docs.sparkSession, "shingles")
-    sets.write.parquet(path)
-    side = lambda name: docs.sparkSession.read.parquet(path).select(
-        F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def _between_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may still be linked; none that is linked is missing.
+
+    Two documents of one bucket that were not compared with each other were both
+    compared with a third.  If they are in different groups, so are the third
+    and one of them, which shows what groups to look at.  In these, shingles
+    are ordered: first those of one group only, then by how many documents have
+    them.  Linked documents share one of the first few in this order.
+    """
+    spark = sets.sparkSession
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, root, shingles in zip(*(batch.column(c) for c in ("doc_id", "root", "shingles"))):
+                found = np.frombuffer(shingles.as_py(), np.int64)
+                same = lambda value: pa.array(np.full(len(found), value, np.int64))
+                yield pa.RecordBatch.from_arrays([same(doc_id.as_py()), same(root.as_py()), same(len(found)), pa.array(found)],
+                                                 ["doc_id", "root", "n", "shingle"])
+
+    groups = sets.select("doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    apart = pairs.join(groups.toDF("a", "root_a"), "a").join(groups.toDF("b", "root_b"), "b").where("root_a != root_b")
+    apart = apart.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
+    single = sets.join(groups.join(apart, "root", "left_semi"), "doc_id").select("doc_id", "root", "shingles").mapInArrow(
+        rows, "doc_id long, root long, n long, shingle long")
+    common = single.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    first = single.join(common.select("shingle", "holders"), "shingle").groupBy("doc_id", "root", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
+    first = first.withColumn("common", F.size("s")).withColumn(
+        "take", (F.col("common") + 1 - F.ceil(F.col("n") * similarity / 100)).cast("int")).where("take > 0")
+    path = work_dir(spark, "prefixes")
+    first.select("doc_id", "root", "n", "common", F.explode(F.slice("s", F.lit(1), F.col("take"))["shingle"]).alias("shingle")).write.parquet(path)
+    first = spark.read.parquet(path)
+    # The largest group of a shingle is not compared with itself.
+    largest = first.groupBy("shingle", "root").count().groupBy("shingle").agg(
+        F.max_by("root", "count").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    others = first.join(largest, "shingle").where("root != largest").select(
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "n", "common")])
+    most = F.least("common", "other_common")
+    return first.join(others, "shingle").where("root != other_root").where(
+        100 * most >= similarity * (F.col("n") + F.col("other_n") - most)).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node of the edges (a, b) is connected with.
 
@@ -160,7 +210,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, similarity: int = SIM
     path = work_dir(docs.sparkSession, "candidates")
     _candidates(equal).write.parquet(path)
     pairs = docs.sparkSession.read.parquet(path)
-    roots = components(_confirmed(pairs, docs, words, similarity))
+    sets = _shingled(docs, pairs, words)
+    roots = components(_confirmed(pairs, sets, similarity))
+    more = _confirmed(_between_groups(pairs, roots, sets, similarity), sets, similarity)
+    roots = components(more.union(roots.select("node", "root")))
     groups = equal.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("component"))
     return sketched.join(groups, "digest", "left").select(
