@@ -1,173 +1,99 @@
-"""Keyed Parquet tables that replayed and repeated writes never duplicate.
-
-A ``KeyedTable`` is a Parquet folder partitioned by a coarse block of its key
-(for readings: topic partition and a block of offsets).  Two ways to write:
-
-* ``insert`` appends only rows whose key is not stored yet.  It reads just
-  the key columns of the blocks the batch touches, so its cost follows the
-  batch, not the table.  Replaying a batch, or a record arriving twice,
-  adds nothing, and a crash mid-write is repaired by the replay.  Streaming
-  sinks use it.
-* ``upsert`` replaces stored rows by incoming rows with the same key (or,
-  with ``newest_by``, keeps whichever is newer).  It rewrites only the
-  touched blocks: the merged blocks are checkpointed to the session's
-  checkpoint folder and written with dynamic partition overwrite.
-
-A transactional table format would express both as a MERGE; this layout
-gives the same results on plain Parquet.
+"""Tables of small writes in which the last write of a row counts.
+
+A ``KeyedTable`` is a folder with one Parquet folder per write.  A write only
+adds its own folder, so its cost follows the batch and never the table, and a
+stop at any moment leaves everything stored before as it was.  Readers take
+complete writes only: the last one of each batch, and of these the newest row
+per key.  A batch that is written again therefore replaces its own rows.
+
+``compact`` merges the writes so far into one folder, which readers use from
+then on.  Folders that nothing reads any more stay until whoever runs the
+storage removes them (``superseded`` lists them).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from regimewatch.session import checkpoint_root
-
-# Touched blocks looked up one by one per write; beyond this the table is read whole.
-MAX_TOUCHED_BLOCKS = 4_096
+#: The column that holds the number of the write a row came with.
+WRITE = "write_number"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table at ``path`` with unique ``key`` columns.
+    """A table at ``path`` with unique ``key`` columns and one writer at a time.
 
-    ``blocks`` maps each partition column to the expression that derives it
-    from a row; the columns are stored in the table.
+    With ``newest_by``, the row that is greatest in those columns counts,
+    whenever it was written, so a late arrival never replaces a newer row.
     """
 
     path: str
     key: tuple[str, ...]
-    blocks: tuple[tuple[str, Column], ...]
-
-    @property
-    def block_cols(self) -> list[str]:
-        return [name for name, _ in self.blocks]
+    newest_by: tuple[str, ...] = ()
 
-    def _with_blocks(self, df: DataFrame) -> DataFrame:
-        for name, expr in self.blocks:
-            df = df.withColumn(name, expr)
-        return df
+    def _found(self, spark: SparkSession, pattern: str) -> list[str]:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [str(f.getPath()) for f in found or []]
+
+    def _next(self, spark: SparkSession) -> int:
+        """One more than the number of any write, complete or not."""
+        return max((int(p.rsplit("/", 1)[1].split("-")[1]) for p in self._found(spark, "*-*-*")), default=0) + 1
+
+    def _writes(self, spark: SparkSession) -> tuple[list[str], list[int]]:
+        """Folders that readers take, with the number of the last write in each."""
+        done = sorted((p.split("/")[-2] for p in self._found(spark, "*-*-*/_SUCCESS")), key=lambda n: int(n.split("-")[1]))
+        merged, upto, batches = None, 0, {}
+        for name in done:
+            kind, _, of = name.split("-")
+            if kind == "merged":
+                merged, upto = name, int(of)
+        for name in done:
+            kind, number, of = name.split("-")
+            if kind == "batch" and int(number) > upto:
+                batches[of] = (int(number), name)
+        live = ([(upto, merged)] if merged else []) + sorted(batches.values())
+        return [f"{self.path}/{name}" for _, name in live], [number for number, _ in live]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(
+            F.max_by(F.struct(*rows.columns), F.struct(*self.newest_by, WRITE)).alias("r")).select("r.*")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def touched_blocks(self, df: DataFrame) -> list | None:
-        """The distinct blocks ``df`` writes to, or None when there are too many to list."""
-        touched = self._with_blocks(df).select(*self.block_cols).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()
-        return touched if len(touched) <= MAX_TOUCHED_BLOCKS else None
+        """The table's rows, one per key; None when nothing was written yet."""
+        folders, _ = self._writes(spark)
+        return self._newest(spark.read.parquet(*folders)).drop(WRITE) if folders else None
 
-    def _block_dir(self, row) -> str:
-        return self.path + "/" + "/".join(f"{c}={row[c]}" for c in self.block_cols)
+    def insert(self, df: DataFrame, batch: int | None = None, unique: bool = False) -> None:
+        """Store rows; those of an earlier write of the same ``batch`` no longer count.
 
-    def _stored_in(self, spark: SparkSession, batch: DataFrame, touched: list | None = None) -> DataFrame | None:
-        """Stored rows of the blocks that ``batch`` touches.
-
-        Only the touched block folders are listed and read, so the cost
-        follows the batch rather than the size of the table.  ``touched`` may
-        be passed when the caller already listed the blocks.
-        """
-        if touched is None:
-            touched = self.touched_blocks(batch)
-        if touched is None:
-            return self.read(spark)
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        existing = []
-        for row in touched:
-            d = self._block_dir(row)
-            p = jvm.org.apache.hadoop.fs.Path(d)
-            if p.getFileSystem(conf).exists(p):
-                existing.append(d)
-        if not existing:
-            return None
-        return spark.read.option("basePath", self.path).parquet(*existing)
-
-    def insert(self, df: DataFrame, touched: list | None = None, unique: bool = False) -> None:
-        """Append the rows whose key is not stored yet.
-
-        ``unique`` says the rows are already one per key; ``touched`` lists
-        the blocks they fall in (a superset is fine).
-        """
-        spark = df.sparkSession
-        batch = self._with_blocks(df if unique else df.dropDuplicates(list(self.key)))
-        stored = self._stored_in(spark, batch, touched)
-        if stored is not None:
-            batch = batch.join(stored.select(*self.block_cols, *self.key), [*self.block_cols, *self.key], "left_anti")
-        self._write(batch, "append")
-
-    def _write(self, df: DataFrame, mode: str) -> None:
-        """Write with one file per block, so blocks do not fill with small files."""
-        writer = df.repartition(*self.block_cols).write.mode(mode)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.block_cols).parquet(self.path)
-
-    def upsert(self, df: DataFrame, newest_by: Sequence[str] | None = None) -> None:
-        """Insert new keys and replace stored rows of existing keys.
-
-        With ``newest_by``, a stored row is replaced only by an incoming row
-        that is greater in those columns, so a late arrival never wins.
+        Without a number, the rows are a batch of their own.  ``unique`` says
+        that they are already one per key.
         """
-        spark = df.sparkSession
-        incoming = self._with_blocks(df)
-        columns = incoming.columns
-        stored = self._stored_in(spark, incoming)
-        if stored is not None:
-            stored = stored.select(*[F.col(c).cast(t) for c, t in incoming.dtypes])
-        if newest_by:
-            union = incoming if stored is None else incoming.unionByName(stored.select(*columns))
-            best = F.max_by(F.struct(*columns), F.struct(*newest_by))
-            merged = union.groupBy(*self.key).agg(best.alias("r")).select("r.*")
-        else:
-            incoming = incoming.dropDuplicates(list(self.key))
-            merged = incoming if stored is None else incoming.unionByName(
-                stored.select(*columns).join(incoming.select(*self.key), list(self.key), "left_anti"))
-        checkpoint_root(spark)
-        self._write(merged.checkpoint(eager=True), "overwrite")
-
-
-def replace_blocks(table: KeyedTable, content: DataFrame) -> None:
-    """Rewrite the blocks present in ``content`` with exactly its rows.
-
-    ``content`` must hold every row that should remain in those blocks; it is
-    checkpointed first, since it is usually derived from the blocks it
-    replaces.
-    """
-    spark = content.sparkSession
-    checkpoint_root(spark)
-    table._write(table._with_blocks(content).checkpoint(eager=True), "overwrite")
-
+        number = self._next(df.sparkSession)
+        rows = (df if unique else df.dropDuplicates(list(self.key))).withColumn(WRITE, F.lit(number).cast("long"))
+        rows.write.parquet(f"{self.path}/batch-{number:012d}-{f'load{number}' if batch is None else batch}")
 
-def read_blocks(table: KeyedTable, spark: SparkSession, touched: list | None) -> DataFrame | None:
-    """Stored rows of the listed blocks (all rows when ``touched`` is None)."""
-    return table._stored_in(spark, None, touched) if touched is not None else table.read(spark)
+    def compact(self, spark: SparkSession) -> None:
+        """Merge all writes but the last, which a stream may still repeat, into one folder."""
+        folders, numbers = self._writes(spark)
+        if len(folders) > 2:
+            self._newest(spark.read.parquet(*folders[:-1])).write.parquet(
+                f"{self.path}/merged-{self._next(spark):012d}-{numbers[-2]}")
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders of complete writes that readers no longer take."""
+        live = {p.rsplit("/", 1)[1] for p in self._writes(spark)[0]}
+        return [p.rsplit("/", 1)[0] for p in self._found(spark, "*-*-*/_SUCCESS") if p.split("/")[-2] not in live]
 
-def reading_table(path: str, offset_block: int = 1 << 16,
-                  key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")) -> KeyedTable:
-    """A table keyed by topic record and message, blocked by partition and offset."""
-    return KeyedTable(path, key, (
-        ("part", F.col("kafka_partition")),
-        ("offset_block", F.floor(F.col("kafka_offset") / F.lit(offset_block)).cast("long")),
-    ))
 
-
-def hashed_table(path: str, key: tuple[str, ...], buckets: int = 64) -> KeyedTable:
-    """A table keyed by ``key``, spread over ``buckets`` hash blocks."""
-    return KeyedTable(path, key, (("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets))),))
-
-
-def strip_blocks(df: DataFrame, table: KeyedTable) -> DataFrame:
-    """A table's rows without its block columns."""
-    return df.drop(*table.block_cols)
+def reading_table(path: str, key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")) -> KeyedTable:
+    """A table keyed by topic record and message."""
+    return KeyedTable(path, key)
 
 
 @dataclass(frozen=True)
@@ -177,20 +103,17 @@ class ExternalTable:
     For stores whose appends are upserts by primary key (Cassandra, for
     example, keyed by the record key columns), re-writing a batch stores
     nothing twice.  ``insert`` takes the same arguments as
-    ``KeyedTable.insert``; the block hints are not needed here.
+    ``KeyedTable.insert``; the store needs no batch number.
     """
 
     format: str
     options: tuple[tuple[str, str], ...]
     key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")
 
-    def insert(self, df: DataFrame, touched: list | None = None, unique: bool = False) -> None:
+    def insert(self, df: DataFrame, batch: int | None = None, unique: bool = False) -> None:
         rows = df if unique else df.dropDuplicates(list(self.key))
         rows.write.format(self.format).options(**dict(self.options)).mode("append").save()
 
-    def touched_blocks(self, df: DataFrame) -> list | None:
-        return None
-
 
 def cassandra_table(keyspace: str, table: str, **options: str) -> ExternalTable:
     """A Cassandra table written through the Spark Cassandra connector."""

@@ -1,116 +1,45 @@
 """Alert episodes kept current by a stream, late records merged in.
 
-Each micro-batch stores its flagged readings in a table blocked by machine
-and week, then updates only the episodes its new flags can change: for each
-machine, the stored episodes that end within the quiet gap before its
-earliest new flag or start within the gap after its latest one.  The flags of
-that span, old and new, are grouped again (``alert_episodes``) and replace
-those episodes.  Any episode outside the span is at least a gap away from
-every flag in it, so it cannot change; the result equals grouping all flags
-at once.  Work per batch follows the machines and days the batch touches.
+Each micro-batch adds its flagged readings to a table of flags.  Episodes are
+grouped from the stored flags when they are read: flags are a small part of
+all readings, and a late one that joins two episodes needs no rewriting.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regimewatch.functions.schemas import READING_KEY
-from regimewatch.functions.time import MICROS_PER_DAY, bucket_of
 from regimewatch.operators import scoring
 from regimewatch.operators.catalog import DEFAULT_FACTOR, Model
 from regimewatch.operators.readings import valid_readings
 from regimewatch.operators.sequences import EPISODE_GAP_SECONDS, alert_episodes
+from regimewatch.operators.sinks import KeyedTable
 from regimewatch.sources.tables import spread_records
-from regimewatch.operators.sinks import MAX_TOUCHED_BLOCKS, KeyedTable, read_blocks, replace_blocks, strip_blocks
 
-# Flagged readings are blocked by machine hash and by week of creation; larger
-# fleets can raise the bucket count so a block stays a modest read.
-MACHINE_BUCKETS = 64
-FLAG_BLOCK_MICROS = 7 * MICROS_PER_DAY
-EPISODE_COLUMNS = ("machine_id", "episode_start", "episode_end", "anomalies")
 
+def store_flags(flagged: DataFrame, flags: KeyedTable, batch: int | None = None) -> None:
+    """Store the flagged readings of known machines."""
+    flags.insert(flagged.where("machine_id is not null").select(*READING_KEY, "machine_id", "kafka_ts"), batch)
 
-def _machine_bucket():
-    return F.pmod(F.xxhash64("machine_id"), F.lit(MACHINE_BUCKETS)).cast("int")
 
-
-@dataclass(frozen=True)
-class EpisodeTables:
-    """Flagged readings by machine and week, and the episodes built from them."""
-
-    flags: KeyedTable
-    episodes: KeyedTable
-
-    @staticmethod
-    def under(folder: str) -> "EpisodeTables":
-        flags = KeyedTable(f"{folder}/episode_flags", READING_KEY, (
-            ("bucket", _machine_bucket()), ("week", bucket_of(F.col("kafka_ts"), FLAG_BLOCK_MICROS).cast("int"))))
-        episodes = KeyedTable(f"{folder}/episodes", ("machine_id", "episode_start"), (("bucket", _machine_bucket()),))
-        return EpisodeTables(flags, episodes)
-
-
-def update_episodes(flagged: DataFrame, tables: EpisodeTables, gap_seconds: int = EPISODE_GAP_SECONDS) -> None:
-    """Store new flagged readings and bring the episodes they touch up to date."""
-    spark = flagged.sparkSession
-    new = flagged.where(F.col("machine_id").isNotNull()).select(*READING_KEY, "machine_id", "kafka_ts")
-    new = new.dropDuplicates(list(READING_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = tables.flags.touched_blocks(new)
-        if touched == []:
-            return
-        buckets = sorted({r["bucket"] for r in touched}) if touched is not None else list(range(MACHINE_BUCKETS))
-        tables.flags.insert(new, touched, unique=True)
-        gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-        spans = new.groupBy("machine_id").agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi"))
-        stored = read_blocks(tables.episodes, spark, [{"bucket": b} for b in buckets])
-        if stored is not None:
-            stored = strip_blocks(stored, tables.episodes).select(*EPISODE_COLUMNS)
-            hit = stored.join(spans, "machine_id").where(
-                (F.col("episode_end") >= F.col("lo") - gap) & (F.col("episode_start") <= F.col("hi") + gap))
-            wide = spans.select("machine_id", "lo", "hi").unionByName(
-                hit.select("machine_id", F.col("episode_start").alias("lo"), F.col("episode_end").alias("hi")))
-            spans = wide.groupBy("machine_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
-        # The (machine bucket, week) blocks that hold the span's flags.
-        days = spans.select(
-            _machine_bucket().alias("bucket"),
-            F.explode(F.sequence(bucket_of(F.col("lo"), FLAG_BLOCK_MICROS).cast("int"),
-                                 bucket_of(F.col("hi"), FLAG_BLOCK_MICROS).cast("int"))).alias("week"),
-        ).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()
-        blocks = [r.asDict() for r in days] if len(days) <= MAX_TOUCHED_BLOCKS else None
-        flags = strip_blocks(read_blocks(tables.flags, spark, blocks), tables.flags)
-        in_span = flags.join(spans, "machine_id").where(F.col("kafka_ts").between(F.col("lo"), F.col("hi")))
-        rebuilt = alert_episodes(in_span.select("machine_id", "kafka_ts"), gap_seconds)
-        kept = rebuilt if stored is None else stored.join(
-            spans, (stored["machine_id"] == spans["machine_id"])
-            & (stored["episode_end"] >= spans["lo"]) & (stored["episode_start"] <= spans["hi"]),
-            "left_anti").unionByName(rebuilt)
-        replace_blocks(tables.episodes, kept)
-        spans.unpersist()
-    finally:
-        new.unpersist()
-
-
-def start_episode_stream(records: DataFrame, model: Model, tables: EpisodeTables, checkpoint: str,
+def start_episode_stream(records: DataFrame, model: Model, flags: KeyedTable, checkpoint: str,
                          trigger: str = "2 seconds", factor: float = DEFAULT_FACTOR) -> StreamingQuery:
-    """Score PLC records as they arrive and keep the episodes table current."""
+    """Score PLC records as they arrive and store the flags that episodes are made of."""
     def each(batch: DataFrame, batch_id: int) -> None:
         valid = valid_readings(spread_records(batch))
-        update_episodes(scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor)), tables)
+        store_flags(scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor)), flags, batch_id)
 
     return (records.writeStream.queryName(f"alert_episodes_{uuid.uuid4().hex[:8]}").foreachBatch(each)
             .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())
 
 
-def read_episodes(spark: SparkSession, tables: EpisodeTables) -> DataFrame:
-    """The current episodes table, without its block column."""
-    stored = tables.episodes.read(spark)
+def read_episodes(spark: SparkSession, flags: KeyedTable, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """The episodes of all flags stored so far."""
+    stored = flags.read(spark)
     if stored is None:
-        return spark.createDataFrame([], "machine_id bigint, episode_start timestamp, episode_end timestamp, anomalies bigint")
-    return strip_blocks(stored, tables.episodes).select(*EPISODE_COLUMNS)
+        stored = spark.createDataFrame([], "machine_id long, kafka_ts timestamp")
+    return alert_episodes(stored.select("machine_id", "kafka_ts"), gap_seconds)

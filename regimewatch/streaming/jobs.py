@@ -4,8 +4,9 @@ Each job is a ``writeStream`` with a processing-time trigger (2 seconds, as
 the service has always run), a checkpoint, and a ``foreachBatch`` writer.
 A micro-batch is decoded once and kept for all of its writes; an empty batch
 writes nothing.
-Writers go to ``KeyedTable`` sinks in insert mode, so a batch replayed after
-a failure, or a record the consumer delivers twice, is stored once.  Every
+Writers go to ``KeyedTable`` sinks under the batch's number, so a batch
+replayed after a failure replaces its rows, and a record that the consumer
+delivers twice counts once.  Every
 output folder belongs to exactly one checkpoint folder.
 
 The PLC scoring stream loads its model once at start-up and keeps it for the
@@ -25,10 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regimewatch.functions.columns import all_finite, invalid_reason
 from regimewatch.functions.schemas import FEATURES, READING_KEY, RECORD_KEY
-from regimewatch.functions.time import MICROS_PER_DAY, bucket_of
 from regimewatch.operators import decode, scoring
 from regimewatch.operators.catalog import DEFAULT_FACTOR, Model
-from regimewatch.operators.sinks import KeyedTable, hashed_table, reading_table
+from regimewatch.operators.sinks import KeyedTable, reading_table
 from regimewatch.sources.tables import spread_records
 
 TRIGGER = "2 seconds"
@@ -79,28 +79,26 @@ def plc_batch_rows(batch: DataFrame) -> DataFrame:
     return flat.withColumn("reason", invalid_reason())
 
 
-def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, factor: float = DEFAULT_FACTOR,
+def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, batch: int, factor: float = DEFAULT_FACTOR,
                     between_writes: Callable[[str], None] | None = None, limit_rule: str = "own") -> None:
     """Store every reading, quarantine the invalid ones, store the alerts.
 
     ``rows`` holds one row per (kafka_partition, kafka_offset, msg_index).
     """
-    # The three tables share one block layout, so the blocks are listed once.
-    touched = out.readings.touched_blocks(rows)
-    if touched == []:
+    if rows.isEmpty():
         return
-    out.readings.insert(rows.select(*READING_KEY, "kafka_ts", "machine_id", *FEATURES), touched, unique=True)
+    out.readings.insert(rows.select(*READING_KEY, "kafka_ts", "machine_id", *FEATURES), batch, unique=True)
     if between_writes:
         between_writes("readings")
     if model is None:
         return
     out.quarantine.insert(rows.where(F.col("reason").isNotNull()).select(
-        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason"), touched, unique=True)
+        *READING_KEY, "kafka_ts", "machine_id", "payload", "reason"), batch, unique=True)
     if between_writes:
         between_writes("quarantine")
     valid = rows.where(F.col("reason").isNull())
     alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor, limit_rule))
-    out.alerts.insert(scoring.with_model(alerts, model), touched, unique=True)
+    out.alerts.insert(scoring.with_model(alerts, model), batch, unique=True)
     if between_writes:
         between_writes("alerts")
 
@@ -118,13 +116,13 @@ def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs,
     for progress reporting.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        # Decoded once and kept for the three writes; an empty batch lists no
-        # blocks and writes nothing.  A batch from few source splits is spread
+        # Decoded once and kept for the three writes; an empty batch
+        # writes nothing.  A batch from few source splits is spread
         # by record key first, which the de-duplication then reuses.
         rows = decode.drop_replays(plc_batch_rows(spread_records(batch)), READING_KEY)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store_plc_batch(rows, model, out, factor, between_writes, limit_rule)
+            store_plc_batch(rows, model, out, batch_id, factor, between_writes, limit_rule)
         finally:
             rows.unpersist()
 
@@ -138,7 +136,7 @@ def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if _non_empty(batch):
-                table.insert(decode.pi_normalize(decode.pi_decode(spread_records(batch))))
+                table.insert(decode.pi_normalize(decode.pi_decode(spread_records(batch))), batch_id)
         finally:
             batch.unpersist()
 
@@ -146,8 +144,8 @@ def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def batch_count_table(path: str) -> KeyedTable:
-    """Per-batch record counts, in blocks of 1024 batch ids so a write reads few rows."""
-    return KeyedTable(path, ("batch_id",), (("block", F.floor(F.col("batch_id") / F.lit(1024)).cast("long")),))
+    """Per-batch record counts."""
+    return KeyedTable(path, ("batch_id",))
 
 
 def start_batch_counts(records: DataFrame, table: KeyedTable, checkpoint: str,
@@ -159,7 +157,7 @@ def start_batch_counts(records: DataFrame, table: KeyedTable, checkpoint: str,
             n = batch.count()
             if n > 0:
                 spark = batch.sparkSession
-                table.insert(spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, messages bigint"))
+                table.insert(spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, messages bigint"), batch_id)
         finally:
             batch.unpersist()
 
@@ -170,7 +168,7 @@ def start_payloads(records: DataFrame, table: KeyedTable, checkpoint: str,
                    trigger: str = TRIGGER) -> StreamingQuery:
     """Store each record's payload text once, without its key."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        table.insert(batch.select(*RECORD_KEY, "kafka_ts", "payload"))
+        table.insert(batch.select(*RECORD_KEY, "kafka_ts", "payload"), batch_id)
 
     return _start(records, each, checkpoint, "payloads", trigger)
 
@@ -186,17 +184,15 @@ def windowed_counts(records: DataFrame, model: Model, factor: float = DEFAULT_FA
 
 
 def window_table(path: str) -> KeyedTable:
-    """Windowed counts keyed by (window_start, machine_id), blocked by day."""
-    return KeyedTable(path, ("window_start", "machine_id"),
-                      (("day", bucket_of(F.col("window_start"), MICROS_PER_DAY)),))
+    """Windowed counts keyed by (window_start, machine_id)."""
+    return KeyedTable(path, ("window_start", "machine_id"))
 
 
 def start_windowed_counts(records: DataFrame, model: Model, table: KeyedTable, checkpoint: str,
                           trigger: str = TRIGGER) -> StreamingQuery:
     """Keep the windowed counts table current; each update replaces its window's row."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if _non_empty(batch):
-            table.upsert(batch)
+        table.insert(batch, batch_id, unique=True)
 
     return _start(windowed_counts(records, model), each, checkpoint, "windowed_counts", trigger, "update")
 
@@ -210,16 +206,15 @@ def latest_state(records: DataFrame, model: Model, factor: float = DEFAULT_FACTO
 
 
 def state_table(path: str) -> KeyedTable:
-    """Latest state keyed by machine_id, spread over hash blocks."""
-    return hashed_table(path, ("machine_id",))
+    """Latest state keyed by machine_id; an older reading never replaces a newer one."""
+    return KeyedTable(path, ("machine_id",), ("kafka_ts", *READING_KEY))
 
 
 def start_latest_state(records: DataFrame, model: Model, table: KeyedTable, checkpoint: str,
                        trigger: str = TRIGGER) -> StreamingQuery:
-    """Upsert each machine's latest reading; an older arrival never replaces a newer one."""
+    """Keep each machine's latest reading current."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        if _non_empty(batch):
-            table.upsert(batch, newest_by=("kafka_ts", *READING_KEY))
+        table.insert(batch, batch_id, unique=True)
 
     return _start(latest_state(records, model), each, checkpoint, "latest_state", trigger, "update")
 

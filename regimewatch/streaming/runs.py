@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimewatch.functions.schemas import FEATURES, PI_COLUMNS, READING_KEY, RECORD_KEY
-from regimewatch.operators.sinks import KeyedTable, reading_table, strip_blocks
+from regimewatch.operators.sinks import KeyedTable, reading_table
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 from regimewatch.session import work_dir
 from regimewatch.streaming import jobs
-from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
+from regimewatch.streaming.episodes import read_episodes, start_episode_stream
 from regimewatch.streaming.sources import TopicReplay
 
 ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
@@ -32,11 +32,11 @@ STORED_TYPES = {
 
 
 def read_table(spark: SparkSession, table: KeyedTable, columns) -> DataFrame:
-    """A stored keyed table's rows in ``columns``, without block columns."""
+    """A stored keyed table's rows in ``columns``."""
     stored = table.read(spark)
     if stored is None:  # the stream had nothing to store
         return spark.createDataFrame([], ", ".join(f"{c} {STORED_TYPES.get(c, 'double')}" for c in columns))
-    return strip_blocks(stored, table).select(*columns)
+    return stored.select(*columns)
 
 
 def ingest_plc_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def run_sensor_streams(spark: SparkSession, root: str, model: str = DEFAULT_MODE
     finally:
         plc_q.stop()
         pi_q.stop()
-    counts = [(name, tbl.read(spark).count()) for name, tbl in
+    counts = [(name, read_table(spark, tbl, READING_KEY).count()) for name, tbl in
               (("pi_readings", pi_table), ("plc_readings", out.readings),
                ("plc_quarantine", out.quarantine), ("plc_alerts", out.alerts))]
     return spark.createDataFrame(counts, "table string, rows bigint")
@@ -143,10 +143,10 @@ def alert_episode_stream(spark: SparkSession, root: str, model: str = DEFAULT_MO
     t = SensorTables(spark, root)
     m = t.model(model)
     folder = work_dir(spark, "alert_episodes")
-    tables = EpisodeTables.under(folder)
+    flags = reading_table(f"{folder}/flags")
     feed = TopicReplay(t.plc_messages(), folder)
-    feed.run(start_episode_stream(feed.stream(), m, tables, f"{folder}/checkpoint"))
-    return read_episodes(spark, tables)
+    feed.run(start_episode_stream(feed.stream(), m, flags, f"{folder}/checkpoint"))
+    return read_episodes(spark, flags)
 
 
 # Each PLC record's payload, once per (partition, offset), stated over the table.

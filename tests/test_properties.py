@@ -40,14 +40,14 @@ def test_nearest_and_flags_match_brute_force(spark, pts, centres, limits, partit
        cuts=st.lists(st.integers(0, 40), max_size=4),
        again=st.integers(0, 4))
 def test_any_batch_split_stores_each_key_once(spark, tmp_path_factory, keys, cuts, again):
-    from regimewatch.operators.sinks import reading_table, strip_blocks
+    from regimewatch.operators.sinks import reading_table
 
     rows = [(p, o, 0, float(o)) for p, o in keys]
     bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
     batches = [rows[a:b] for a, b in zip(bounds, bounds[1:])]
-    table = reading_table(str(tmp_path_factory.mktemp("sink")), offset_block=64)
+    table = reading_table(str(tmp_path_factory.mktemp("sink")))
     schema = "kafka_partition int, kafka_offset bigint, msg_index int, v double"
     for batch in batches + batches[again % len(batches):][:1]:
         table.insert(spark.createDataFrame(batch, schema))
-    stored = sorted(tuple(r) for r in strip_blocks(table.read(spark), table).collect())
+    stored = sorted(tuple(r) for r in table.read(spark).collect())
     assert stored == sorted(set(rows))

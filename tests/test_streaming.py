@@ -1,14 +1,16 @@
 """Streaming jobs equal their batch counterparts, survive restarts and skip empty batches."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import READING_KEY, TOPIC_RECORD
-from regimewatch.operators import readings
-from regimewatch.operators.sinks import reading_table, strip_blocks
+from regimewatch.operators.sinks import KeyedTable, reading_table
 from regimewatch.plans import live
 from regimewatch.plans.tables import SensorTables
 from regimewatch.streaming import jobs
+from regimewatch.streaming.episodes import read_episodes, start_episode_stream, store_flags
 from regimewatch.streaming.sources import TopicReplay
 
 
@@ -48,18 +50,16 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, small, tables,
     assert "stopped" in calls
     q = jobs.start_plc_scoring(feed.stream(), model, out, f"{folder}/checkpoint", trigger="0 seconds")
     q.processAllAvailable()
-    rest = feed.slices[fed:]
     for i in range(fed, len(feed.slices)):
         feed.feed(i)
         q.processAllAvailable()
     q.stop()
-    assert rest is not None
-    alerts = strip_blocks(out.alerts.read(spark), out.alerts)
+    alerts = out.alerts.read(spark)
     cols = [*READING_KEY, "cluster", "distance", "is_anomaly"]
     assert rows_of(alerts, cols) == rows_of(live.anomaly_filter(spark, small), cols)
-    stored = strip_blocks(out.readings.read(spark), out.readings)
+    stored = out.readings.read(spark)
     assert rows_of(stored, [*READING_KEY, "machine_id"]) == rows_of(live.plc_flatten(spark, small), [*READING_KEY, "machine_id"])
-    quarantined = strip_blocks(out.quarantine.read(spark), out.quarantine)
+    quarantined = out.quarantine.read(spark)
     assert rows_of(quarantined, [*READING_KEY, "reason"]) == rows_of(live.invalid_reading_quarantine(spark, small), [*READING_KEY, "reason"])
 
 
@@ -79,7 +79,7 @@ def test_windowed_counts_equal_batch(spark, small, tables, tmp_path):
     feed = TopicReplay(tables.plc_messages(), folder, slice_micros=2 * 24 * 3_600_000_000)
     table = jobs.window_table(f"{folder}/windows")
     feed.run(jobs.start_windowed_counts(feed.stream(), model, table, f"{folder}/checkpoint", trigger="0 seconds"))
-    got = rows_of(strip_blocks(table.read(spark), table), ["window_start", "machine_id", "readings", "anomalies"])
+    got = rows_of(table.read(spark), ["window_start", "machine_id", "readings", "anomalies"])
     scored = live.anomaly_score(spark, small).where("machine_id is not null")
     batch = scored.groupBy(F.window("kafka_ts", "10 minutes").start.alias("window_start"), "machine_id").agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("is_anomaly"), 1)).alias("anomalies"))
@@ -92,72 +92,79 @@ def test_latest_state_equals_batch(spark, small, tables, tmp_path):
     feed = TopicReplay(tables.plc_messages(), folder)
     table = jobs.state_table(f"{folder}/state")
     feed.run(jobs.start_latest_state(feed.stream(), model, table, f"{folder}/checkpoint", trigger="0 seconds"))
-    got = rows_of(strip_blocks(table.read(spark), table), ["machine_id", "kafka_ts", *READING_KEY])
+    got = rows_of(table.read(spark), ["machine_id", "kafka_ts", *READING_KEY])
     scored = live.anomaly_score(spark, small).where("machine_id is not null")
     best = scored.groupBy("machine_id").agg(F.max(F.struct("kafka_ts", *READING_KEY)).alias("s")).select(
         "machine_id", "s.*")
     assert got == rows_of(best, ["machine_id", "kafka_ts", *READING_KEY])
 
 
-def test_upsert_replaces_and_insert_ignores_repeats(spark, small, tables, tmp_path):
-    flat = readings.plc_rows(tables.plc_messages())
-    table = reading_table(f"{tmp_path}/t")
-    early = flat.where(F.col("kafka_offset") % 2 == 0)
-    table.insert(early)
-    table.insert(early)
-    table.upsert(flat.withColumn("speed", F.lit(1.0)))
-    table.upsert(flat)
-    got = strip_blocks(table.read(spark), table)
-    assert got.count() == readings.plc_readings(tables.plc_messages()).count()
-    assert rows_of(got, [*READING_KEY, "speed"]) == rows_of(readings.plc_readings(tables.plc_messages()), [*READING_KEY, "speed"])
+SMALL = "k int, v double"
 
 
-def test_late_flag_bridges_two_episodes(spark, tmp_path):
-    import datetime as dt
+def test_written_again_a_batch_replaces_its_rows(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    assert table.read(spark) is None
+    table.insert(spark.createDataFrame([(1, 1.0), (2, 1.0), (2, 1.0)], SMALL), 0)
+    table.insert(spark.createDataFrame([(3, 1.0)], SMALL), 1)
+    table.insert(spark.createDataFrame([(1, 2.0), (3, None)], SMALL), 1)
+    assert rows_of(table.read(spark).fillna(-1.0), ["k", "v"]) == [(1, 2.0), (2, 1.0), (3, -1.0)]
+    table.insert(spark.createDataFrame([(4, 1.0)], SMALL), 1)
+    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 1.0), (2, 1.0), (4, 1.0)]
+
+
+def test_a_write_cut_short_does_not_count(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    table.insert(spark.createDataFrame([(1, 1.0)], SMALL), 0)
+    table.insert(spark.createDataFrame([(1, 2.0)], SMALL), 0)
+    last = max((tmp_path / "t").iterdir())
+    (last / "_SUCCESS").unlink()
+    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 1.0)]
+    table.insert(spark.createDataFrame([(1, 3.0)], SMALL), 0)
+    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 3.0)]
+
+
+def test_compaction_changes_no_row(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    for number in range(5):
+        table.insert(spark.createDataFrame([(number, 0.0), (number + 1, float(number))], SMALL), number)
+    before = rows_of(table.read(spark), ["k", "v"])
+    for _ in range(2):
+        table.compact(spark)
+        assert rows_of(table.read(spark), ["k", "v"]) == before and len(table.superseded(spark)) == 4
+    table.insert(spark.createDataFrame([(4, 9.0)], SMALL), 4)
+    assert rows_of(table.read(spark), ["k", "v"]) == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (4, 9.0)]
 
-    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, update_episodes
 
-    tables = EpisodeTables.under(str(tmp_path))
+def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ("k",), ("v",))
+    for v in (2.0, 3.0, 1.0):
+        table.insert(spark.createDataFrame([(1, v)], SMALL))
+    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 3.0)]
+
+
+def test_late_flag_bridges_two_episodes(spark, tmp_path):
+    flags = reading_table(f"{tmp_path}/flags")
     base = dt.datetime(2026, 3, 2, 23, 30)
-    schema = "kafka_partition int, kafka_offset bigint, msg_index int, machine_id bigint, kafka_ts timestamp"
+    assert read_episodes(spark, flags).count() == 0
 
-    def flags(rows):
-        return spark.createDataFrame(rows, schema)
+    def store(*rows):
+        store_flags(spark.createDataFrame([(0, o, 0, m, base + dt.timedelta(minutes=t)) for o, m, t in rows],
+                                          "kafka_partition int, kafka_offset bigint, msg_index int, machine_id bigint, kafka_ts timestamp"), flags)
 
-    first = [(0, 1, 0, 7, base), (0, 2, 0, 7, base + dt.timedelta(minutes=10)),
-             (0, 3, 0, 7, base + dt.timedelta(minutes=50)), (0, 4, 0, 8, base)]
-    update_episodes(flags(first), tables)
-    got = sorted((r.machine_id, r.anomalies) for r in read_episodes(spark, tables).collect())
-    assert got == [(7, 1), (7, 2), (8, 1)]
+    store((1, 7, 0), (2, 7, 10), (3, 7, 50), (4, 8, 0))
+    assert rows_of(read_episodes(spark, flags), ["machine_id", "anomalies"]) == [(7, 1), (7, 2), (8, 1)]
     # A late flag 30 minutes in joins both episodes of machine 7; a replay changes nothing.
-    late = [(0, 9, 0, 7, base + dt.timedelta(minutes=30)), (0, 1, 0, 7, base)]
-    update_episodes(flags(late), tables)
-    update_episodes(flags(late), tables)
-    got = sorted((r.machine_id, r.episode_start, r.episode_end, r.anomalies) for r in read_episodes(spark, tables).collect())
-    assert got == [(7, base, base + dt.timedelta(minutes=50), 4), (8, base, base, 1)]
+    for _ in range(2):
+        store((9, 7, 30), (1, 7, 0))
+    assert rows_of(read_episodes(spark, flags), ["machine_id", "episode_start", "episode_end", "anomalies"]) == [
+        (7, base, base + dt.timedelta(minutes=50), 4), (8, base, base, 1)]
 
 
 def test_episode_stream_equals_batch(spark, small, tables, tmp_path):
-    from regimewatch.streaming.episodes import EpisodeTables, read_episodes, start_episode_stream
-
     folder = str(tmp_path)
-    feed = TopicReplay(tables.plc_messages(), folder, slice_micros=2 * 24 * 3_600_000_000)
-    ep = EpisodeTables.under(f"{folder}/out")
-    feed.run(start_episode_stream(feed.stream(), tables.model(), ep, f"{folder}/checkpoint", trigger="0 seconds"))
+    feed = TopicReplay(tables.plc_messages(), folder, slice_micros=7 * 24 * 3_600_000_000)
+    flags = reading_table(f"{folder}/flags")
+    feed.run(start_episode_stream(feed.stream(), tables.model(), flags, f"{folder}/checkpoint", trigger="0 seconds"))
     cols = ["machine_id", "episode_start", "episode_end", "anomalies"]
-    assert rows_of(read_episodes(spark, ep), cols) == rows_of(live.anomaly_episodes(spark, small), cols)
-
-
-def test_sinks_fall_back_to_whole_table_beyond_block_cap(spark, tables, tmp_path, monkeypatch):
-    from regimewatch.operators import sinks
-
-    monkeypatch.setattr(sinks, "MAX_TOUCHED_BLOCKS", 1)
-    flat = readings.plc_rows(tables.plc_messages())
-    table = reading_table(f"{tmp_path}/t", offset_block=16)
-    assert table.touched_blocks(flat) is None
-    table.insert(flat)
-    table.insert(flat)
-    table.upsert(flat)
-    got = strip_blocks(table.read(spark), table)
-    want = readings.plc_readings(tables.plc_messages())
-    assert rows_of(got, list(READING_KEY)) == rows_of(want, list(READING_KEY))
+    assert rows_of(read_episodes(spark, flags), cols) == rows_of(live.anomaly_episodes(spark, small), cols)
