@@ -1,6 +1,7 @@
-"""Command line: train a model, rescore stored messages, or run the sensor streams.
+"""Command line: train or import models, rescore stored messages, or run the sensor streams.
 
     python -m regimewatch train   --history PATH --catalog DIR [--model NAME] [--k 3]
+    python -m regimewatch import  --models DIR --limits DIR --catalog DIR
     python -m regimewatch rescore --messages PATH --catalog DIR --out DIR [--model NAME]
     python -m regimewatch stream  --bootstrap HOSTS --plc-topic T --pi-topic T --catalog DIR --out DIR
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 
 from regimewatch.operators.catalog import load_model
+from regimewatch.operators.importing import import_models
 from regimewatch.operators.sinks import reading_table
 from regimewatch.plans.batch import rescore
 from regimewatch.plans.history import train_model
@@ -36,6 +38,10 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--model", default=DEFAULT_MODEL)
     t.add_argument("--k", type=int, default=3)
     t.add_argument("--max-iter", type=int, default=20)
+    i = sub.add_parser("import", help="bring models that MLlib saved as folders into the catalog")
+    i.add_argument("--models", required=True, help="folder with one folder per saved model")
+    i.add_argument("--limits", required=True, help="folder with one folder of limits per model")
+    i.add_argument("--catalog", required=True)
     r = sub.add_parser("rescore", help="score every stored PLC message with a saved model")
     r.add_argument("--messages", required=True, help="Parquet table of topic records")
     r.add_argument("--catalog", required=True)
@@ -57,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         out = train_model(spark, read_history_files(spark, args.history), args.model, args.k, args.max_iter,
                           f"{args.catalog}/centers", f"{args.catalog}/limits")
         out.show(truncate=False)
+    elif args.command == "import":
+        import_models(spark, args.models, args.limits, f"{args.catalog}/centers", f"{args.catalog}/limits").show(truncate=False)
     elif args.command == "rescore":
         model = _model(spark, args.catalog, args.model)
         rescore(read_topic_table(spark, args.messages, spread=True), model, args.out, limit_rule=args.limit_rule)

@@ -5,11 +5,13 @@ import os
 
 import oracle
 import pytest
+from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES
-from regimewatch.operators import clustering, readings, training
+from regimewatch.operators import clustering, decode, readings, training
 from regimewatch.operators.catalog import load_model
+from regimewatch.operators.importing import import_models
 from regimewatch.plans import history
 from regimewatch.plans.tables import SensorTables
 from regimewatch.sources.tables import read_centers, read_limits
@@ -45,13 +47,16 @@ def test_few_distinct_points(spark):
     check_fixed_point(rows, fit, 3)
 
 
-def test_train_saves_only_the_named_model(spark, small, scratch):
+def test_train_saves_only_the_named_model(spark, small, scratch, caplog):
     t = SensorTables(spark, small)
     cpath, lpath = f"{scratch}/centers", f"{scratch}/limits"
     training.init_catalog_table(t.centers(), cpath)
     training.init_catalog_table(t.limits(), lpath)
     before_c = {(r.model, r.cluster): r for r in read_centers(spark, cpath).collect()}
     out = history.train_model(spark, t.history_files(), "7", 3, 20, cpath, lpath).collect()
+    scanned = decode.history_scan(t.history_files()).collect()
+    bad = sum(any(r[f] is None or not math.isfinite(r[f]) for f in FEATURES) for r in scanned)
+    assert bad and f"{bad} invalid readings left out of model 7" in caplog.text
     after_c = {(r.model, r.cluster): r for r in read_centers(spark, cpath).collect()}
     after_l = {(r.model, r.cluster): r for r in read_limits(spark, lpath).collect()}
     assert {k for k in after_c if k[0] == "7"} == {("7", 0), ("7", 1), ("7", 2)}
@@ -81,7 +86,6 @@ def test_history_files_read_whole_from_storage(spark, small, tmp_path):
     folder.mkdir()
     for i, f in enumerate(files):
         (folder / f"file-{i}.json").write_text(f.content, encoding="utf-8")
-    from regimewatch.operators import decode
     from regimewatch.sources.tables import read_history_files
 
     got = read_history_files(spark, str(folder))
@@ -92,3 +96,19 @@ def test_history_files_read_whole_from_storage(spark, small, tmp_path):
     scanned = decode.history_scan(got).count()
     expected = decode.history_scan(spark.createDataFrame([(f.path, f.content) for f in files], "path string, content string")).count()
     assert scanned == expected
+
+
+def test_import_takes_whole_models_only(spark, tmp_path):
+    models = {"7": [[1.0] * 6, [2.0] * 6], "007": [[3.0] * 6], "a+b": [[4.0] * 6], "short": [[5.0] * 6, [5.0] * 5]}
+    for name, centers in models.items():
+        KMeansModel(centers).save(spark.sparkContext, f"{tmp_path}/models/{name}")
+    for name in ("7", "short", "retired"):
+        spark.createDataFrame([(1, 0.5)], "_1 int, _2 double").write.parquet(f"{tmp_path}/limits/{name}")
+    cpath, lpath = f"{tmp_path}/centers", f"{tmp_path}/catalog-limits"
+    rejected = import_models(spark, f"{tmp_path}/models", f"{tmp_path}/limits", cpath, lpath)
+    assert {r.model for r in rejected.collect()} == {"short", "retired"}
+    for name in ("7", "007", "a+b"):
+        model = load_model(read_centers(spark, cpath), read_limits(spark, lpath), name)
+        assert model.centers == {i: tuple(c) for i, c in enumerate(models[name])}
+        assert model.limits == ({1: 0.5} if name == "7" else {})
+    assert {r.model for r in read_centers(spark, cpath).collect()} == {"7", "007", "a+b"}
