@@ -30,6 +30,8 @@ SHINGLE, SIMILARITY = 5, 80
 SIDE, HASHES = 16, 5
 #: Documents of a bucket that the others are compared with.
 HUBS = 4
+#: Bits of the filter for documents with candidates; they are sent as at most a million rows.
+FILTER_BITS = 1 << 26
 #: Shingles hashed at once.
 CHUNK = 1 << 14
 
@@ -86,13 +88,25 @@ def _candidates(sets: DataFrame) -> DataFrame:
     left, right = F.filter("s", lambda x: x["slot"] < SIDE), F.filter("s", lambda x: x["slot"] >= SIDE)
     tables = own.select("doc_id", F.explode(F.flatten(F.transform(left, lambda a: F.transform(
         right, lambda b: F.xxhash64(a["slot"], a["key"], b["slot"], b["key"]))))).alias("table"))
-    hubs = tables.groupBy("table", F.pmod(F.xxhash64("doc_id", "table"), F.lit(HUBS)).alias("part")).agg(
+    hubs = tables.groupBy("table", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part")).agg(
         F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).groupBy("table").agg(
         F.collect_list("hub").alias("hubs"), F.sum("n").alias("n")).where("n > 1").drop("n")
     pairs = tables.join(hubs, "table").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
     return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All documents with one of the ids and few others, without a shuffle.
+
+    Every id sets one bit of a filter whose size does not depend on the data.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word = F.floor(bit / 64).alias("word")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bits = ids.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    return docs.withColumn("word", word).join(F.broadcast(bits), "word").where(mask.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
+
+
 def _shingled(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """(doc_id, shingles) of the documents in the pairs, stored."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +117,9 @@ def _shingled(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     # The ids grow with the documents, so they are joined by a shuffle at every size.
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     path = work_dir(docs.sparkSession, "shingles")
-    docs.select(F.col("doc_id").cast("long"), "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+    texts = _likely(docs.select(F.col("doc_id").cast("long"), "text"), ids)
+    # A semi-join would be moved below the filter.
+    texts.join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         shingle, "doc_id long, shingles binary").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
