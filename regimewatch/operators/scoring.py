@@ -80,6 +80,17 @@ def anomaly_score(readings: DataFrame, model: Model, factor: float = DEFAULT_FAC
     )
 
 
+def either_rule_alerts(readings: DataFrame, model: Model, factor: float = DEFAULT_FACTOR) -> DataFrame:
+    """Readings that their own cluster's limit or cluster 0's flags, and which of the two does."""
+    near = with_nearest(readings, model).select(
+        *READING_KEY, "kafka_ts", "machine_id", "cluster", "distance",
+        limit_for(model, F.col("cluster")).alias("own_limit"),
+        limit_for(model, F.col("cluster"), "cluster0").alias("cluster0_limit"))
+    beyond = lambda limit: F.col("distance") > F.lit(float(factor)) * F.col(limit)
+    return near.withColumns({"own_rule": beyond("own_limit"), "cluster0_rule": beyond("cluster0_limit")}).where(
+        "own_rule or cluster0_rule")
+
+
 def anomaly_filter(scored: DataFrame) -> DataFrame:
     """Only the flagged rows of scored readings."""
     return scored.where(F.col("is_anomaly"))

@@ -9,7 +9,7 @@ second window over the per-bucket summaries, which hold one row per bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimewatch.functions.time import MICROS_PER_HOUR, bucket_of
@@ -17,6 +17,9 @@ from regimewatch.functions.time import MICROS_PER_HOUR, bucket_of
 # Quiet gap that ends an alert episode.
 EPISODE_GAP_SECONDS = 30 * 60
 
+# Silence after which a machine counts as out.
+OUTAGE_SECONDS = 6 * 3600
+
 # Offsets per block when scanning a topic partition in order.
 OFFSET_BLOCK = 1 << 18
 
@@ -62,6 +65,22 @@ def alert_episodes(flagged: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
         "machine_id", F.timestamp_micros("start_us").alias("episode_start"), "episode_end", "anomalies")
 
 
+def machine_outages(messages: DataFrame, newest: Column, limit_seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """Spells longer than ``limit_seconds`` in which a machine of (machine_id, kafka_ts) sent nothing.
+
+    Two messages in one bucket as wide as the limit are never that far apart,
+    so only each bucket's first and last time matter.  A machine silent for
+    longer than the limit up to ``newest`` has one more row, without ``seen_again``.
+    """
+    buckets = messages.where("machine_id is not null and kafka_ts is not null").groupBy(
+        "machine_id", bucket_of(F.col("kafka_ts"), limit_seconds * 1_000_000).alias("bucket")).agg(
+        F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_seen"))
+    following = F.lead("first_ts").over(Window.partitionBy("machine_id").orderBy("bucket"))
+    silent = F.unix_micros(F.coalesce("seen_again", newest)) - F.unix_micros("last_seen")
+    return buckets.withColumn("seen_again", following).where(silent > limit_seconds * 1_000_000).select(
+        "machine_id", "last_seen", "seen_again", (silent / MICROS_PER_HOUR).alias("silent_hours"))
+
+
 def with_arrival_time(records: DataFrame, block: int = OFFSET_BLOCK, dedupe: bool = True) -> DataFrame:
     """Add ``max_earlier_ts`` and ``arrival_ts`` to each record (each once, with ``dedupe``).
 

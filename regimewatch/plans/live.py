@@ -245,6 +245,13 @@ def anomaly_episodes(spark: SparkSession, root: str, model: str = DEFAULT_MODEL)
     return sequences.alert_episodes(anomaly_filter(spark, root, model))
 
 
+def machine_outages(spark: SparkSession, root: str, limit_seconds: int = sequences.OUTAGE_SECONDS) -> DataFrame:
+    """Spells in which a machine sent no readings, those still going on included."""
+    records = _t(spark, root).plc_messages()
+    sent = decode.plc_decode(records).where("value is not null")
+    return sequences.machine_outages(sent, records.select(F.max("kafka_ts")).scalar(), limit_seconds)
+
+
 # PLC records with consumer replays removed, stated directly over the table.
 MESSAGE_DEDUP_SQL = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,9 @@ from regimewatch.sources.tables import spread_records
 
 TRIGGER = "2 seconds"
 
+# Flagged rows of a micro-batch that a preview is given at most.
+PREVIEW_ROWS = 20
+
 # Event-time lateness the windowed counts accept: records arrive up to three
 # days behind the newest one, and windows stay open a day longer than that.
 WATERMARK_DELAY = "4 days"
@@ -80,7 +83,8 @@ def plc_batch_rows(batch: DataFrame) -> DataFrame:
 
 
 def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, batch: int, factor: float = DEFAULT_FACTOR,
-                    between_writes: Callable[[str], None] | None = None, limit_rule: str = "own") -> None:
+                    between_writes: Callable[[str], None] | None = None, limit_rule: str = "own",
+                    preview: Callable[[list[Row]], None] | None = None) -> None:
     """Store every reading, quarantine the invalid ones, store the alerts.
 
     ``rows`` holds one row per (kafka_partition, kafka_offset, msg_index).
@@ -97,7 +101,12 @@ def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, batch
     if between_writes:
         between_writes("quarantine")
     valid = rows.where(F.col("reason").isNull())
-    alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor, limit_rule))
+    if limit_rule == "both":
+        alerts = scoring.either_rule_alerts(valid, model, factor)
+    else:
+        alerts = scoring.anomaly_filter(scoring.anomaly_score(valid, model, factor, limit_rule))
+    if preview:
+        preview(alerts.take(PREVIEW_ROWS))
     out.alerts.insert(scoring.with_model(alerts, model), batch, unique=True)
     if between_writes:
         between_writes("alerts")
@@ -107,13 +116,15 @@ def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, batch
 
 def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs, checkpoint: str,
                       trigger: str = TRIGGER, factor: float = DEFAULT_FACTOR, limit_rule: str = "own",
-                      between_writes: Callable[[str], None] | None = None) -> StreamingQuery:
+                      between_writes: Callable[[str], None] | None = None,
+                      preview: Callable[[list[Row]], None] | None = None) -> StreamingQuery:
     """Store, quarantine and score PLC records; ``model=None`` only stores readings.
 
     ``limit_rule`` names the limit a reading is held against: its own
-    cluster's ("own") or cluster 0's ("cluster0").
+    cluster's ("own") or cluster 0's ("cluster0"); "both" stores what either
+    flags, with both verdicts, to compare the rules before switching.
     ``between_writes`` is called with the name of each table just written,
-    for progress reporting.
+    for progress reporting, ``preview`` with a few flagged rows of each batch.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         # Decoded once and kept for the three writes; an empty batch
@@ -122,7 +133,7 @@ def start_plc_scoring(records: DataFrame, model: Model | None, out: PlcOutputs,
         rows = decode.drop_replays(plc_batch_rows(spread_records(batch)), READING_KEY)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store_plc_batch(rows, model, out, batch_id, factor, between_writes, limit_rule)
+            store_plc_batch(rows, model, out, batch_id, factor, between_writes, limit_rule, preview)
         finally:
             rows.unpersist()
 

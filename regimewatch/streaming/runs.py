@@ -20,13 +20,16 @@ from regimewatch.streaming.sources import TopicReplay
 
 ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
                  "is_anomaly", "model", "run_id")
+DUAL_RULE_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "own_limit", "cluster0_limit",
+                     "own_rule", "cluster0_rule", "model", "run_id")
 PLC_READING_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", *FEATURES)
 
 
 #: Types of the stored columns that are not measurements.
 STORED_TYPES = {
     "kafka_partition": "int", "kafka_offset": "long", "msg_index": "int", "kafka_ts": "timestamp", "machine_id": "long",
-    "payload": "string", "cluster": "int", "is_anomaly": "boolean", "model": "string", "run_id": "string",
+    "payload": "string", "cluster": "int", "is_anomaly": "boolean", "own_rule": "boolean", "cluster0_rule": "boolean",
+    "model": "string", "run_id": "string",
     "batch_id": "long", "messages": "long", "window_start": "timestamp", "readings": "long", "anomalies": "long",
 }
 
@@ -68,6 +71,17 @@ def score_plc_stream(spark: SparkSession, root: str, model: str = DEFAULT_MODEL)
     return read_table(spark, out.alerts, ALERT_COLUMNS)
 
 
+def dual_rule_stream(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Score the PLC topic by both limit rules at once; return the alerts with each rule's verdict."""
+    t = SensorTables(spark, root)
+    m = t.model(model)
+    folder = work_dir(spark, "dual_rule")
+    out = jobs.PlcOutputs.under(folder)
+    feed = TopicReplay(t.plc_messages(), folder)
+    feed.run(jobs.start_plc_scoring(feed.stream(), m, out, f"{folder}/checkpoint", limit_rule="both"))
+    return read_table(spark, out.alerts, DUAL_RULE_COLUMNS)
+
+
 def run_sensor_streams(spark: SparkSession, root: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Run the Pi ingest and PLC scoring streams side by side; return stored row counts."""
     t = SensorTables(spark, root)
