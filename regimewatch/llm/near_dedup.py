@@ -146,7 +146,8 @@ def _between_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame, similar
     compared with a third.  If they are in different groups, so are the third
     and one of them, which shows what groups to look at.  In these, shingles
     are ordered: first those of one group only, then by how many documents have
-    them.  Linked documents share one of the first few in this order.
+    them.  Linked documents share one of the first few in this order, and enough
+    of both is left from the first that they share.
     """
     spark = sets.sparkSession
 
@@ -171,14 +172,15 @@ def _between_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame, similar
     first = first.withColumn("common", F.size("s")).withColumn(
         "take", (F.col("common") + 1 - F.ceil(F.col("n") * similarity / 100)).cast("int")).where("take > 0")
     path = work_dir(spark, "prefixes")
-    first.select("doc_id", "root", "n", "common", F.explode(F.slice("s", F.lit(1), F.col("take"))["shingle"]).alias("shingle")).write.parquet(path)
+    first.select("doc_id", "root", "n", "common", F.posexplode(F.slice("s", F.lit(1), F.col("take"))["shingle"]).alias("at", "shingle")).select(
+        "doc_id", "root", "n", "shingle", (F.col("common") - F.col("at")).alias("left")).write.parquet(path)
     first = spark.read.parquet(path)
     # The largest group of a shingle is not compared with itself.
     largest = first.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max_by("root", "count").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     others = first.join(largest, "shingle").where("root != largest").select(
-        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "n", "common")])
-    most = F.least("common", "other_common")
+        "shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "n", "left")])
+    most = F.least("left", "other_left")
     return first.join(others, "shingle").where("root != other_root").where(
         100 * most >= similarity * (F.col("n") + F.col("other_n") - most)).select(
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
