@@ -24,6 +24,8 @@ from regimewatch.session import work_dir
 
 #: Token ids of one sequence; the id that ends each document; bytes of a stored id.
 SEQUENCE, END_ID, ID_BYTES = 1024, 0, 4
+#: A string that is one token wherever it stands in a text, and its id, the first after the merged ones.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,8 +35,9 @@ class Encoder(dict):
 
     A single space after another character always starts a new piece, so
     the strings between spaces can be encoded one by one and looked up when
-    they come again.  Texts with runs of spaces are encoded whole.  Ids are
-    returned as little-endian unsigned 32-bit integers.
+    they come again.  Texts with runs of spaces are encoded whole.  The
+    stretches around each END_OF_TEXT are encoded as texts of their own.  Ids
+    are returned as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, ranks_file: str, remembered: int = 800_000):
@@ -55,6 +58,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return array("I", [END_OF_TEXT_ID]).tobytes().join(map(self.encode, text.split(END_OF_TEXT)))
         if "  " in text or text[-2:].isspace():
             return self.whole(text)
         first, *rest = text.split(" ")

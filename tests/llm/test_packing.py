@@ -14,20 +14,22 @@ TEXTS = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> it's", "wort " * 3000,
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 ENCODER = Encoder(default_vocabulary(), remembered=50)
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(alphabet=st.sampled_from(list("ab1é'. \n\t\r 　s<|>"))))
+@given(text=st.lists(st.sampled_from([*"ab1é'. \n\t\r 　s<|>", "<|endoftext|>"])).map("".join))
 def test_ids_equal_the_tokenizers_own(tokenizer, text):
     assert list(array("I", ENCODER.encode(text))) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_end_of_text_is_one_token():
+    assert list(array("I", ENCODER.encode("x<|endoftext|>"))) == [87, 50256]
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
