@@ -1,12 +1,18 @@
 """Score texts with a log-bilinear language model.
 
-Words are counted over all training documents.  The model predicts one of a
-fixed number of outputs from the one before: frequent words have an output
-each, all others share one by their ending and are told apart by their
-counts.  The score of a pair of outputs is bilinear in two learned vectors.
-The model is trained with noise-contrastive estimation in numpy on how often
-each pair occurs in the whole training corpus.  One matrix product then gives
-the normalised log-probabilities of every output after every other.
+Words are counted over all training documents.  The model first predicts one
+of a fixed number of outputs from the one before: frequent words have an
+output each, all others share one by their ending.  The score of a pair of
+outputs is bilinear in two learned vectors, trained with noise-contrastive
+estimation in numpy on how often each pair occurs in the whole training corpus.
+One matrix product then gives the log-probabilities of every output after
+every other.
+
+Each word that shares an output has two learned vectors of its own, however
+many words there are: one for where it stands among the words of its output,
+given the output before, and one for what follows it.  They are fitted to the
+word's neighbours in all training documents, each word by itself, so the work
+is spread by word.  All probabilities are normalised.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +35,10 @@ from regimewatch.session import work_dir
 HEAD, ENDINGS = 384, 128
 #: Length of the learned vectors; noise words per observed word; training steps and their rate.
 WIDTH, NOISE, STEPS, RATE = 24, 10, 300, 0.05
+#: Length of the vectors of a word that shares its output; steps of their fit; pull towards zero.
+OWN_WIDTH, OWN_STEPS, RIDGE = 8, 6, 4.0
+#: Features of outputs are whole multiples of 1 / GRAIN, so that their sums do not depend on the order.
+GRAIN = 16
 #: Text bytes of a block; larger ones have fewer words in common.
 BLOCK_BYTES = 12 << 20
 #: Added to each count, so that an unknown word has some probability.
@@ -83,40 +94,79 @@ def count_words(blocks: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, distinct, masses, seen.select("block", "word").join(words, "word"))
 
 
-def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document as outputs, with its token counts, base score and the part of its score within outputs."""
+def _neighbours(words: np.ndarray, outputs: np.ndarray, size: int) -> pa.Array:
+    """The outputs that stand beside each of the words 1 to ``size``, as bytes; 0 stands for no word."""
+    words, outputs = words[words > 0] - 1, outputs[words > 0]
+    ends = np.cumsum([0, *np.bincount(words, minlength=size)]) * outputs.itemsize
+    listed = outputs[np.argsort(words, kind="stable")]
+    return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(listed)])
+
+
+def encode(blocks: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The documents as outputs and word numbers, and each block's words that share an output.
+
+    Documents come with their token counts, base score and the part of their
+    score that word counts give within outputs.  Words are numbered from 1 in
+    each block and come with the outputs before and after them in training
+    documents.  Number 0 stands for all words without vectors of their own.
+    """
     unit, masses = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1)), vocabulary.masses
+    schema = pa.schema([
+        ("block", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+        ("base_score", pa.float64()), ("within", pa.float64()), ("outputs", pa.binary()), ("numbers", pa.binary()),
+        ("word", pa.binary()), ("number", pa.int32()), ("output", pa.int32()), ("n", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
 
     def look_up(key: tuple, block: pa.Table, words: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(words["word"].to_pylist())}
         n, output = words["n"].to_numpy(), words["output"].to_numpy().astype(np.uint16)
         share = np.where(output < HEAD, 0.0, np.log10((n + SMOOTH) / masses[output]))
         base = np.log10(n + SMOOTH) - unit
-        rows = []
+        own = (output >= HEAD) & (n > 0)
+        number = (np.cumsum(own) * own).astype(np.int32)
+        rows, stream = [], []
         for text in block["text"].cast(pa.binary()):
-            at = np.fromiter(map(place.__getitem__, tokens_of(text.as_py())), np.int64)
-            rows.append((len(at), int((n[at] > 0).sum()), float(base[at].sum()), float(share[at].sum()), output[at].tobytes()))
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"]} | {
-            name: pa.array(c, t) for name, c, t in zip(("n_tokens", "n_known", "base_score", "within", "outputs"), columns, (
-                pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()))})
+            at = np.fromiter(map(place.__getitem__, tokens_of(text.as_py())), np.int32)
+            stream.append(at)
+            rows.append((len(at), int((n[at] > 0).sum()), float(base[at].sum()), float(share[at].sum()), output[at].tobytes(), number[at].tobytes()))
+        names = ("n_tokens", "n_known", "base_score", "within", "outputs", "numbers")
+        found = dict(zip(names, zip(*rows))) | {"doc_id": block["doc_id"], "held_out": block["held_out"]}
+        if not rows:
+            return schema.empty_table()
+        learned = np.repeat(~block["held_out"].to_numpy(), [len(at) for at in stream])
+        at = np.concatenate(stream)
+        last, at = np.roll(at, 1)[learned], at[learned]
+        beside = {"word": words["word"].filter(pa.array(own)), "number": number[own], "output": output[own], "n": n[own],
+                  "before": _neighbours(number[at], output[last], own.sum()), "after": _neighbours(number[last], output[at], own.sum())}
+        return pa.concat_tables([_filled(schema, key[0].as_py(), part, size) for part, size in ((found, len(rows)), (beside, int(own.sum())))])
 
     path = work_dir(blocks.sparkSession, "outputs")
     blocks.groupBy("block").cogroup(vocabulary.by_block.groupBy("block")).applyInArrow(
-        look_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, outputs binary",
+        look_up, "block int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, outputs binary, "
+        "numbers binary, word binary, number int, output int, n long, before binary, after binary",
     ).write.option("compression", "zstd").parquet(path)
-    return blocks.sparkSession.read.parquet(path)
+    documents, beside = (blocks.sparkSession.read.parquet(path) for _ in range(2))
+    return (documents.where("outputs is not null").drop("word", "number", "output", "n", "before", "after"),
+            beside.where("word is not null").select("block", "word", "number", "output", "n", "before", "after"))
+
 
+def _filled(schema: pa.Schema, block: int, columns: dict, size: int) -> pa.Table:
+    """A table of the schema with nulls in the columns that are not given."""
+    columns = columns | {"block": np.full(size, block)}
+    arrays = [columns.get(f.name) for f in schema]
+    return pa.table([
+        pa.nulls(size, f.type) if a is None else a.cast(f.type) if isinstance(a, (pa.Array, pa.ChunkedArray))
+        else pa.array(a.astype(f.type.to_pandas_dtype()) if isinstance(a, np.ndarray) else a, f.type)
+        for f, a in zip(schema, arrays)], schema=schema)
 
-def _pairs(outputs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every (output before, output) of some documents as one number, and where each document begins.
+
+def _pairs(outputs: pa.Array) -> np.ndarray:
+    """Every (output before, output) of some documents as one number.
 
     All documents end with the end token, which is also what comes before
     the first word, so the documents can be read as one stream.
     """
-    rows = [np.frombuffer(row.as_py(), np.uint16) for row in outputs]
-    stream = np.concatenate(rows).astype(np.int64)
-    return np.roll(stream, 1) * (HEAD + ENDINGS) + stream, np.cumsum([0, *map(len, rows[:-1])])
+    stream = np.concatenate([np.frombuffer(row.as_py(), np.uint16) for row in outputs]).astype(np.int64)
+    return np.roll(stream, 1) * (HEAD + ENDINGS) + stream
 
 
 def count_pairs(encoded: DataFrame) -> np.ndarray:
@@ -127,7 +177,7 @@ def count_pairs(encoded: DataFrame) -> np.ndarray:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             if batch.num_rows:
-                total += np.bincount(_pairs(batch.column("outputs"))[0], minlength=size * size)
+                total += np.bincount(_pairs(batch.column("outputs")), minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
@@ -172,6 +222,116 @@ def train(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
     return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
 
 
+def features_of(model: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What tells the outputs apart as the one before and as the one after, in whole multiples of 1 / GRAIN.
+
+    These are the leading singular vectors of the model's log-probabilities,
+    weighted by how often each output occurs.
+    """
+    before, after = ((pairs.sum(axis) + 1) / (pairs.sum() + len(pairs)) for axis in (1, 0))
+    ratios = model - model @ after[:, None]
+    ratios -= before @ ratios
+    left, _, right = np.linalg.svd(np.sqrt(before)[:, None] * ratios * np.sqrt(after))
+    vectors = left[:, :OWN_WIDTH] / np.sqrt(before)[:, None], right[:OWN_WIDTH].T / np.sqrt(after)[:, None]
+    return tuple(np.clip(np.rint(v * GRAIN), -127, 127).astype(np.int64) for v in vectors)
+
+
+def fit_words(sums: np.ndarray, n: np.ndarray, usual: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a vector to the n neighbours of each word, whose features add up to ``sums``.
+
+    A neighbour's probability is its ``usual`` one (given as logarithm, a row
+    per word) times exp(features . vector), normalised.  Newton's method finds the
+    most likely vectors.  Returns them with the logarithms of the normalisers.
+    """
+    features, n = features.astype(np.float32), n[:, None].astype(np.float32)
+    squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
+    vectors = np.zeros(sums.shape, np.float32)
+    for _ in range(OWN_STEPS):
+        p = np.exp(vectors @ features.T + usual)
+        p /= p.sum(1, keepdims=True)
+        mean = p @ features
+        spread = (p @ squares).reshape(-1, OWN_WIDTH, OWN_WIDTH) - mean[:, :, None] * mean[:, None, :]
+        slope = sums - n * mean - RIDGE * vectors
+        step = np.linalg.solve(n[:, :, None] * spread + RIDGE * np.eye(OWN_WIDTH, dtype=np.float32), slope[:, :, None])[:, :, 0]
+        furthest = np.abs(step @ features.T).max(1, keepdims=True)
+        vectors += (step * np.minimum(1, 2 / np.maximum(furthest, 1e-9))).astype(np.float32)  # no ratio moves by more than e^2 at once
+    vectors = vectors.astype(np.float16)
+    return vectors, np.log(np.exp(vectors.astype(np.float32) @ features.T + usual).sum(1))
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """The model of outputs: natural log-probabilities, usual outputs before each, and the features on both sides."""
+
+    after: np.ndarray
+    before: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def learn_words(words: DataFrame, shared: Broadcast) -> DataFrame:
+    """(word, output, n, vectors, norms) of every training word that shares its output, written to the shared folder."""
+    sums = [f"s{i}" for i in range(2 * OWN_WIDTH + 1)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for name, features in (("before", shared.value.left), ("after", shared.value.right)):
+                beside = batch.column(name).to_pylist()
+                ends = np.cumsum([0, *map(len, beside)]) // 2
+                total = np.zeros((ends[-1] + 1, OWN_WIDTH), np.int64)
+                np.cumsum(features[np.frombuffer(b"".join(beside), np.uint16)], axis=0, out=total[1:])
+                columns.extend((total[ends[1:]] - total[ends[:-1]]).T)
+            columns.append(np.diff(ends))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "output", "n")), *map(pa.array, columns)], ["word", "output", "n", *sums])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            output, n, *found = (batch.column(c).to_numpy() for c in ("output", "n", *sums))
+            found, followed = np.array(found[:-1]).T / GRAIN, found[-1]
+            own, own_norm = fit_words(found[:, :OWN_WIDTH], n, model.before[output], model.left / GRAIN)
+            next_, next_norm = fit_words(found[:, OWN_WIDTH:], followed, model.after[output], model.right / GRAIN)
+            vectors, norms = np.hstack([own, next_]), np.stack([own_norm, next_norm], 1).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "output", "n")), *(
+                pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (vectors, norms))], ["word", "output", "n", "vectors", "norms"])
+
+    path = work_dir(words.sparkSession, "word-vectors")
+    words.select("word", "output", "n", "before", "after").mapInArrow(
+        add_up, "word binary, output int, n long, " + ", ".join(f"{s} long" for s in sums),
+    ).groupBy("word").agg(F.first("output").alias("output"), F.first("n").alias("n"), *(F.sum(s).alias(s) for s in sums)).mapInArrow(
+        fit, "word binary, output int, n long, vectors binary, norms binary").write.option("compression", "zstd").parquet(path)
+    return words.sparkSession.read.parquet(path)
+
+
+def _rows(column: pa.Array | pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width).astype(np.float32)
+
+
+def normalisers(learned: DataFrame, masses: np.ndarray, shared: Broadcast) -> np.ndarray:
+    """Log of the sum over the words of each output (column), after each output (row)."""
+    size = HEAD + ENDINGS
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            output, n = batch.column("output").to_numpy(), batch.column("n").to_numpy()
+            own, norm = _rows(batch.column("vectors"), np.float16, 2 * OWN_WIDTH)[:, :OWN_WIDTH], _rows(batch.column("norms"), np.float32, 2)[:, :1]
+            parts = np.exp(own @ (shared.value.left.T / GRAIN).astype(np.float32) - norm) * ((n + SMOOTH) / masses[output])[:, None]
+            for o in np.unique(output):
+                total[o] += parts[output == o].sum(0)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], ["pair", "part"])
+
+    found = learned.mapInArrow(add_up, "pair long, part double").groupBy("pair").agg(F.sum("part").alias("part")).toArrow()  # at most ENDINGS * size rows
+    total = np.zeros(size * size)
+    total[found["pair"].to_numpy()] = found["part"].to_numpy()
+    total = total.reshape(size, size)
+    total[HEAD:] += (SMOOTH / masses[HEAD:])[:, None]  # the unknown word
+    total[:HEAD] = 1
+    return np.log(total).T
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score all rows of (doc_id, text, held_out), learning from those that are not held out.
 
@@ -181,20 +341,35 @@ def score_documents(docs: DataFrame) -> DataFrame:
     model).  With nothing to learn from, every token is unknown.  An empty
     table gives no rows.
     """
+    context = docs.sparkSession.sparkContext
     blocks = in_blocks(docs, "held_out", size=BLOCK_BYTES)
     vocabulary = count_words(blocks)
-    encoded = encode(blocks, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast(train(count_pairs(encoded)).ravel())  # (HEAD + ENDINGS)^2 numbers
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                pairs, begins = _pairs(batch.column("outputs"))
-                total = np.add.reduceat(model.value[pairs], begins) + batch.column("within").to_numpy()
-                names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(total)], [*names, "score"])
-
-    return encoded.mapInArrow(
+    encoded, words = encode(blocks, vocabulary)
+    pairs = count_pairs(encoded)
+    model = train(pairs) * np.log(10)
+    usual = np.log((pairs + SMOOTH) / (pairs + SMOOTH).sum(0)).T
+    shared = context.broadcast(Outputs(model.astype(np.float32), usual.astype(np.float32), *features_of(model, pairs)))  # (HEAD + ENDINGS)^2 numbers
+    learned = learn_words(words, shared)
+    table = context.broadcast((model - normalisers(learned, vocabulary.masses, shared)).ravel())
+
+    def score(key: tuple, block: pa.Table, own: pa.Table) -> pa.Table:
+        vectors, norms = np.zeros((2 * OWN_WIDTH, own.num_rows + 1), np.float32), np.zeros((2, own.num_rows + 1), np.float32)
+        vectors[:, own["number"].to_numpy()] = _rows(own["vectors"], np.float16, 2 * OWN_WIDTH).T
+        norms[:, own["number"].to_numpy()] = _rows(own["norms"], np.float32, 2).T
+        left, right = shared.value.left.T / GRAIN, shared.value.right.T / GRAIN
+        totals = []
+        for outputs, numbers in zip(block["outputs"], block["numbers"]):
+            output, word = np.frombuffer(outputs.as_py(), np.uint16).astype(np.int64), np.frombuffer(numbers.as_py(), np.int32)
+            before, last = np.roll(output, 1), np.roll(word, 1)
+            total = table.value[before * (HEAD + ENDINGS) + output].sum() - norms[0, word].sum(dtype=float) - norms[1, last].sum(dtype=float)
+            for i in range(OWN_WIDTH):
+                total += vectors[i, word] @ left[i, before] + vectors[OWN_WIDTH + i, last] @ right[i, output]
+            totals.append(total / np.log(10))
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
+        return block.select(names).append_column("score", pa.array(np.array(totals, float) + block["within"].to_numpy()))
+
+    own = words.select("block", "word", "number").join(learned.select("word", "vectors", "norms"), "word").drop("word")
+    return encoded.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     ).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
 

@@ -57,3 +57,14 @@ def test_probabilities_are_normalised_over_all_words(spark):
     vocabulary = scoring.count_words(blocks)
     known = vocabulary.by_block.where(f"output >= {scoring.HEAD}").groupBy("output").agg(F.sum(F.col("n") + 0.1).alias("mass")).collect()
     assert known and all(math.isclose((r.mass + 0.1) / vocabulary.masses[r.output], 1) for r in known)
+
+
+def test_words_that_share_an_output_are_told_apart_by_context(spark):
+    """Two equally frequent words with one ending, each always between two frequent words of its own."""
+    common = " ".join(f"w{i}" for i in range(scoring.HEAD)) + " "
+    texts = [common * 60 + "w1 kiln w2 " * 40 + "w3 moln w4 " * 40] * 5
+    asked = ["w1 kiln w2", "w1 moln w2", "w3 moln w4", "w3 kiln w4"]
+    rows = documents(spark, texts + asked).withColumn("held_out", F.col("doc_id") >= len(texts))
+    got = by_id(score_documents(rows))
+    first, swapped, second, swapped_too = (got[len(texts) + i].score for i in range(4))
+    assert first > swapped + 0.5 and second > swapped_too + 0.5
