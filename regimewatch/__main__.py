@@ -1,12 +1,13 @@
 """Command line: train or import models, rescore stored messages, or run the sensor streams.
 
     python -m regimewatch train   --history PATH --catalog DIR [--model NAME] [--k 3]
+    python -m regimewatch retrain --messages PATH --catalog DIR [--model NAME] [--bound 1.1]
     python -m regimewatch import  --models DIR --limits DIR --catalog DIR
     python -m regimewatch rescore --messages PATH --catalog DIR --out DIR [--model NAME]
     python -m regimewatch stream  --bootstrap HOSTS --plc-topic T --pi-topic T --catalog DIR --out DIR
 
-A catalog folder holds ``centers/`` and ``limits/``, each partitioned by model
-name.  Outputs and stream checkpoints go under ``--out``, which on a cluster
+A catalog folder holds ``centers/`` and ``limits/``, each by model name
+and training run.  Outputs and stream checkpoints go under ``--out``, which on a cluster
 must be shared storage.
 """
 
@@ -16,17 +17,19 @@ import argparse
 
 from regimewatch.operators.catalog import load_model
 from regimewatch.operators.importing import import_models
+from regimewatch.operators.readings import feature_extract
 from regimewatch.operators.sinks import reading_table
 from regimewatch.plans.batch import rescore
 from regimewatch.plans.history import train_model
+from regimewatch.plans.retraining import DRIFT_BOUND, retrain_if_drifted
 from regimewatch.plans.tables import DEFAULT_MODEL
 from regimewatch.session import build_session
-from regimewatch.sources.tables import read_centers, read_history_files, read_limits, read_topic_table
+from regimewatch.sources.tables import read_catalog, read_history_files, read_topic_table
 from regimewatch.streaming import jobs, sources
 
 
 def _model(spark, catalog: str, name: str):
-    return load_model(read_centers(spark, f"{catalog}/centers"), read_limits(spark, f"{catalog}/limits"), name)
+    return load_model(*read_catalog(spark, f"{catalog}/centers", f"{catalog}/limits"), name)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--model", default=DEFAULT_MODEL)
     t.add_argument("--k", type=int, default=3)
     t.add_argument("--max-iter", type=int, default=20)
+    d = sub.add_parser("retrain", help="fit a model again on stored PLC messages that have drifted from its limits")
+    d.add_argument("--messages", required=True, help="Parquet table of topic records")
+    d.add_argument("--catalog", required=True)
+    d.add_argument("--model", default=DEFAULT_MODEL)
+    d.add_argument("--bound", type=float, default=DRIFT_BOUND, help="live mean distance over stored limit")
     i = sub.add_parser("import", help="bring models that MLlib saved as folders into the catalog")
     i.add_argument("--models", required=True, help="folder with one folder per saved model")
     i.add_argument("--limits", required=True, help="folder with one folder of limits per model")
@@ -63,6 +71,9 @@ def main(argv: list[str] | None = None) -> None:
         out = train_model(spark, read_history_files(spark, args.history), args.model, args.k, args.max_iter,
                           f"{args.catalog}/centers", f"{args.catalog}/limits")
         out.show(truncate=False)
+    elif args.command == "retrain":
+        live = feature_extract(read_topic_table(spark, args.messages, spread=True))
+        retrain_if_drifted(spark, live, args.model, f"{args.catalog}/centers", f"{args.catalog}/limits", args.bound).show(truncate=False)
     elif args.command == "import":
         import_models(spark, args.models, args.limits, f"{args.catalog}/centers", f"{args.catalog}/limits").show(truncate=False)
     elif args.command == "rescore":

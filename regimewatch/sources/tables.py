@@ -75,3 +75,18 @@ def read_centers(spark: SparkSession, path: str) -> DataFrame:
 def read_limits(spark: SparkSession, path: str) -> DataFrame:
     """Saved per-cluster limits (mean training distance to the centre)."""
     return spark.read.schema(LIMITS_TABLE).parquet(path).select(*LIMITS_TABLE.fieldNames())
+
+
+def read_catalog(spark: SparkSession, centers_path: str, limits_path: str) -> tuple[DataFrame, DataFrame]:
+    """The centres and limits in force: of each model, the run whose second part was saved last.
+
+    A run without centres or without limits is passed over, as after a stop
+    between their two writes.  A model without any whole run keeps all its rows.
+    """
+    centers, limits = read_centers(spark, centers_path), read_limits(spark, limits_path)
+    saved = spark.read.schema(LIMITS_TABLE).parquet(limits_path).groupBy("model", "run_id").agg(
+        F.max("_metadata.file_modification_time").alias("saved_at"))
+    whole = saved.join(centers.select("model", "run_id").distinct(), ["model", "run_id"])
+    current = whole.groupBy("model").agg(F.max_by("run_id", F.struct("saved_at", "run_id")).alias("current"))
+    in_force = lambda rows: rows.join(current, "model", "left").where("current is null or run_id = current").select(*rows.columns)
+    return in_force(centers), in_force(limits)

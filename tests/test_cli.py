@@ -2,7 +2,7 @@
 
 from regimewatch.__main__ import main
 from regimewatch.plans import live
-from regimewatch.sources.tables import read_centers, read_limits
+from regimewatch.sources.tables import read_catalog
 
 
 def test_train_then_rescore(spark, small, tmp_path):
@@ -13,8 +13,7 @@ def test_train_then_rescore(spark, small, tmp_path):
         (history / f"file-{i:04d}.json").write_text(f.content, encoding="utf-8")
     catalog, out = str(tmp_path / "catalog"), str(tmp_path / "out")
     main(["train", "--history", str(history), "--catalog", catalog, "--model", "m1", "--k", "3"])
-    centers = read_centers(spark, f"{catalog}/centers").collect()
-    limits = read_limits(spark, f"{catalog}/limits").collect()
+    centers, limits = (t.collect() for t in read_catalog(spark, f"{catalog}/centers", f"{catalog}/limits"))
     assert len(centers) == 3 and len(limits) == 3
     assert {r.run_id for r in centers} == {r.run_id for r in limits}
     main(["rescore", "--messages", f"{small}/plc_messages.parquet", "--catalog", catalog, "--out", out, "--model", "m1"])

@@ -9,12 +9,12 @@ from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES
-from regimewatch.operators import clustering, decode, readings, training
-from regimewatch.operators.catalog import load_model
+from regimewatch.operators import clustering, decode, readings, reports, scoring, training
+from regimewatch.operators.catalog import Model, load_model
 from regimewatch.operators.importing import import_models
-from regimewatch.plans import history
+from regimewatch.plans import history, live, retraining
 from regimewatch.plans.tables import SensorTables
-from regimewatch.sources.tables import read_centers, read_limits
+from regimewatch.sources.tables import read_catalog
 
 
 def check_fixed_point(points, fit, k):
@@ -52,13 +52,13 @@ def test_train_saves_only_the_named_model(spark, small, scratch, caplog):
     cpath, lpath = f"{scratch}/centers", f"{scratch}/limits"
     training.init_catalog_table(t.centers(), cpath)
     training.init_catalog_table(t.limits(), lpath)
-    before_c = {(r.model, r.cluster): r for r in read_centers(spark, cpath).collect()}
+    before_c = {(r.model, r.cluster): r for r in read_catalog(spark, cpath, lpath)[0].collect()}
     out = history.train_model(spark, t.history_files(), "7", 3, 20, cpath, lpath).collect()
     scanned = decode.history_scan(t.history_files()).collect()
     bad = sum(any(r[f] is None or not math.isfinite(r[f]) for f in FEATURES) for r in scanned)
     assert bad and f"{bad} invalid readings left out of model 7" in caplog.text
-    after_c = {(r.model, r.cluster): r for r in read_centers(spark, cpath).collect()}
-    after_l = {(r.model, r.cluster): r for r in read_limits(spark, lpath).collect()}
+    after_c = {(r.model, r.cluster): r for r in read_catalog(spark, cpath, lpath)[0].collect()}
+    after_l = {(r.model, r.cluster): r for r in read_catalog(spark, cpath, lpath)[1].collect()}
     assert {k for k in after_c if k[0] == "7"} == {("7", 0), ("7", 1), ("7", 2)}
     for key, row in before_c.items():
         if key[0] != "7":
@@ -66,16 +66,16 @@ def test_train_saves_only_the_named_model(spark, small, scratch, caplog):
     assert after_c[("007", 0)].center == before_c[("007", 0)].center
     runs = {r.run_id for k, r in after_c.items() if k[0] == "7"} | {r.run_id for k, r in after_l.items() if k[0] == "7"}
     assert len(runs) == 1 and runs == {r.run_id for r in out}
-    files = [f for f in os.listdir(f"{lpath}/model=7") if f.endswith(".parquet")]
+    files = [f for f in os.listdir(f"{lpath}/model=7/run_id={out[0].run_id}") if f.endswith(".parquet")]
     assert len(files) == 1
-    model = load_model(read_centers(spark, cpath), read_limits(spark, lpath), "7")
+    model = load_model(*read_catalog(spark, cpath, lpath), "7")
     feats = readings.history_features(t.history_files()).collect()
     for r in out:
         ds = [oracle.nearest(tuple(x[f] for f in FEATURES), model.centers) for x in feats]
         mine = [d for d, c in ds if c == r.cluster]
         assert r.readings == len(mine) and math.isclose(r.threshold, sum(mine) / len(mine), rel_tol=1e-9)
     history.train_model(spark, t.history_files(), "7", 2, 20, cpath, lpath)
-    again = read_centers(spark, cpath).where(F.col("model") == "7").count()
+    again = read_catalog(spark, cpath, lpath)[0].where(F.col("model") == "7").count()
     assert again == 2
 
 
@@ -108,7 +108,53 @@ def test_import_takes_whole_models_only(spark, tmp_path):
     rejected = import_models(spark, f"{tmp_path}/models", f"{tmp_path}/limits", cpath, lpath)
     assert {r.model for r in rejected.collect()} == {"short", "retired"}
     for name in ("7", "007", "a+b"):
-        model = load_model(read_centers(spark, cpath), read_limits(spark, lpath), name)
+        model = load_model(*read_catalog(spark, cpath, lpath), name)
         assert model.centers == {i: tuple(c) for i, c in enumerate(models[name])}
         assert model.limits == ({1: 0.5} if name == "7" else {})
-    assert {r.model for r in read_centers(spark, cpath).collect()} == {"7", "007", "a+b"}
+    assert {r.model for r in read_catalog(spark, cpath, lpath)[0].collect()} == {"7", "007", "a+b"}
+
+
+def test_stop_between_the_two_writes_leaves_the_old_model(spark, small, tmp_path):
+    cpath, lpath = f"{tmp_path}/centers", f"{tmp_path}/limits"
+    first = Model("m", "r1", {0: (1.0,) * 6, 1: (2.0,) * 6}, {0: 0.5, 1: 0.5})
+    second = Model("m", "r0", {0: (3.0,) * 6}, {0: 0.7})
+    training.save_model(spark, first, cpath, lpath)
+    training.save_rows(training.centers_frame(spark, second), cpath)
+    assert load_model(*read_catalog(spark, cpath, lpath), "m") == first
+    training.save_model(spark, second, cpath, lpath)
+    assert load_model(*read_catalog(spark, cpath, lpath), "m") == second
+
+
+def test_retraining_follows_the_drift(spark, small):
+    live_readings = live.feature_extract(spark, small)
+    kept = retraining.retrain_on_drift(spark, small, bound=1e9).collect()
+    stored = SensorTables(spark, small).model()
+    assert {r.cluster: (tuple(r.center), r.threshold) for r in kept} == {c: (x, stored.limits[c]) for c, x in stored.centers.items()}
+    assert {(r.run_id, r.retrained) for r in kept} == {(stored.run_id, False)}
+    new = retraining.retrain_on_drift(spark, small, bound=0.0).collect()
+    assert all(r.retrained for r in new) and len({r.run_id for r in new} | {stored.run_id}) == 2
+    points = [tuple(r[f] for f in FEATURES) for r in live_readings.collect()]
+    centers, far = {r.cluster: tuple(r.center) for r in new}, {}
+    for point in points:
+        distance, cluster = oracle.nearest(point, centers)
+        far.setdefault(cluster, []).append(distance)
+    assert {r.cluster: r.threshold for r in new} == {c: pytest.approx(sum(d) / len(d)) for c, d in far.items()}
+    # Against its own limits the new model has not drifted.
+    model = Model("m", "r", centers, {r.cluster: r.threshold for r in new})
+    ratios = [r.ratio for r in reports.threshold_drift(scoring.nearest_centroid(live_readings, model), model).collect()]
+    assert ratios == [pytest.approx(1.0)] * len(new)
+
+
+def test_large_tables_are_fitted_through_a_summary(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SUMMARY_ROWS", 500)
+    readings_of = lambda spread: spark.range(0, 20_000, 1, 4).select(
+        *((F.col("id") % 3 * 10 + F.randn(k) * spread).alias(f) for k, f in enumerate(FEATURES)))
+    apart = readings_of(0.5).persist()
+    check_fixed_point([tuple(r) for r in apart.collect()], clustering.fit_kmeans(apart, 3), 3)
+    even = readings_of(100.0).persist()
+    fit = clustering.fit_kmeans(even, 4)  # ends, close to a fixed point
+    points = [tuple(r) for r in even.collect()]
+    near = [oracle.nearest(p, fit.centers)[1] for p in points]
+    for c, center in fit.centers.items():
+        own = [p for p, n in zip(points, near) if n == c]
+        assert len(own) == fit.sizes[c] and all(abs(sum(x) / len(own) - m) < 5 for x, m in zip(zip(*own), center))
