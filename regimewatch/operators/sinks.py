@@ -1,25 +1,27 @@
-"""Tables of small writes in which the last write of a row counts.
+"""Parquet tables that streams append to, with one row per key for readers.
 
-A ``KeyedTable`` is a folder with one Parquet folder per write.  A write only
-adds its own folder, so its cost follows the batch and never the table, and a
-stop at any moment leaves everything stored before as it was.  Readers take
-complete writes only: the last one of each batch, and of these the newest row
-per key.  A batch that is written again therefore replaces its own rows.
-
-``compact`` merges the writes so far into one folder, which readers use from
-then on.  Folders that nothing reads any more stay until whoever runs the
-storage removes them (``superseded`` lists them).
+Every row carries the number of its batch and the time of the write it came
+with.  A batch that is written again, after a failure for example, counts as it
+was written last, and of several rows with one key the newest counts.  Writes
+only append to the partition of their batch number, so their cost follows the
+batch and not the table.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The column that holds the number of the write a row came with.
-WRITE = "write_number"
+#: Columns a table adds to its rows, and the one it is partitioned by.
+BATCH, WRITTEN, SPAN = "batch_number", "written_at", "batch_span"
+#: Batches in a partition: about an hour of a stream with a batch every two seconds.
+SPAN_BATCHES = 1800
+#: Rows of a file after compaction, at most.
+FILE_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -34,39 +36,26 @@ class KeyedTable:
     key: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
 
-    def _found(self, spark: SparkSession, pattern: str) -> list[str]:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return [str(f.getPath()) for f in found or []]
-
-    def _next(self, spark: SparkSession) -> int:
-        """One more than the number of any write, complete or not."""
-        return max((int(p.rsplit("/", 1)[1].split("-")[1]) for p in self._found(spark, "*-*-*")), default=0) + 1
-
-    def _writes(self, spark: SparkSession) -> tuple[list[str], list[int]]:
-        """Folders that readers take, with the number of the last write in each."""
-        done = sorted((p.split("/")[-2] for p in self._found(spark, "*-*-*/_SUCCESS")), key=lambda n: int(n.split("-")[1]))
-        merged, upto, batches = None, 0, {}
-        for name in done:
-            kind, _, of = name.split("-")
-            if kind == "merged":
-                merged, upto = name, int(of)
-        for name in done:
-            kind, number, of = name.split("-")
-            if kind == "batch" and int(number) > upto:
-                batches[of] = (int(number), name)
-        live = ([(upto, merged)] if merged else []) + sorted(batches.values())
-        return [f"{self.path}/{name}" for _, name in live], [number for number, _ in live]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(
-            F.max_by(F.struct(*rows.columns), F.struct(*self.newest_by, WRITE)).alias("r")).select("r.*")
+    def _counting(self, spark: SparkSession) -> DataFrame | None:
+        """The rows that the last write of their batch wrote; None when nothing was written yet."""
+        try:
+            rows = spark.read.parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        # Few batches are ever written twice.
+        again = rows.groupBy(BATCH).agg(F.max(WRITTEN).alias("last"), F.min(WRITTEN).alias("first")).where("first < last")
+        return rows.join(again.select(BATCH, "last"), BATCH, "left").where(
+            F.col("last").isNull() | (F.col(WRITTEN) == F.col("last"))).select(*rows.columns)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The table's rows, one per key; None when nothing was written yet."""
-        folders, _ = self._writes(spark)
-        return self._newest(spark.read.parquet(*folders)).drop(WRITE) if folders else None
+        rows = self._counting(spark)
+        if rows is None:
+            return None
+        newest = F.max_by(F.struct(*rows.drop(BATCH, WRITTEN, SPAN).columns), F.struct(*self.newest_by, WRITTEN))
+        return rows.groupBy(*self.key).agg(newest.alias("r")).select("r.*")
 
     def insert(self, df: DataFrame, batch: int | None = None, unique: bool = False) -> None:
         """Store rows; those of an earlier write of the same ``batch`` no longer count.
@@ -74,21 +63,23 @@ class KeyedTable:
         Without a number, the rows are a batch of their own.  ``unique`` says
         that they are already one per key.
         """
-        number = self._next(df.sparkSession)
-        rows = (df if unique else df.dropDuplicates(list(self.key))).withColumn(WRITE, F.lit(number).cast("long"))
-        rows.write.parquet(f"{self.path}/batch-{number:012d}-{f'load{number}' if batch is None else batch}")
+        now = time.time_ns() // 1000
+        number, span = (-now, -1) if batch is None else (batch, batch // SPAN_BATCHES)
+        rows = (df if unique else df.dropDuplicates(list(self.key))).withColumns(
+            {BATCH: F.lit(number).cast("long"), WRITTEN: F.lit(now).cast("long")})
+        rows.write.mode("append").parquet(f"{self.path}/{SPAN}={span}")
 
     def compact(self, spark: SparkSession) -> None:
-        """Merge all writes but the last, which a stream may still repeat, into one folder."""
-        folders, numbers = self._writes(spark)
-        if len(folders) > 2:
-            self._newest(spark.read.parquet(*folders[:-1])).write.parquet(
-                f"{self.path}/merged-{self._next(spark):012d}-{numbers[-2]}")
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """Folders of complete writes that readers no longer take."""
-        live = {p.rsplit("/", 1)[1] for p in self._writes(spark)[0]}
-        return [p.rsplit("/", 1)[0] for p in self._found(spark, "*-*-*/_SUCCESS") if p.split("/")[-2] not in live]
+        """Rewrite each partition as few files, without rows of repeated batches; readers see no difference.
+
+        Rows keep their batch numbers, so a batch that is written again later
+        still replaces its own.  Spark puts the new files in place once all
+        are written.  Run this while the stream is stopped or between its batches.
+        """
+        rows = self._counting(spark)
+        if rows is not None:
+            rows.repartition(SPAN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+                "maxRecordsPerFile", FILE_ROWS).partitionBy(SPAN).parquet(self.path)
 
 
 def reading_table(path: str, key: tuple[str, ...] = ("kafka_partition", "kafka_offset", "msg_index")) -> KeyedTable:

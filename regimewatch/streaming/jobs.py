@@ -70,16 +70,12 @@ def _start(df: DataFrame, fn, checkpoint: str, name: str, trigger: str = TRIGGER
             .trigger(processingTime=trigger).start())
 
 
-def _non_empty(batch: DataFrame) -> bool:
-    return not batch.isEmpty()
-
-
 # ----------------------------------------------------------------- batch steps
 
 def plc_batch_rows(batch: DataFrame) -> DataFrame:
-    """Decode a batch of PLC records into flat readings with payload and reason."""
-    flat = decode.plc_flatten(decode.plc_decode(batch, keep_payload=True), extra=("payload",))
-    return flat.withColumn("reason", invalid_reason())
+    """Decode a batch of PLC records into flat readings; invalid ones have their payload and a reason."""
+    flat = decode.plc_flatten(decode.plc_decode(batch, keep_payload=True), extra=("payload",)).withColumn("reason", invalid_reason())
+    return flat.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def store_plc_batch(rows: DataFrame, model: Model | None, out: PlcOutputs, batch: int, factor: float = DEFAULT_FACTOR,
@@ -144,12 +140,8 @@ def start_pi_ingest(records: DataFrame, table: KeyedTable, checkpoint: str,
                     trigger: str = TRIGGER) -> StreamingQuery:
     """Rename and store every decoded Pi reading."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if _non_empty(batch):
-                table.insert(decode.pi_normalize(decode.pi_decode(spread_records(batch))), batch_id)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            table.insert(decode.pi_normalize(decode.pi_decode(spread_records(batch))), batch_id)
 
     return _start(records, each, checkpoint, "pi_ingest", trigger)
 
@@ -163,14 +155,9 @@ def start_batch_counts(records: DataFrame, table: KeyedTable, checkpoint: str,
                        trigger: str = TRIGGER) -> StreamingQuery:
     """Record the number of records of every non-empty micro-batch."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = batch.count()
-            if n > 0:
-                spark = batch.sparkSession
-                table.insert(spark.createDataFrame([(int(batch_id), int(n))], "batch_id bigint, messages bigint"), batch_id)
-        finally:
-            batch.unpersist()
+        # The count is written by the job that counts; the batch is read once and not kept.
+        counted = batch.agg(F.count(F.lit(1)).alias("messages")).where("messages > 0")
+        table.insert(counted.select(F.lit(batch_id).cast("long").alias("batch_id"), "messages"), batch_id, unique=True)
 
     return _start(records, each, checkpoint, "batch_counts", trigger)
 

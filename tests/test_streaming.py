@@ -113,27 +113,28 @@ def test_written_again_a_batch_replaces_its_rows(spark, tmp_path):
     assert rows_of(table.read(spark), ["k", "v"]) == [(1, 1.0), (2, 1.0), (4, 1.0)]
 
 
-def test_a_write_cut_short_does_not_count(spark, tmp_path):
+def test_a_repeated_write_replaces_one_cut_short(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/t", ("k",))
-    table.insert(spark.createDataFrame([(1, 1.0)], SMALL), 0)
-    table.insert(spark.createDataFrame([(1, 2.0)], SMALL), 0)
-    last = max((tmp_path / "t").iterdir())
-    (last / "_SUCCESS").unlink()
-    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 1.0)]
-    table.insert(spark.createDataFrame([(1, 3.0)], SMALL), 0)
-    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 3.0)]
+    table.insert(spark.createDataFrame([(1, 1.0), (2, 1.0)], SMALL).repartition(2, "k"), 0)
+    files = sorted((tmp_path / "t").glob("*/*.parquet"))
+    files[-1].unlink()  # the write stopped before its last file was in place
+    table.insert(spark.createDataFrame([(1, 1.0), (2, 1.0)], SMALL), 0)
+    assert rows_of(table.read(spark), ["k", "v"]) == [(1, 1.0), (2, 1.0)]
 
 
 def test_compaction_changes_no_row(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/t", ("k",))
-    for number in range(5):
+    for number in (0, 1, 2, 3, 4, 3):
         table.insert(spark.createDataFrame([(number, 0.0), (number + 1, float(number))], SMALL), number)
-    before = rows_of(table.read(spark), ["k", "v"])
+    table.insert(spark.createDataFrame([(9, 9.0)], SMALL))
+    before, files = rows_of(table.read(spark), ["k", "v"]), lambda: len(list((tmp_path / "t").glob("*/*.parquet")))
+    many = files()
     for _ in range(2):
         table.compact(spark)
-        assert rows_of(table.read(spark), ["k", "v"]) == before and len(table.superseded(spark)) == 4
-    table.insert(spark.createDataFrame([(4, 9.0)], SMALL), 4)
-    assert rows_of(table.read(spark), ["k", "v"]) == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (4, 9.0)]
+        assert rows_of(table.read(spark), ["k", "v"]) == before and files() == 2 < many
+    # A batch that is written again afterwards replaces its own rows only.
+    table.insert(spark.createDataFrame([(5, 7.0)], SMALL), 4)
+    assert rows_of(table.read(spark), ["k", "v"]) == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (4, 3.0), (5, 7.0), (9, 9.0)]
 
 
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
