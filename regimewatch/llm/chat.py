@@ -1,9 +1,11 @@
 """Chat formatting: turns of typed parts become one training string.
 
 A turn holds an ordered array of parts (text, image, audio, document).  A
-visitor handles each part by its type: text is escaped, any other part
-becomes a placeholder, and its reference and the number of tokens it expands
-to are recorded.  Escaping is reversible, so the turns can be read back.
+visitor handles each part by its type: text stays text, any other part becomes
+a placeholder, and its reference and the number of tokens it expands to are
+recorded.  Control strings in the text of a turn are escaped once its parts are
+joined, so a string cut over two parts is escaped too.  Escaping is reversible,
+and the turns can be read back.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ ATTACHMENTS = {"image": 256, "audio": 25, "document": 512}
 #: What follows the first character of a control string: this template's, and those of common chat formats.
 CONTROL = r"\|[a-z_]+\|>|/?s>|/?INST\]"
 
+#: Stands before a letter: that of an attachment, or ``t`` where a text has this character itself.
+MARK = "\0"
+
 PARTS = "array<struct<type: string, text: string, ref: string, units: int>>"
 
 
@@ -31,18 +36,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({CONTROL})", "$1$2$3")
 
 
+def joined(texts: Column) -> Column:
+    """The content of a turn from the texts of its visited parts: escaped, with placeholders."""
+    content = escape(F.array_join(texts, ""))
+    for kind in ATTACHMENTS:
+        content = F.replace(content, F.lit(MARK + kind[0]), F.lit(f"<|{kind}|>"))
+    return F.replace(content, F.lit(MARK + "t"), F.lit(MARK))
+
+
 def visit(part: Column) -> Column:
-    """One part as (text, ref, kind, tokens): escaped text, or a placeholder with what it stands for.
+    """One part as (text, ref, kind, tokens): text, or the mark of a placeholder with what it stands for.
 
     A part of unknown type, or a null part, gives no text.
     """
     none = F.lit(None)
     as_struct = lambda text, ref, kind, tokens: F.struct(
         text.alias("text"), ref.cast("string").alias("ref"), kind.cast("string").alias("kind"), tokens.cast("long").alias("tokens"))
-    out = F.when(part["type"] == "text", as_struct(escape(whole(part["text"])), none, none, F.lit(0)))
+    out = F.when(part["type"] == "text", as_struct(F.replace(whole(part["text"]), F.lit(MARK), F.lit(MARK + "t")), none, none, F.lit(0)))
     for kind, tokens in ATTACHMENTS.items():
         out = out.when(part["type"] == kind, as_struct(
-            F.lit(f"<|{kind}|>"), part["ref"], F.lit(kind), F.greatest(F.coalesce(part["units"], F.lit(1)), F.lit(1)) * tokens))
+            F.lit(MARK + kind[0]), part["ref"], F.lit(kind), F.greatest(F.coalesce(part["units"], F.lit(1)), F.lit(1)) * tokens))
     return out.otherwise(as_struct(F.lit(""), none, none, F.lit(0)))
 
 
@@ -58,7 +71,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     seen = F.transform("parts", visit)
     said = turns.select(
         "conv_id", "turn", whole("role").alias("role"),
-        F.coalesce(F.array_join(F.transform(seen, lambda p: p["text"]), ""), F.lit("")).alias("content"),
+        F.coalesce(joined(F.transform(seen, lambda p: p["text"])), F.lit("")).alias("content"),
         F.coalesce(F.filter(F.transform(seen, lambda p: F.struct(p["kind"], p["ref"], p["tokens"])),
                             lambda p: p["kind"].isNotNull()), F.array()).alias("attached"),
     ).select(
