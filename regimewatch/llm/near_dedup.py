@@ -3,11 +3,11 @@
 A table key is a pair: one value from a first small collection of sketches,
 one from a second.  ``SIDE`` sketches on each side give ``SIDE`` squared tables,
 so the number of minimum hashes grows with the square root of the tables.
-Pairs are only formed from sketches that another document shares.  Within a
-table, documents are first compared with a few of their bucket, never all with
-all.  Buckets that this leaves in several groups are finished by a prefix
-filter, which misses no link between the groups.  Every link is confirmed on
-the full sets of shingles.
+Tables are only formed from sketches that another document shares.  Documents
+are joined in a few rounds.  In each, every group is compared once, with the group
+that it meets in most buckets, so a large group of copies costs one comparison
+for each copy.  A prefix filter finishes groups that still meet in a bucket, and
+misses no link between them.  Every link is confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from regimewatch.session import work_dir
 SHINGLE, SIMILARITY = 5, 80
 #: Sketches on each side, and minimum hashes in a sketch.
 SIDE, HASHES = 16, 5
-#: Documents of a bucket that the others are compared with.
-HUBS = 4
+#: Rounds in which each group is compared with one other.
+ROUNDS = 4
 #: Bits of the filter for documents with candidates; they are sent as at most a million rows.
 FILTER_BITS = 1 << 26
 #: Shingles hashed at once.
@@ -80,19 +80,43 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of (doc_id, keys) that share a table key."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    df.write.parquet(path := work_dir(df.sparkSession, name))
+    return df.sparkSession.read.parquet(path)
+
+
+def _buckets(sets: DataFrame) -> DataFrame:
+    """(table, doc_id), stored: the table keys of (doc_id, keys) that several documents have."""
     single = sets.select("doc_id", F.posexplode("keys").alias("slot", "key"))
-    shared = single.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = single.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     own = single.join(shared, ["slot", "key"]).groupBy("doc_id").agg(F.collect_list(F.struct("slot", "key")).alias("s"))
     left, right = F.filter("s", lambda x: x["slot"] < SIDE), F.filter("s", lambda x: x["slot"] >= SIDE)
     tables = own.select("doc_id", F.explode(F.flatten(F.transform(left, lambda a: F.transform(
         right, lambda b: F.xxhash64(a["slot"], a["key"], b["slot"], b["key"]))))).alias("table"))
-    hubs = tables.groupBy("table", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part")).agg(
-        F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).groupBy("table").agg(
-        F.collect_list("hub").alias("hubs"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    pairs = tables.join(hubs, "table").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
-    return pairs.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    held = tables.groupBy("table").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return _stored(tables.join(held, "table"), "buckets")
+
+
+def _meeting(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """(table, doc_id, root, hub): rows of buckets with several groups, and a document of one of these.
+
+    ``turn`` decides which group of a bucket, and which document of it, the others meet; its own rows have no hub.
+    """
+    root = F.col("doc_id").alias("root")
+    grouped = buckets.select("table", "doc_id", root) if roots is None else buckets.join(
+        roots.toDF("doc_id", "root"), "doc_id", "left").select("table", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    order = lambda c: (F.xxhash64(c, F.lit(turn)) if turn else F.col(c)).alias(f"{c}_order")
+    first = F.min(F.struct(order("root"), "root", order("doc_id"), "doc_id")).alias("hub")
+    hubs = grouped.groupBy("table").agg(first, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return grouped.join(hubs.select("table", "hub"), "table").select(
+        "table", "doc_id", "root", F.when(F.col("root") != F.col("hub.root"), F.col("hub.doc_id")).alias("hub"))
+
+
+def _next_pairs(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
+    """(a, b), stored: for each group, the two documents that share most buckets with it in one and a hub as the other."""
+    met = _meeting(buckets, roots, turn).where("hub is not null").groupBy("root", "doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
+    best = met.groupBy("root").agg(F.max(F.struct("n", "doc_id", "hub")).alias("m"))
+    return _stored(best.select(F.least("m.doc_id", "m.hub").alias("a"), F.greatest("m.doc_id", "m.hub").alias("b")).distinct(), "candidates")
 
 
 def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -107,17 +131,16 @@ def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.withColumn("word", word).join(F.broadcast(bits), "word").where(mask.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
 
 
-def _shingled(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles) of the documents in the pairs, stored."""
+def _shingled(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents with the distinct ``ids``, stored."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    # The ids grow with the documents, so they are joined by a shuffle at every size.
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     path = work_dir(docs.sparkSession, "shingles")
     texts = _likely(docs.select(F.col("doc_id").cast("long"), "text"), ids)
+    # The ids grow with the documents, so they are joined by a shuffle at every size.
     # A semi-join would be moved below the filter.
     texts.join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
         shingle, "doc_id long, shingles binary").write.parquet(path)
@@ -139,12 +162,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def _between_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _between_groups(apart: DataFrame, roots: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) of different groups that may still be linked; none that is linked is missing.
 
-    Two documents of one bucket that were not compared with each other were both
-    compared with a third.  If they are in different groups, so are the third
-    and one of them, which shows what groups to look at.  In these, shingles
+    ``apart`` lists the groups that meet another one in a bucket.  In these, shingles
     are ordered: first those of one group only, then by how many documents have
     them.  Linked documents share one of the first few in this order, and enough
     of both is left from the first that they share.
@@ -161,8 +182,6 @@ def _between_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame, similar
 
     groups = sets.select("doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    apart = pairs.join(groups.toDF("a", "root_a"), "a").join(groups.toDF("b", "root_b"), "b").where("root_a != root_b")
-    apart = apart.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct()
     single = sets.join(groups.join(apart, "root", "left_semi"), "doc_id").select("doc_id", "root", "shingles").mapInArrow(
         rows, "doc_id long, root long, n long, shingle long")
     common = single.groupBy("shingle").agg(
@@ -225,13 +244,14 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, similarity: int = SIM
     sketched = _sketched(docs, words)
     full = sketched.where("n_shingles > 0 and doc_id is not null")
     equal = full.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    path = work_dir(docs.sparkSession, "candidates")
-    _candidates(equal).write.parquet(path)
-    pairs = docs.sparkSession.read.parquet(path)
-    sets = _shingled(docs, pairs, words)
-    roots = components(_confirmed(pairs, sets, similarity))
-    more = _confirmed(_between_groups(pairs, roots, sets, similarity), sets, similarity)
-    roots = components(more.union(roots.select("node", "root")))
+    buckets = _buckets(equal)
+    sets = _shingled(docs, buckets.select("doc_id").distinct(), words)
+    roots = components(_confirmed(_next_pairs(buckets, None, 0), sets, similarity))
+    for turn in range(1, ROUNDS):
+        found = _confirmed(_next_pairs(buckets, roots, turn), sets, similarity)
+        roots = components(found.union(roots.select("node", "root")))
+    apart = _meeting(buckets, roots, 0).select("root").distinct()
+    roots = components(_confirmed(_between_groups(apart, roots, sets, similarity), sets, similarity).union(roots.select("node", "root")))
     groups = equal.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("component"))
     return sketched.join(groups, "digest", "left").select(
