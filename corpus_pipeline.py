@@ -21,7 +21,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier chain, fitted to the labelled documents, finds toxic."""
-    chain = toxicity.fit_chain(toxicity.labelled_documents(spark, data_dir, docs), ("junk", "toxic"))
+    chain = toxicity.fit_chain(docs, toxicity.read_labels(spark, data_dir), ("junk", "toxic"))
     return toxicity.without(docs, chain, "toxic")
 
 

@@ -111,8 +111,11 @@ class Chain:
         return found
 
 
-def _counted(labelled: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
-    """The n-gram shares and labels of a bounded sample of documents."""
+def _counted(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
+    """The n-gram shares and labels of a bounded sample of labelled documents.
+
+    The sample is chosen by id alone, and then picked out of the texts where they are.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -120,12 +123,15 @@ def _counted(labelled: DataFrame, categories: Sequence[str], rows: int) -> DataF
                 index, n = np.unique(np.concatenate([*features(text.as_py() or "")]), return_counts=True)
                 out.append((index.astype(np.int32).tobytes(), (n / max(1, n.sum())).astype(np.float32).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([o[0] for o in out], pa.binary()), pa.array([o[1] for o in out], pa.binary()),
-                 batch.column("labels")], ["index", "share", "labels"])
+                [batch.column("doc_id"), pa.array([o[0] for o in out], pa.binary()), pa.array([o[1] for o in out], pa.binary()),
+                 batch.column("labels")], ["doc_id", "index", "share", "labels"])
 
-    known = labelled.select("doc_id", "text", F.array(*(F.col(c).cast("double") for c in categories)).alias("labels"))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).repartition(16).mapInArrow(
-        count, "index binary, share binary, labels array<double>")
+    known = labels.dropna(subset=["doc_id", *categories]).select(
+        F.col("doc_id").cast("long"), F.array(*(F.col(c).cast("double") for c in categories)).alias("labels"))
+    ids = docs.select(F.col("doc_id").cast("long")).distinct()
+    chosen = known.join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "labels").limit(rows)
+    return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
+        count, "doc_id long, index binary, share binary, labels array<double>").dropDuplicates(["doc_id"])
 
 
 def _fit(x: Rows, y: np.ndarray, categories: Sequence[str]) -> Chain:
@@ -144,12 +150,12 @@ def _fit(x: Rows, y: np.ndarray, categories: Sequence[str]) -> Chain:
     return Chain(tuple(categories), np.column_stack(weights), tuple(links))
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = TRAINING_ROWS) -> Chain:
-    """Fit the chain on (doc_id, text, one 0/1 column per category), at most ``rows`` documents.
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = TRAINING_ROWS) -> Chain:
+    """Fit the chain on the texts of (doc_id, text) and the labels of (doc_id, one 0/1 column per category).
 
-    The fit runs in one task, which that bound keeps small.  Rows with a null
-    label are left out.  Without any labelled document there is nothing to
-    learn from, which is an error.
+    At most ``rows`` documents are fitted, in one task, which that bound keeps
+    small.  Labels with a null are left out.  Without any labelled document
+    there is nothing to learn from, and every probability is next to 0.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, share, labels = [], [], []
@@ -163,10 +169,12 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], rows: int = TRAINI
             del index, share, row
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_fit(x, np.array(labels).reshape(n, -1), categories))])], ["chain"])
 
-    found = _counted(labelled.dropna(subset=list(categories)), categories, rows).repartition(1).mapInArrow(learn, "chain binary").collect()
-    if not found:
-        raise ValueError("no labelled document to learn from")
-    return pickle.loads(found[0].chain)
+    counted = _counted(docs, labels, categories, rows).repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    found = counted.mapInArrow(learn, "chain binary").collect()
+    if found:
+        return pickle.loads(found[0].chain)
+    never = [np.r_[-np.inf, np.zeros(k)] for k in range(len(categories))]
+    return Chain(tuple(categories), np.zeros((FEATURES, len(categories)), np.float32), tuple(never))
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -194,15 +202,14 @@ def without(docs: DataFrame, chain: Chain, category: str) -> DataFrame:
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """Documents that have labels, with the categories ``junk`` (of low quality) and ``toxic``."""
-    labels = read_table(spark, data_dir, "labels").select(
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels ``junk`` (of low quality) and ``toxic`` by doc_id."""
+    return read_table(spark, data_dir, "labels").select(
         "doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probabilities of being junk and toxic, and whether it is rejected as toxic."""
     docs = read_table(spark, data_dir, "documents")
-    chain = fit_chain(labelled_documents(spark, data_dir, docs), ("junk", "toxic"))
+    chain = fit_chain(docs, read_labels(spark, data_dir), ("junk", "toxic"))
     return score(docs, chain).withColumn("toxic", F.col("p_toxic") >= REJECT)
