@@ -65,20 +65,34 @@ def alert_episodes(flagged: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS,
         "machine_id", F.timestamp_micros("start_us").alias("episode_start"), "episode_end", "anomalies")
 
 
-def machine_outages(messages: DataFrame, newest: Column, limit_seconds: int = OUTAGE_SECONDS) -> DataFrame:
-    """Spells longer than ``limit_seconds`` in which a machine of (machine_id, kafka_ts) sent nothing.
+def activity(messages: DataFrame, limit_seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """(machine_id, bucket, first_ts, last_seen): when machines sent their first and last message of a bucket.
 
-    Two messages in one bucket as wide as the limit are never that far apart,
-    so only each bucket's first and last time matter.  A machine silent for
-    longer than the limit up to ``newest`` has one more row, without ``seen_again``.
+    Two messages in one bucket as wide as the limit are never farther apart
+    than that, so outages need no other times.  Also works on a stream.
     """
-    buckets = messages.where("machine_id is not null and kafka_ts is not null").groupBy(
-        "machine_id", bucket_of(F.col("kafka_ts"), limit_seconds * 1_000_000).alias("bucket")).agg(
+    return messages.groupBy("machine_id", bucket_of(F.col("kafka_ts"), limit_seconds * 1_000_000).alias("bucket")).agg(
         F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_seen"))
+
+
+def outages(active: DataFrame, newest: Column, limit_seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """(machine_id, last_seen, seen_again, silent_micros): spells of ``activity`` without messages for over the limit.
+
+    A machine silent for longer than the limit up to ``newest`` has one more
+    row, without ``seen_again``.
+    """
     following = F.lead("first_ts").over(Window.partitionBy("machine_id").orderBy("bucket"))
     silent = F.unix_micros(F.coalesce("seen_again", newest)) - F.unix_micros("last_seen")
-    return buckets.withColumn("seen_again", following).where(silent > limit_seconds * 1_000_000).select(
-        "machine_id", "last_seen", "seen_again", (silent / MICROS_PER_HOUR).alias("silent_hours"))
+    return active.where("machine_id is not null").withColumn("seen_again", following).select(
+        "machine_id", "last_seen", "seen_again", silent.alias("silent_micros")).where(
+        F.col("silent_micros") > limit_seconds * 1_000_000)
+
+
+def machine_outages(messages: DataFrame, newest: Column, limit_seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """Spells longer than ``limit_seconds`` in which a machine of (machine_id, kafka_ts) sent nothing."""
+    known = messages.where("machine_id is not null and kafka_ts is not null")
+    return outages(activity(known, limit_seconds), newest, limit_seconds).select(
+        "machine_id", "last_seen", "seen_again", (F.col("silent_micros") / MICROS_PER_HOUR).alias("silent_hours"))
 
 
 def with_arrival_time(records: DataFrame, block: int = OFFSET_BLOCK, dedupe: bool = True) -> DataFrame:

@@ -16,6 +16,7 @@ from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 from regimewatch.session import work_dir
 from regimewatch.streaming import jobs
 from regimewatch.streaming.episodes import read_episodes, start_episode_stream
+from regimewatch.streaming.silence import activity_table, read_alarms, start_activity_stream
 from regimewatch.streaming.sources import TopicReplay
 
 ALERT_COLUMNS = (*READING_KEY, "kafka_ts", "machine_id", "cluster", "distance", "threshold",
@@ -163,6 +164,15 @@ def alert_episode_stream(spark: SparkSession, root: str, model: str = DEFAULT_MO
     return read_episodes(spark, flags)
 
 
+def silent_machine_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Alarms for silent machines that the stream ends with."""
+    folder = work_dir(spark, "silent_machines")
+    table = activity_table(f"{folder}/activity")
+    feed = TopicReplay(SensorTables(spark, root).plc_messages(), folder)
+    feed.run(start_activity_stream(feed.stream(), table, f"{folder}/checkpoint"))
+    return read_alarms(spark, table)
+
+
 # Each PLC record's payload, once per (partition, offset), stated over the table.
 TOPIC_PAYLOADS_SQL = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, payload
