@@ -14,6 +14,8 @@ runs where the records are, with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,12 @@ from regimewatch.functions.schemas import (
 RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts")
 
 
+def message_items(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """The messages of a text that ``from_json`` parsed as an array; a null one if it could not."""
+    return (F.when(blank_text(text), F.array().cast(T.ArrayType(schema)))
+            .when(parsed.isNull(), F.array(F.lit(None).cast(schema))).otherwise(parsed))
+
+
 def explode_messages(df: DataFrame, text_col: str, schema: T.StructType, keep: list[str],
                      outer: bool = False) -> DataFrame:
     """One row per message in ``text_col``, with ``msg_index`` and a ``msg`` struct.
@@ -43,13 +51,8 @@ def explode_messages(df: DataFrame, text_col: str, schema: T.StructType, keep: l
     """
     parsed = df.select(*keep, F.col(text_col).alias("_text"),
                        F.from_json(text_col, T.ArrayType(schema)).alias("_parsed"))
-    items = (
-        F.when(blank_text(F.col("_text")), F.array().cast(T.ArrayType(schema)))
-        .when(F.col("_parsed").isNull(), F.array(F.lit(None).cast(schema)))
-        .otherwise(F.col("_parsed"))
-    )
     explode = F.posexplode_outer if outer else F.posexplode
-    return parsed.select(*keep, explode(items).alias("msg_index", "msg"))
+    return parsed.select(*keep, explode(message_items(F.col("_text"), F.col("_parsed"), schema)).alias("msg_index", "msg"))
 
 
 def drop_replays(df: DataFrame, key=RECORD_KEY) -> DataFrame:
@@ -110,13 +113,24 @@ def history_scan(files: DataFrame) -> DataFrame:
     )
 
 
+def history_counts(content: Column) -> tuple[Column, Column]:
+    """How many rows ``history_scan`` gives for a file, and how many have six finite measurements."""
+    items = message_items(content, F.from_json(content, T.ArrayType(HISTORY_MESSAGE)), HISTORY_MESSAGE)
+    infinite = F.lit(float("inf"))
+    finite = lambda leaf: F.abs(F.coalesce(lenient_double(leaf), infinite)) < infinite  # NaN is greater than any number
+    whole = lambda m: reduce(Column.__and__, (finite(m["value"][f]) for f in FEATURES))
+    return F.size(items).cast("long"), F.size(F.filter(items, whole)).cast("long")
+
+
 def well_formed(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON value, give or take white space.
 
     Wrapping the text in brackets turns a single value into a one-element
     array, while a cut-short value or empty text does not.  With a further
     element before the closing bracket there must be two, which tells text
-    that closes the array early.
+    that closes the array early.  The strict parser then refuses what JSON does
+    not allow, such as single quotes, raw line breaks in strings, and NaN.
     """
-    elements = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
-    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+    wrapped = lambda end: F.concat(F.lit("["), text, F.lit(end))
+    elements = lambda end: F.json_array_length(wrapped(end))
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2) & F.try_parse_json(wrapped("]")).isNotNull(), F.lit(False))

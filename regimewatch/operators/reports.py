@@ -18,7 +18,6 @@ from regimewatch.functions.columns import nearest as nearest_expr
 from regimewatch.functions.schemas import FEATURES, PI_COLUMNS, READING_KEY
 from regimewatch.functions.time import utc_day, utc_hour
 from regimewatch.operators.catalog import Model
-from regimewatch.operators.scoring import limit_for
 from regimewatch.session import checkpoint_root
 
 # Candidate alert factors compared by the factor sweep.
@@ -129,27 +128,6 @@ def approx_distance_quantiles(nearest: DataFrame, accuracy: int = 10_000) -> Dat
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def score_counts(readings: DataFrame, models: Sequence[Model], factor: float = 3.0) -> DataFrame:
-    """Flag counts of every model over the same readings, in one pass."""
-    if not models:
-        spark = readings.sparkSession
-        return spark.createDataFrame([], "model string, run_id string, readings bigint, anomalies bigint, anomalies_cluster0 bigint")
-    aggs = [F.count(F.lit(1)).alias("readings")]
-    for i, m in enumerate(models):
-        d = nearest_expr(m.centers)
-        own = limit_for(m, d["cluster"], "own")
-        aggs.append(_count_if(d["distance"] > F.lit(float(factor)) * own).alias(f"m{i}__anomalies"))
-        aggs.append(_count_if(d["distance"] > F.lit(float(factor) * m.limit(0))).alias(f"m{i}__anomalies_cluster0"))
-    wide = readings.agg(*aggs)
-    structs = [
-        F.struct(F.lit(m.name).alias("model"), F.lit(m.run_id).cast("string").alias("run_id"),
-                 F.col("readings"), F.col(f"m{i}__anomalies").alias("anomalies"),
-                 F.col(f"m{i}__anomalies_cluster0").alias("anomalies_cluster0"))
-        for i, m in enumerate(models)
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 def model_assignment_crosstab(readings: DataFrame, model_a: Model, model_b: Model) -> DataFrame:
     """Readings per pair of clusters that two models assign."""
     return readings.groupBy(
@@ -158,26 +136,6 @@ def model_assignment_crosstab(readings: DataFrame, model_a: Model, model_b: Mode
     ).agg(F.count(F.lit(1)).alias("readings"))
 
 
-def clustering_cost(readings: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Within-cluster squared-distance cost of each model, in one pass."""
-    if not models:
-        spark = readings.sparkSession
-        return spark.createDataFrame([], "model string, clusters int, readings bigint, cost double, mean_distance double")
-    aggs = [F.count(F.lit(1)).alias("readings")]
-    for i, m in enumerate(models):
-        d = nearest_expr(m.centers)["distance"]
-        aggs.append(F.sum(d * d).alias(f"m{i}__cost"))
-        aggs.append(F.avg(d).alias(f"m{i}__mean_distance"))
-    wide = readings.agg(*aggs)
-    structs = [
-        F.struct(F.lit(m.name).alias("model"), F.lit(m.k).alias("clusters"), F.col("readings"),
-                 F.coalesce(F.col(f"m{i}__cost"), F.lit(0.0)).alias("cost"),
-                 F.col(f"m{i}__mean_distance").alias("mean_distance"))
-        for i, m in enumerate(models)
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 # --------------------------------------------------------- readings, records
 
 def plc_hourly_profile(valid: DataFrame) -> DataFrame:

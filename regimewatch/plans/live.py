@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES, READING_KEY, RECORD_KEY
-from regimewatch.operators import conditions, decode, readings, recovery, reports, scoring, sequences
+from regimewatch.operators import conditions, decode, many_models, readings, recovery, reports, scoring, sequences
 from regimewatch.operators.catalog import DEFAULT_FACTOR, usable_models
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 
@@ -228,7 +228,7 @@ def approx_distance_quantiles(spark: SparkSession, root: str, model: str = DEFAU
 def score_all_models(spark: SparkSession, root: str) -> DataFrame:
     """Flag counts of every usable saved model over the same readings."""
     t = _t(spark, root)
-    return reports.score_counts(_valid(spark, root), usable_models(t.centers(), t.limits()))
+    return many_models.score_counts(_valid(spark, root), usable_models(t.centers(), t.limits()))
 
 
 def model_assignment_crosstab(spark: SparkSession, root: str, model_a: str = DEFAULT_MODEL,
