@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimewatch.functions.columns import is_finite
-from regimewatch.functions.time import bucket_of
 
 #: Time before an episode that counts as part of it.
 LEAD_SECONDS = 600

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimewatch.functions.schemas import FEATURES, READING_KEY, RECORD_KEY
-from regimewatch.operators import conditions, decode, many_models, readings, recovery, reports, scoring, sequences
+from regimewatch.operators import conditions, decode, many_models, readings, reports, scoring, sequences
 from regimewatch.operators.catalog import DEFAULT_FACTOR, usable_models
 from regimewatch.plans.tables import DEFAULT_MODEL, SensorTables
 
@@ -251,15 +251,6 @@ def episode_conditions(spark: SparkSession, root: str, model: str = DEFAULT_MODE
     return conditions.episode_conditions(anomaly_episodes(spark, root, model), pi_normalize(spark, root), lead_seconds)
 
 
-def quarantine_recovery(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
-                        factor: float = DEFAULT_FACTOR) -> DataFrame:
-    """Quarantined payloads that a lenient reading completes, scored."""
-    m = _t(spark, root).model(model)
-    found = recovery.recovered_readings(invalid_reading_quarantine(spark, root), feature_extract(spark, root))
-    return scoring.score(found, m, factor).select(
-        *READING_KEY, "kafka_ts", "machine_id", *FEATURES, *scoring.SCORE_COLUMNS)
-
-
 def machine_outages(spark: SparkSession, root: str, limit_seconds: int = sequences.OUTAGE_SECONDS) -> DataFrame:
     """Spells in which a machine sent no readings, those still going on included."""
     records = _t(spark, root).plc_messages()

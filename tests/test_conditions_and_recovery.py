@@ -7,11 +7,14 @@ import random
 
 import pytest
 
+from regimewatch.functions.columns import all_finite
 from regimewatch.functions.schemas import FEATURES
 from regimewatch.operators.conditions import episode_conditions
 from regimewatch.operators.fields import field_report
 from regimewatch.operators.recovery import recovered_readings
-from regimewatch.plans import history, live
+from regimewatch.plans import history, live, recovery
+from regimewatch.plans.tables import SensorTables
+from regimewatch.streaming.jobs import PlcOutputs
 
 BASE = dt.datetime(2026, 3, 2, 23)
 PI = "kafka_ts timestamp, vibration_detected double, temperature double, carbon_monoxide_detected double, humidity double"
@@ -85,11 +88,18 @@ def test_recovered_payloads(spark, payload, found):
     assert sorted((r.msg_index, r.machine_id, tuple(r[f] for f in FEATURES)) for r in got) == found
 
 
-def test_recovery_leaves_out_scored_readings(spark, small):
-    found = live.quarantine_recovery(spark, small)
+def test_recovered_readings_are_stored(spark, small, tmp_path):
+    """The stream's tables gain the recovered readings and their alerts; nothing that was scored comes again."""
+    quarantined, scored = live.invalid_reading_quarantine(spark, small), live.feature_extract(spark, small)
+    out, model, folder = PlcOutputs.under(str(tmp_path)), SensorTables(spark, small).model(), f"{tmp_path}/recovered"
+    out.readings.insert(live.plc_flatten(spark, small), 0)
+    found = recovery.recover_quarantine(quarantined, scored, model, out, folder, factor=1.0)
     key = ["kafka_partition", "kafka_offset", "msg_index"]
-    assert found.count() > 0 and found.join(live.feature_extract(spark, small), key).count() == 0
-    assert found.join(live.message_dedup(spark, small), key[:2], "left_anti").count() == 0
+    assert found.count() > 0 and found.join(scored, key).count() == 0
+    valid = out.readings.read(spark).where(all_finite())
+    assert valid.count() == scored.count() + found.count() and valid.join(found, key).count() == found.count()
+    flagged = found.where("is_anomaly")
+    assert 0 < flagged.count() == out.alerts.read(spark).join(flagged, key).count() == out.alerts.read(spark).count()
 
 
 def test_fields_of_files(spark):
