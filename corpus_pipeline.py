@@ -8,7 +8,6 @@ ones.  A document without a doc_id is never dropped by id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimewatch.llm import decontaminate, exact_dedup, near_dedup, packing, toxicity
 from regimewatch.llm.texts import read_table
