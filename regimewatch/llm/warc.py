@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimewatch.llm.texts import read_table, whole
+from regimewatch.llm.texts import read_table, shuffle_width, whole
 from regimewatch.session import work_dir
 
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 0
 #: Bytes of an archive before the next is begun; of one read; between ranges that are read together.
 ARCHIVE_BYTES, READ_BYTES, GAP_BYTES = 1 << 28, 1 << 23, 1 << 16
+#: Archived bytes that one task reads back, on average.
+TASK_BYTES = 1 << 26
 INDEX = ("file string, offset long, length long, url string, payload_digest string, record_type string, "
          "page_id long, refers_to long")
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -135,7 +137,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that the selected index rows name, from the archives under ``folder``.
 
     Rows are dealt by stretches of an archive and sorted by place.  Ranges
-    with small gaps between them are fetched in one read.
+    with small gaps between them are fetched in one read.  The number of tasks
+    follows from the bytes to read, since the index rows alone are tiny.
     """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _store(f"{folder}/archives")
@@ -158,8 +161,10 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     record_schema = pa.schema([(n, kinds[t]) for n, t in (c.split() for c in RECORD.split(", "))])
-    places = selected.select("file", "offset", "length", F.floor(F.col("offset") / (4 * READ_BYTES)).alias("stretch"))
-    return (places.repartition("file", "stretch").sortWithinPartitions("file", "offset")
+    places = selected.select("file", "offset", "length", F.floor(F.col("offset") / READ_BYTES).alias("stretch"))
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(shuffle_width(selected.sparkSession), total // TASK_BYTES + 1)
+    return (places.repartition(tasks, "file", "stretch").sortWithinPartitions("file", "offset")
             .select("file", "offset", "length").mapInArrow(fetch, RECORD))
 
 

@@ -1,6 +1,10 @@
 import base64
 import hashlib
+import random
 
+from pyspark.sql import functions as F
+
+from regimewatch.llm import warc
 from regimewatch.llm.warc import archived_pages, read_records, write_archives
 from tests.llm.rows import by_id, table
 
@@ -43,6 +47,14 @@ def test_stored_pages(spark, small):
     assert found(archived_pages(spark, small)) == expected([tuple(r) for r in rows])
 
 
+def test_reading_is_spread_over_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 1 << 12)
+    rows = [(i, "u", random.Random(i).randbytes(1500).hex()) for i in range(400)]
+    index = write_archives(table(spark, rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/w")
+    read = read_records(index, f"{scratch}/w").withColumn("task", F.spark_partition_id()).select("task", "page_id").collect()
+    assert len({r.task for r in read}) >= 6 and sorted(r.page_id for r in read) == list(range(400))
+
+
 def test_empty_table(spark, scratch):
     none = table(spark, PAGES, "page_id long, url string, html string").limit(0)
     assert read_records(write_archives(none, f"{scratch}/w"), f"{scratch}/w").count() == 0
