@@ -46,6 +46,9 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
 )
 
+#: Matches that are measured in one go; a text with more is measured piece by piece.
+RUN = 128
+
 SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -53,7 +56,9 @@ def find(text: Column, form: Form, rank: int, keep=None) -> Column:
     """The spans of a form: leftmost matches that do not overlap, then the test of length.
 
     The text between matches and the matches themselves, measured in turn,
-    give the positions.  ``keep`` is a further test of the matched string.
+    give the positions: first within runs of RUN matches, then, by the lengths
+    of the runs before, within the text.  ``keep`` is a further test of the
+    matched string.
     """
     pattern = F.lit(form.pattern)
     found = F.arrays_zip(
@@ -62,18 +67,24 @@ def find(text: Column, form: Form, rank: int, keep=None) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(form.group)).alias("value"),
     )
     start = lambda done, x: F.element_at(done, -1)["end"] + x["gap"]
-    spans = F.aggregate(
-        F.filter(found, lambda x: x["hit"].isNotNull()),
+    measure = lambda run: F.aggregate(
+        run,
         F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("hit"),
                          F.lit("").alias("value"))),
         lambda done, x: F.concat(done, F.array(F.struct(
             start(done, x).alias("start"), (start(done, x) + F.char_length(x["hit"])).alias("end"),
             x["hit"].alias("hit"), x["value"].alias("value")))),
     )
-    good = F.filter(spans, lambda x: (F.char_length(x["value"]) >= form.least) & (keep(x["hit"]) if keep else F.lit(True)))
-    return F.when(text.rlike(form.pattern), F.transform(good, lambda x: F.struct(
-        x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(form.kind).alias("kind"),
-    ))).otherwise(F.array().cast(SPAN))
+    good = lambda run: F.filter(run, lambda x: (F.char_length(x["value"]) >= form.least) & (keep(x["hit"]) if keep else F.lit(True)))
+    cut = lambda hits: F.transform(F.sequence(F.lit(0), F.size(hits), F.lit(RUN)), lambda i: measure(F.slice(hits, i + 1, RUN)))
+    begins = lambda runs: F.aggregate(
+        runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + F.element_at(run, -1)["end"])))
+    place = lambda runs: bind(begins(runs), lambda begin: F.flatten(F.transform(runs, lambda run, i: F.transform(
+        good(run), lambda x: F.struct(
+            (F.get(begin, i) + x["start"]).alias("start"), F.lit(rank).alias("rank"), (F.get(begin, i) + x["end"]).alias("end"),
+            F.lit(form.kind).alias("kind"))))))
+    hits = F.filter(found, lambda x: x["hit"].isNotNull())
+    return F.when(text.rlike(form.pattern), bind(bind(hits, cut), place)).otherwise(F.array().cast(SPAN))
 
 
 def _weight(n: Column) -> Column:

@@ -56,5 +56,13 @@ def test_report_on_stored_documents(spark, small):
         assert set(filter(None, listed.split(","))) <= set(got[i].spans.split(","))
 
 
+def test_many_matches_in_one_text(spark):
+    """More matches than one run measures, and exactly as many; made-up credentials."""
+    texts = [("é token=abcdefghijkl%d," * n) % tuple(range(n)) + " deadbeefdeadbeef" * 300 for n in (127, 128, 129, 5000)]
+    got = by_id(find_secrets(documents(spark, texts)))
+    for i, text in enumerate(texts):
+        assert [tuple(s) for s in got[i].secrets if s.rank < 3] == known(text)
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [(1, "a")]).limit(0)).count() == 0
