@@ -18,6 +18,10 @@ from regimewatch.llm.texts import WHITE_SPACE, read_table, shuffle_width, whole
 from regimewatch.session import work_dir
 
 
+#: A digest is hot when it has more than one row in so many; the rows of hot digests are never gathered.
+HOT_DIGESTS = 1000
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 (hex) of the text without its ASCII white space."""
     return F.sha2(F.translate(text, WHITE_SPACE, ""), 256)
@@ -76,7 +80,10 @@ class DigestIndex:
          .write.mode("append").format("parquet").bucketBy(self.buckets, "digest").sortBy("digest")
          .saveAsTable(self.table))
         decided = groups.drop("keep_id").join(self.read().hint("merge"), "digest")
-        return rows.join(decided, "digest").select(
+        hot = F.col("group_size") > rows.count() // HOT_DIGESTS
+        copies = F.broadcast(decided.where(hot))  # fewer than HOT_DIGESTS rows
+        spread = rows.join(F.broadcast(groups.where(hot).select("digest")), "digest", "left_anti")
+        return rows.join(copies, "digest").unionByName(spread.join(decided.where(~hot), "digest")).select(
             "doc_id",
             "keep_id",
             "group_size",

@@ -35,6 +35,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in rows) == [(0, 0, 1), (0, 1, 3), (1, 1, 3), (1, 1, 3)]
 
 
+def test_one_text_with_most_rows(spark):
+    """A third of the rows and more share one text; most other texts occur once."""
+    rows = [(i, "copy" if i % 3 else f"text {i}") for i in range(3000)] + [(3000 + i, f"pair {i // 2}") for i in range(40)]
+    assert found(deduplicate(documents(spark, rows))) == expected(rows)
+
+
 def test_later_batches_meet_the_index(spark, scratch):
     index = DigestIndex.open(spark, "texts_seen", f"{scratch}/index", buckets=4)
     first = found(index.add(documents(spark, [(5, "a b"), (6, "c")])))
