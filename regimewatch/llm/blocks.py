@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def in_blocks(docs: DataFrame, *more: str, size: int = BLOCK_BYTES) -> DataFrame:
     """(block, doc_id, text, more columns); rows with one doc_id share a block."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // size + 1
+    blocks = text_bytes(docs) // size + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
     return docs.select(block.alias("block"), F.col("doc_id").cast("long"), "text", *more)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimewatch.llm.blocks import in_blocks
+from regimewatch.llm.blocks import in_blocks, text_bytes
 from regimewatch.llm.hashing import MIX as _MIX
 from regimewatch.llm.hashing import stretch_hashes
 from regimewatch.llm.texts import read_table, shuffle_width
@@ -35,6 +35,8 @@ from regimewatch.llm.texts import read_table, shuffle_width
 DEPTH, GRAM, RUN = 100, 64, 64
 #: Digits with more pieces than this are dealt further, by the whole beginning of each suffix.
 HOT_PIECES = 20_000
+#: Text bytes for each part of the digits, so that a part stays small however much text there is.
+PART_BYTES = 8 << 20
 #: Suffixes sorted at once.
 SORTED_AT_ONCE = 1 << 19
 
@@ -311,7 +313,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null and empty texts, and texts shorter than a passage, lose nothing.
     """
     blocks = in_blocks(docs)
-    parts = 4 * shuffle_width(docs.sparkSession)
+    parts = max(4 * shuffle_width(docs.sparkSession), text_bytes(docs) // PART_BYTES + 1)
     digits = blocks.groupBy("block").applyInArrow(_report(parts), DIGITS).groupBy("part").applyInArrow(_repeated, DIGITS)
     pieces = blocks.groupBy("block").cogroup(digits.groupBy("block")).applyInArrow(_send(parts), PIECES)
     spans = pieces.groupBy("part").applyInArrow(_sort, SPANS)
