@@ -137,6 +137,22 @@ def test_compaction_changes_no_row(spark, tmp_path):
     assert rows_of(table.read(spark), ["k", "v"]) == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (4, 3.0), (5, 7.0), (9, 9.0)]
 
 
+def test_compaction_deals_a_large_partition_to_several_tasks(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    for number in range(8):
+        table.insert(spark.range(number * 20_000, (number + 1) * 20_000).selectExpr("id as k", "rand(0) as v"), number)
+    before, files = table.read(spark).agg(F.count("k"), F.sum("k")).first(), lambda: len(list((tmp_path / "t").glob("*/*.parquet")))
+    many = files()
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "700k")
+    try:
+        table.compact(spark)
+    finally:
+        spark.conf.unset(size)
+    assert 1 < files() < many
+    assert table.read(spark).agg(F.count("k"), F.sum("k")).first() == before
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/t", ("k",), ("v",))
     for v in (2.0, 3.0, 1.0):
