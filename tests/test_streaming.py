@@ -153,6 +153,23 @@ def test_compaction_deals_a_large_partition_to_several_tasks(spark, tmp_path):
     assert table.read(spark).agg(F.count("k"), F.sum("k")).first() == before
 
 
+@pytest.mark.parametrize("batch", [None])
+def test_reading_does_not_gather_the_rows_of_a_batch(spark, tmp_path, capsys, batch):
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    for v in (1.0, 2.0):
+        table.insert(spark.createDataFrame([(1, v), (2, v)], SMALL), batch)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # as for a table too large to be sent to every task
+    try:
+        rows = table.read(spark)
+        rows.explain()
+        assert rows_of(rows, ["k", "v"]) == [(1, 2.0), (2, 2.0)]
+    finally:
+        spark.conf.unset(limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/t", ("k",), ("v",))
     for v in (2.0, 3.0, 1.0):
