@@ -153,7 +153,7 @@ def test_compaction_deals_a_large_partition_to_several_tasks(spark, tmp_path):
     assert table.read(spark).agg(F.count("k"), F.sum("k")).first() == before
 
 
-@pytest.mark.parametrize("batch", [None])
+@pytest.mark.parametrize("batch", [None, 0])
 def test_reading_does_not_gather_the_rows_of_a_batch(spark, tmp_path, capsys, batch):
     table = KeyedTable(f"{tmp_path}/t", ("k",))
     for v in (1.0, 2.0):
