@@ -23,6 +23,15 @@ def points(spark, pts):
     return spark.createDataFrame(rows, schema)
 
 
+def test_filtering_flags_works_out_each_distance_once(spark, tmp_path, capsys):
+    points(spark, [(0, 0), (3, 4)]).write.parquet(f"{tmp_path}/readings")
+    model = Model("m", "r", {0: C0, 1: C1}, {0: 1.0, 1: 5.0})
+    flagged = scoring.anomaly_filter(scoring.anomaly_score(spark.read.parquet(f"{tmp_path}/readings"), model))
+    flagged.explain()
+    assert capsys.readouterr().out.count("SQRT(") == len(model.centers)
+    assert [r.distance for r in flagged.collect()] == [5.0]
+
+
 def test_hand_computed_scores(spark):
     train = points(spark, [(1, 0), (-1, 0), (100, 5), (100, -5)])
     lim = {r.cluster: r.threshold for r in training.cluster_limits(train, {0: C0, 1: C1}).collect()}
