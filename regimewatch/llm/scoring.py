@@ -13,17 +13,25 @@ many words there are: one for where it stands among the words of its output,
 given the output before, and one for what follows it.  They are fitted to the
 word's neighbours in all training documents, each word by itself, so the work
 is spread by word.  All probabilities are normalised.
+
+Texts are split into words once, where they are read, and kept as word numbers
+in blocks.  The words that share an output then meet in groups: every block
+sends a group its words with their neighbours, and gets back their counts and
+what each occurrence adds to the score.  Vectors stay in their group.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,154 +43,171 @@ from regimewatch.session import work_dir
 HEAD, ENDINGS = 384, 128
 #: Length of the learned vectors; noise words per observed word; training steps and their rate.
 WIDTH, NOISE, STEPS, RATE = 24, 10, 300, 0.05
-#: Length of the vectors of a word that shares its output; steps of their fit; pull towards zero.
+#: Length of the vectors of a word that shares its output; most steps of their fit; pull towards zero.
 OWN_WIDTH, OWN_STEPS, RIDGE = 8, 6, 4.0
+#: A word's fit ends when no log-probability moved by more than this; words fitted at once.
+SETTLED, FITTED = 0.05, 4096
 #: Features of outputs are whole multiples of 1 / GRAIN, so that their sums do not depend on the order.
 GRAIN = 16
-#: Text bytes of a block; larger ones have fewer words in common.
-BLOCK_BYTES = 12 << 20
+#: What an occurrence adds to the score is sent as a whole multiple of 1 / FINE (natural logarithm).
+FINE = 1024
+#: Text bytes of a block; larger ones have fewer words in common.  Tokens of a group of words.
+BLOCK_BYTES, GROUP_TOKENS = 20 << 20, 3_000_000
 #: Added to each count, so that an unknown word has some probability.
 SMOOTH = 0.1
 #: The token that ends every document.  No word is empty.
 END = b""
 
+
 def tokens_of(text: bytes | None) -> list[bytes]:
     """Words in lower case, then the end token."""
     return [*spaced_words(text), END]
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some documents as one stream of word numbers, with the words.
+
+    Every document ends with the end token, which is also what comes before
+    its first word.
+    """
+
+    key: int
+    doc_id: list[int | None]
+    held_out: np.ndarray
+    sizes: np.ndarray
+    words: pa.Array
+    numbers: np.ndarray
+
+    SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, tokens long, words binary, numbers binary"
+
+    @staticmethod
+    def stored_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                yield Block(row["block"].as_py(), row["doc_id"].as_py(), np.array(row["held_out"].as_py(), bool),
+                            np.array(row["sizes"].as_py(), np.int64), pa.array(row["words"].as_py().split(b" "), pa.binary()),
+                            _unpack(row["numbers"].as_py(), np.int32))
+
+    def endings(self) -> np.ndarray:
+        """The shared output of each word."""
+        ends = pc.binary_slice(self.words, -2).dictionary_encode()
+        output = np.array([HEAD + zlib.crc32(end) % ENDINGS for end in ends.dictionary.to_pylist()], np.int32)
+        return output[ends.indices.to_numpy()]
+
+    def outputs(self, head: list[bytes]) -> np.ndarray:
+        """The output of each word."""
+        place = pc.fill_null(pc.index_in(self.words, pa.array(head, pa.binary())), -1).to_numpy()
+        return np.where(place < 0, self.endings(), place)
+
+    def learned(self) -> np.ndarray:
+        """Whether each token is one to learn from."""
+        return np.repeat(~self.held_out, self.sizes)
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """Rows of (doc_id, text, held_out) as stored blocks.
+
+    Texts stay in the task that reads them, unless there are fewer such tasks than cores.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+
+        def block() -> pa.RecordBatch:
+            row = [first, ids, held, [len(s) for s in stream], sum(map(len, stream)), b" ".join(place), _pack(np.concatenate(stream))]
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+
+        names = ["block", "doc_id", "held_out", "sizes", "tokens", "words", "numbers"]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.binary(), pa.binary()]
+        place, ids, held, stream, size = defaultdict(count().__next__), [], [], [], 0
+        for batch in batches:
+            for doc_id, text, held_out in zip(batch.column("doc_id"), batch.column("text").cast(pa.binary()), batch.column("held_out")):
+                text = text.as_py()
+                words = tokens_of(text)
+                ids.append(doc_id.as_py())
+                held.append(held_out.as_py())
+                stream.append(np.fromiter(map(place.__getitem__, words), np.int32, len(words)))
+                size += len(text or b"")
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    place, ids, held, stream, size = defaultdict(count().__next__), [], [], [], 0
+                    first += 1
+        if ids:
+            yield block()
+
+    spark = docs.sparkSession
+    cores, path = spark.sparkContext.defaultParallelism, work_dir(spark, "numbered-words")
+    if docs.rdd.getNumPartitions() < cores:
+        docs = in_blocks(docs, "held_out", size=1 << 20).repartition(cores, "block")
+    docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(number, Block.SCHEMA).write.option(
+        "compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Totals of the training tokens, the smoothed count of each shared output, and every block's words with count and output."""
+    """Totals of the training tokens, frequent words with their counts, the smoothed count of each shared output.
+
+    ``by_block`` has every training word with its count and output, ``blocks`` the documents.
+    """
 
     tokens: int
     distinct: int
+    head: dict[bytes, int]
     masses: np.ndarray
     by_block: DataFrame
+    blocks: DataFrame
 
 
-def count_words(blocks: DataFrame) -> Vocabulary:
-    """Count the words of rows (block, doc_id, text, held_out).
+def count_words(docs: DataFrame) -> Vocabulary:
+    """Number and count the words of rows (doc_id, text, held_out)."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in Block.stored_in(batches):
+            n = np.bincount(block.numbers[block.learned()], minlength=len(block.words))
+            found = pa.RecordBatch.from_arrays([block.words, pa.array(block.endings()), pa.array(n)], ["word", "ending", "n"])
+            yield found.filter(pa.array(n > 0))
 
-    Each block sends each of its words once.  The word's
-    total and its output go back to every block that has the word.
-    """
-    def count(key: tuple, block: pa.Table) -> pa.Table:
-        seen: Counter = Counter()
-        for text, held_out in zip(block["text"].cast(pa.binary()), block["held_out"].to_pylist()):
-            words = tokens_of(text.as_py())
-            if held_out:
-                seen.update(dict.fromkeys(words, 0))
-            else:
-                seen.update(words)
-        return pa.table({"block": pa.array([key[0].as_py()] * len(seen), pa.int32()), "word": pa.array(list(seen), pa.binary()),
-                         "n": pa.array(list(seen.values()), pa.int64())})
-
-    spark = blocks.sparkSession
+    spark, blocks = docs.sparkSession, number_words(docs)
     path = work_dir(spark, "word-counts")
-    blocks.groupBy("block").applyInArrow(count, "block int, word binary, n long").write.option("compression", "zstd").parquet(path)
-    seen = spark.read.parquet(path)
-    counts = seen.groupBy("word").agg(F.sum("n").alias("n"))
-    tokens, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    head = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    head = spark.createDataFrame([(r.word, i) for i, r in enumerate(head)], "word binary, place int")
-    ending = (HEAD + F.pmod(F.xxhash64(F.substring("word", -2, 2)), F.lit(ENDINGS))).cast("int")
-    words = counts.join(F.broadcast(head), "word", "left").select("word", "n", F.coalesce("place", ending).alias("output"))
+    blocks.mapInArrow(add_up, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")).write.option(
+        "compression", "zstd").parquet(path)
+    counts = spark.read.parquet(path)
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    head = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()}
+    places = spark.createDataFrame([(w, i) for i, w in enumerate(head)], "word binary, place int")
+    words = counts.join(F.broadcast(places), "word", "left").select("word", "n", F.coalesce("place", "ending").alias("output"))
     masses = np.full(HEAD + ENDINGS, SMOOTH)  # one unknown word per ending
-    for output, mass in words.where((F.col("n") > 0) & (F.col("output") >= HEAD)).groupBy("output").agg(F.sum(F.col("n") + SMOOTH)).collect():
+    for output, mass in words.where(F.col("output") >= HEAD).groupBy("output").agg(F.sum(F.col("n") + SMOOTH)).collect():
         masses[output] += mass
-    return Vocabulary(tokens, distinct, masses, seen.select("block", "word").join(words, "word"))
+    return Vocabulary(tokens, distinct, head, masses, words, blocks)
 
 
-def _neighbours(words: np.ndarray, outputs: np.ndarray, size: int) -> pa.Array:
-    """The outputs that stand beside each of the words 1 to ``size``, as bytes; 0 stands for no word."""
-    words, outputs = words[words > 0] - 1, outputs[words > 0]
-    ends = np.cumsum([0, *np.bincount(words, minlength=size)]) * outputs.itemsize
-    listed = outputs[np.argsort(words, kind="stable")]
-    return pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(listed)])
-
-
-def encode(blocks: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
-    """The documents as outputs and word numbers, and each block's words that share an output.
-
-    Documents come with their token counts, base score and the part of their
-    score that word counts give within outputs.  Words are numbered from 1 in
-    each block and come with the outputs before and after them in training
-    documents.  Number 0 stands for all words without vectors of their own.
-    """
-    unit, masses = np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1)), vocabulary.masses
-    schema = pa.schema([
-        ("block", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-        ("base_score", pa.float64()), ("within", pa.float64()), ("outputs", pa.binary()), ("numbers", pa.binary()),
-        ("word", pa.binary()), ("number", pa.int32()), ("output", pa.int32()), ("n", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
-
-    def look_up(key: tuple, block: pa.Table, words: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(words["word"].to_pylist())}
-        n, output = words["n"].to_numpy(), words["output"].to_numpy().astype(np.uint16)
-        share = np.where(output < HEAD, 0.0, np.log10((n + SMOOTH) / masses[output]))
-        base = np.log10(n + SMOOTH) - unit
-        own = (output >= HEAD) & (n > 0)
-        number = (np.cumsum(own) * own).astype(np.int32)
-        rows, stream = [], []
-        for text in block["text"].cast(pa.binary()):
-            at = np.fromiter(map(place.__getitem__, tokens_of(text.as_py())), np.int32)
-            stream.append(at)
-            rows.append((len(at), int((n[at] > 0).sum()), float(base[at].sum()), float(share[at].sum()), output[at].tobytes(), number[at].tobytes()))
-        names = ("n_tokens", "n_known", "base_score", "within", "outputs", "numbers")
-        found = dict(zip(names, zip(*rows))) | {"doc_id": block["doc_id"], "held_out": block["held_out"]}
-        if not rows:
-            return schema.empty_table()
-        learned = np.repeat(~block["held_out"].to_numpy(), [len(at) for at in stream])
-        at = np.concatenate(stream)
-        last, at = np.roll(at, 1)[learned], at[learned]
-        beside = {"word": words["word"].filter(pa.array(own)), "number": number[own], "output": output[own], "n": n[own],
-                  "before": _neighbours(number[at], output[last], own.sum()), "after": _neighbours(number[last], output[at], own.sum())}
-        return pa.concat_tables([_filled(schema, key[0].as_py(), part, size) for part, size in ((found, len(rows)), (beside, int(own.sum())))])
-
-    path = work_dir(blocks.sparkSession, "outputs")
-    blocks.groupBy("block").cogroup(vocabulary.by_block.groupBy("block")).applyInArrow(
-        look_up, "block int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, within double, outputs binary, "
-        "numbers binary, word binary, number int, output int, n long, before binary, after binary",
-    ).write.option("compression", "zstd").parquet(path)
-    documents, beside = (blocks.sparkSession.read.parquet(path) for _ in range(2))
-    return (documents.where("outputs is not null").drop("word", "number", "output", "n", "before", "after"),
-            beside.where("word is not null").select("block", "word", "number", "output", "n", "before", "after"))
-
-
-def _filled(schema: pa.Schema, block: int, columns: dict, size: int) -> pa.Table:
-    """A table of the schema with nulls in the columns that are not given."""
-    columns = columns | {"block": np.full(size, block)}
-    arrays = [columns.get(f.name) for f in schema]
-    return pa.table([
-        pa.nulls(size, f.type) if a is None else a.cast(f.type) if isinstance(a, (pa.Array, pa.ChunkedArray))
-        else pa.array(a.astype(f.type.to_pandas_dtype()) if isinstance(a, np.ndarray) else a, f.type)
-        for f, a in zip(schema, arrays)], schema=schema)
-
-
-def _pairs(outputs: pa.Array) -> np.ndarray:
-    """Every (output before, output) of some documents as one number.
-
-    All documents end with the end token, which is also what comes before
-    the first word, so the documents can be read as one stream.
-    """
-    stream = np.concatenate([np.frombuffer(row.as_py(), np.uint16) for row in outputs]).astype(np.int64)
-    return np.roll(stream, 1) * (HEAD + ENDINGS) + stream
-
-
-def count_pairs(encoded: DataFrame) -> np.ndarray:
+def count_pairs(vocabulary: Vocabulary) -> np.ndarray:
     """How often each output follows each other one in the training documents."""
-    size = HEAD + ENDINGS
+    size, head = HEAD + ENDINGS, [*vocabulary.head]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += np.bincount(_pairs(batch.column("outputs")), minlength=size * size)
+        for block in Block.stored_in(batches):
+            stream = block.outputs(head)[block.numbers[block.learned()]].astype(np.int64)
+            total += np.bincount(np.roll(stream, 1) * size + stream, minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
-    found = encoded.where("not held_out").select("outputs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toArrow()  # at most size * size rows
+    found = vocabulary.blocks.mapInArrow(add_up, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most size * size rows
     pairs = np.zeros(size * size)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs.reshape(size, size)
@@ -236,27 +261,33 @@ def features_of(model: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.clip(np.rint(v * GRAIN), -127, 127).astype(np.int64) for v in vectors)
 
 
-def fit_words(sums: np.ndarray, n: np.ndarray, usual: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_words(sums: np.ndarray, n: np.ndarray, output: np.ndarray, usual: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit a vector to the n neighbours of each word, whose features add up to ``sums``.
 
     A neighbour's probability is its ``usual`` one (given as logarithm, a row
-    per word) times exp(features . vector), normalised.  Newton's method finds the
+    per output) times exp(features . vector), normalised.  Newton's method finds the
     most likely vectors.  Returns them with the logarithms of the normalisers.
     """
-    features, n = features.astype(np.float32), n[:, None].astype(np.float32)
+    features = features.astype(np.float32)
     squares = (features[:, :, None] * features[:, None, :]).reshape(len(features), -1)
-    vectors = np.zeros(sums.shape, np.float32)
-    for _ in range(OWN_STEPS):
-        p = np.exp(vectors @ features.T + usual)
-        p /= p.sum(1, keepdims=True)
-        mean = p @ features
-        spread = (p @ squares).reshape(-1, OWN_WIDTH, OWN_WIDTH) - mean[:, :, None] * mean[:, None, :]
-        slope = sums - n * mean - RIDGE * vectors
-        step = np.linalg.solve(n[:, :, None] * spread + RIDGE * np.eye(OWN_WIDTH, dtype=np.float32), slope[:, :, None])[:, :, 0]
-        furthest = np.abs(step @ features.T).max(1, keepdims=True)
-        vectors += (step * np.minimum(1, 2 / np.maximum(furthest, 1e-9))).astype(np.float32)  # no ratio moves by more than e^2 at once
-    vectors = vectors.astype(np.float16)
-    return vectors, np.log(np.exp(vectors.astype(np.float32) @ features.T + usual).sum(1))
+    vectors, norms = np.zeros(sums.shape, np.float32), np.zeros(len(sums), np.float32)
+    for start in range(0, len(sums), FITTED):
+        part = slice(start, start + FITTED)
+        left = np.arange(len(sums))[part]
+        for _ in range(OWN_STEPS):
+            p = np.exp(vectors[left] @ features.T + usual[output[left]])
+            p /= p.sum(1, keepdims=True)
+            mean, seen = p @ features, n[left, None].astype(np.float32)
+            spread = (p @ squares).reshape(-1, OWN_WIDTH, OWN_WIDTH) - mean[:, :, None] * mean[:, None, :]
+            slope = sums[left] - seen * mean - RIDGE * vectors[left]
+            step = np.linalg.solve(seen[:, :, None] * spread + RIDGE * np.eye(OWN_WIDTH, dtype=np.float32), slope[:, :, None])[:, :, 0]
+            furthest = np.abs(step @ features.T).max(1)
+            vectors[left] += step * np.minimum(1, 2 / np.maximum(furthest, 1e-9))[:, None]  # no ratio moves by more than e^2 at once
+            left = left[furthest > SETTLED]
+            if not len(left):
+                break
+        norms[part] = np.log(np.exp(vectors[part] @ features.T + usual[output[part]]).sum(1))
+    return vectors, norms
 
 
 @dataclass(frozen=True)
@@ -269,67 +300,120 @@ class Outputs:
     right: np.ndarray
 
 
-def learn_words(words: DataFrame, shared: Broadcast) -> DataFrame:
-    """(word, output, n, vectors, norms) of every training word that shares its output, written to the shared folder."""
-    sums = [f"s{i}" for i in range(2 * OWN_WIDTH + 1)]
+def _arranged(block: Block, output: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that share an output in the order of their groups, where each group ends, and the positions of their tokens in that order."""
+    shared = np.flatnonzero(output >= HEAD)
+    group = np.fromiter(map(zlib.crc32, block.words.take(pa.array(shared)).to_pylist()), np.int64, len(shared)) % groups
+    words = shared[np.argsort(group, kind="stable")]
+    rank = np.full(len(output), -1, np.int32)
+    rank[words] = np.arange(len(words))
+    of_token = rank[block.numbers]
+    at = np.flatnonzero(of_token >= 0)
+    return words, np.cumsum(np.bincount(group, minlength=groups)), at[np.argsort(of_token[at], kind="stable")]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = []
-            for name, features in (("before", shared.value.left), ("after", shared.value.right)):
-                beside = batch.column(name).to_pylist()
-                ends = np.cumsum([0, *map(len, beside)]) // 2
-                total = np.zeros((ends[-1] + 1, OWN_WIDTH), np.int64)
-                np.cumsum(features[np.frombuffer(b"".join(beside), np.uint16)], axis=0, out=total[1:])
-                columns.extend((total[ends[1:]] - total[ends[:-1]]).T)
-            columns.append(np.diff(ends))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "output", "n")), *map(pa.array, columns)], ["word", "output", "n", *sums])
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            output, n, *found = (batch.column(c).to_numpy() for c in ("output", "n", *sums))
-            found, followed = np.array(found[:-1]).T / GRAIN, found[-1]
-            own, own_norm = fit_words(found[:, :OWN_WIDTH], n, model.before[output], model.left / GRAIN)
-            next_, next_norm = fit_words(found[:, OWN_WIDTH:], followed, model.after[output], model.right / GRAIN)
-            vectors, norms = np.hstack([own, next_]), np.stack([own_norm, next_norm], 1).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word", "output", "n")), *(
-                pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (vectors, norms))], ["word", "output", "n", "vectors", "norms"])
-
-    path = work_dir(words.sparkSession, "word-vectors")
-    words.select("word", "output", "n", "before", "after").mapInArrow(
-        add_up, "word binary, output int, n long, " + ", ".join(f"{s} long" for s in sums),
-    ).groupBy("word").agg(F.first("output").alias("output"), F.first("n").alias("n"), *(F.sum(s).alias(s) for s in sums)).mapInArrow(
-        fit, "word binary, output int, n long, vectors binary, norms binary").write.option("compression", "zstd").parquet(path)
-    return words.sparkSession.read.parquet(path)
 
+def _beside(block: Block, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What comes before and after each token; documents are rings, closed by the end token."""
+    before, after = np.roll(stream, 1), np.roll(stream, -1)
+    ends = np.cumsum(block.sizes)
+    before[ends - block.sizes], after[ends - 1] = stream[ends - 1], stream[ends - block.sizes]
+    return before, after
 
-def _rows(column: pa.Array | pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width).astype(np.float32)
 
+def learn_words(vocabulary: Vocabulary, groups: int, shared: Broadcast) -> DataFrame:
+    """Fit the words that share an output, and say what each of their occurrences adds to the score.
 
-def normalisers(learned: DataFrame, masses: np.ndarray, shared: Broadcast) -> np.ndarray:
+    Returns stored rows (block, part, n, gains) with the training count of
+    each word and the gain of each token that a block sent to a group, and
+    a row with the sums that ``normalisers`` adds up for each group.
+    """
+    head, size = [*vocabulary.head], HEAD + ENDINGS
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in Block.stored_in(batches):
+            output = block.outputs(head)
+            words, ends, tokens = _arranged(block, output, groups)
+            before, after = (side[tokens].astype(np.uint32) for side in _beside(block, output[block.numbers]))
+            beside = before | after << 10 | (~block.learned()[tokens]).astype(np.uint32) << 20
+            times = np.bincount(block.numbers, minlength=len(output))[words].astype(np.int32)
+            token_ends, rows, start = np.cumsum([0, *times]), [], 0
+            listed = block.words.take(pa.array(words)).to_pylist()
+            for group, end in enumerate(ends):
+                if end > start:
+                    rows.append((group, block.key, b" ".join(listed[start:end]), _pack(times[start:end]), _pack(beside[token_ends[start]:token_ends[end]])))
+                start = end
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                    pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["part", "block", "words", "times", "beside"])
+
+    def fit(key: tuple, sent: pa.Table) -> pa.Table:
+        model = shared.value
+        listed = [words.split(b" ") for words in sent["words"].to_pylist()]
+        words = pa.array([w for some in listed for w in some], pa.binary()).dictionary_encode()
+        times = [_unpack(t, np.int32) for t in sent["times"].to_pylist()]
+        beside = [_unpack(b, np.uint32) for b in sent["beside"].to_pylist()]
+        number = words.indices.to_numpy()
+        word, all_beside = np.repeat(number, np.concatenate(times)), np.concatenate(beside)
+        before, after, learned = all_beside & 1023, all_beside >> 10 & 1023, all_beside < 1 << 20
+        n = np.bincount(word[learned], minlength=len(words.dictionary))
+        output = Block(0, [], np.zeros(0, bool), np.zeros(0, int), words.dictionary, np.zeros(0, np.int32)).endings()
+        gains, parts = np.zeros(len(word), np.float32), np.zeros((ENDINGS, size))
+        for outputs, features, usual in ((before, model.left, model.before), (after, model.right, model.after)):
+            sums = np.stack([np.bincount(word[learned], f[outputs[learned]], len(n)) for f in features.T], 1) / GRAIN
+            known = np.flatnonzero(n)
+            features = (features / GRAIN).astype(np.float32)
+            # Words seen once with the same neighbour need one fit.
+            neighbour = np.bincount(word[learned], outputs[learned], len(n)).astype(np.int64)
+            same = np.where(n == 1, output * size + neighbour, size * size + np.arange(len(n)))[known]
+            _, first, which = np.unique(same, return_index=True, return_inverse=True)
+            one = known[first]
+            vectors, norms = (np.concatenate([v[which], np.zeros((1, *v.shape[1:]), v.dtype)]) for v in fit_words(sums[one], n[one], output[one], usual, features))
+            row = np.full(len(n), -1)
+            row[known] = np.arange(len(known))
+            at = row[word]
+            gains -= norms[at]
+            for own, feature in zip(vectors.T, features.T):
+                gains += own[at] * feature[outputs]
+            if outputs is before:
+                for start in range(0, len(known), FITTED):
+                    some = slice(start, min(start + FITTED, len(known)))
+                    ratios = np.exp(vectors[some] @ features.T - norms[some, None]) * (n[known[some], None] + SMOOTH)
+                    order = np.argsort(output[known[some]], kind="stable")
+                    outs, begin = np.unique(output[known[some]][order], return_index=True)
+                    parts[outs - HEAD] += np.add.reduceat(ratios[order], begin)
+        gains = np.rint(np.clip(gains * FINE, -32768, 32767)).astype(np.int16)
+        cuts, word_cuts = np.cumsum([len(b) for b in beside])[:-1], np.cumsum([len(t) for t in times])[:-1]
+        part = key[0].as_py()
+        return pa.table({
+            "block": pa.array([*sent["block"].to_pylist(), None], pa.int64()), "part": pa.array([part] * (len(times) + 1), pa.int32()),
+            "n": pa.array([*map(_pack, np.split(n[number], word_cuts)), None], pa.binary()),
+            "gains": pa.array([*map(_pack, np.split(gains, cuts)), None], pa.binary()),
+            "sums": pa.array([None] * len(times) + [parts.tobytes()], pa.binary())})
+
+    path = work_dir(vocabulary.blocks.sparkSession, "word-gains")
+    vocabulary.blocks.mapInArrow(send, "part int, block long, words binary, times binary, beside binary").groupBy("part").applyInArrow(
+        fit, "block long, part int, n binary, gains binary, sums binary").write.parquet(path)
+    return vocabulary.blocks.sparkSession.read.parquet(path)
+
+
+def normalisers(learned: DataFrame, masses: np.ndarray) -> np.ndarray:
     """Log of the sum over the words of each output (column), after each output (row)."""
     size = HEAD + ENDINGS
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros(ENDINGS * size)
         for batch in batches:
-            output, n = batch.column("output").to_numpy(), batch.column("n").to_numpy()
-            own, norm = _rows(batch.column("vectors"), np.float16, 2 * OWN_WIDTH)[:, :OWN_WIDTH], _rows(batch.column("norms"), np.float32, 2)[:, :1]
-            parts = np.exp(own @ (shared.value.left.T / GRAIN).astype(np.float32) - norm) * ((n + SMOOTH) / masses[output])[:, None]
-            for o in np.unique(output):
-                total[o] += parts[output == o].sum(0)
+            for sums in batch.column("sums"):
+                total += np.frombuffer(sums.as_py())
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], ["pair", "part"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "part"])
 
-    found = learned.mapInArrow(add_up, "pair long, part double").groupBy("pair").agg(F.sum("part").alias("part")).toArrow()  # at most ENDINGS * size rows
-    total = np.zeros(size * size)
+    found = learned.where("sums is not null").select("sums").mapInArrow(add_up, "pair long, part double").groupBy("pair").agg(
+        F.sum("part").alias("part")).toArrow()  # at most ENDINGS * size rows
+    total = np.zeros(ENDINGS * size)
     total[found["pair"].to_numpy()] = found["part"].to_numpy()
-    total = total.reshape(size, size)
-    total[HEAD:] += (SMOOTH / masses[HEAD:])[:, None]  # the unknown word
-    total[:HEAD] = 1
-    return np.log(total).T
+    total = (total.reshape(ENDINGS, size) + SMOOTH) / masses[HEAD:, None]  # with the unknown word
+    return np.log(np.concatenate([np.ones((HEAD, size)), total])).T
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -342,35 +426,51 @@ def score_documents(docs: DataFrame) -> DataFrame:
     table gives no rows.
     """
     context = docs.sparkSession.sparkContext
-    blocks = in_blocks(docs, "held_out", size=BLOCK_BYTES)
-    vocabulary = count_words(blocks)
-    encoded, words = encode(blocks, vocabulary)
-    pairs = count_pairs(encoded)
+    vocabulary = count_words(docs)
+    pairs = count_pairs(vocabulary)
     model = train(pairs) * np.log(10)
     usual = np.log((pairs + SMOOTH) / (pairs + SMOOTH).sum(0)).T
     shared = context.broadcast(Outputs(model.astype(np.float32), usual.astype(np.float32), *features_of(model, pairs)))  # (HEAD + ENDINGS)^2 numbers
-    learned = learn_words(words, shared)
-    table = context.broadcast((model - normalisers(learned, vocabulary.masses, shared)).ravel())
-
-    def score(key: tuple, block: pa.Table, own: pa.Table) -> pa.Table:
-        vectors, norms = np.zeros((2 * OWN_WIDTH, own.num_rows + 1), np.float32), np.zeros((2, own.num_rows + 1), np.float32)
-        vectors[:, own["number"].to_numpy()] = _rows(own["vectors"], np.float16, 2 * OWN_WIDTH).T
-        norms[:, own["number"].to_numpy()] = _rows(own["norms"], np.float32, 2).T
-        left, right = shared.value.left.T / GRAIN, shared.value.right.T / GRAIN
-        totals = []
-        for outputs, numbers in zip(block["outputs"], block["numbers"]):
-            output, word = np.frombuffer(outputs.as_py(), np.uint16).astype(np.int64), np.frombuffer(numbers.as_py(), np.int32)
-            before, last = np.roll(output, 1), np.roll(word, 1)
-            total = table.value[before * (HEAD + ENDINGS) + output].sum() - norms[0, word].sum(dtype=float) - norms[1, last].sum(dtype=float)
-            for i in range(OWN_WIDTH):
-                total += vectors[i, word] @ left[i, before] + vectors[OWN_WIDTH + i, last] @ right[i, output]
-            totals.append(total / np.log(10))
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]
-        return block.select(names).append_column("score", pa.array(np.array(totals, float) + block["within"].to_numpy()))
-
-    own = words.select("block", "word", "number").join(learned.select("word", "vectors", "norms"), "word").drop("word")
-    return encoded.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+    groups = (vocabulary.blocks.agg(F.sum("tokens")).first()[0] or 0) // GROUP_TOKENS + 1
+    learned = learn_words(vocabulary, groups, shared)
+    masses = np.where(np.arange(HEAD + ENDINGS) < HEAD, 1, vocabulary.masses)
+    table = context.broadcast((model - normalisers(learned, vocabulary.masses)) / np.log(10) - np.log10(masses))
+    head, unit = [*vocabulary.head], np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1))
+    head_logs = np.array([*(np.log10(n + SMOOTH) for n in vocabulary.head.values()), *[0.0] * (HEAD + ENDINGS - len(head))])
+
+    def by_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What outputs alone say of each document, and the document of each token sent to a group."""
+        for block in Block.stored_in(batches):
+            output = block.outputs(head)
+            words, _, tokens = _arranged(block, output, groups)
+            stream, starts = output[block.numbers], np.cumsum(block.sizes) - block.sizes
+            sums = (np.add.reduceat(v, starts) for v in (
+                (stream < HEAD).astype(np.int64), head_logs[stream], table.value[_beside(block, stream)[0], stream]))
+            of_token = np.repeat(np.arange(len(starts), dtype=np.int32), block.sizes)[tokens]
+            times = np.bincount(block.numbers, minlength=len(output))[words].astype(np.int32)
+            row = [block.key, pa.scalar(block.doc_id, pa.list_(pa.int64())), block.held_out, block.sizes, *sums, _pack(of_token), _pack(times)]
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], [
+                "block", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "of_token", "times"])
+
+    def add_up(key: tuple, block: pa.Table, learned: pa.Table) -> pa.Table:
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+        found = {name: block[name].combine_chunks().flatten() for name in names}
+        learned = learned.sort_by("part")
+        n = np.concatenate([np.zeros(0, np.int64), *(_unpack(v, np.int64) for v in learned["n"].to_pylist())])
+        gains = np.concatenate([np.zeros(0, np.int16), *(_unpack(v, np.int16) for v in learned["gains"].to_pylist())])
+        doc, n = _unpack(block["of_token"][0].as_py(), np.int32), np.repeat(n, _unpack(block["times"][0].as_py(), np.int32))
+        size = len(found["doc_id"])
+        logs = np.bincount(doc, np.log10(n + SMOOTH), size)
+        found["n_known"] = found["n_known"].to_numpy() + np.bincount(doc[n > 0], minlength=size)
+        found["base_score"] = found["base_score"].to_numpy() + logs - found["n_tokens"].to_numpy() * unit
+        found["score"] = found["score"].to_numpy() + logs + np.bincount(doc, gains / (FINE * np.log(10)), size)
+        return pa.table(found)
+
+    documents = vocabulary.blocks.mapInArrow(
+        by_outputs, "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, n_known array<long>, "
+        "base_score array<double>, score array<double>, of_token binary, times binary")
+    return documents.groupBy("block").cogroup(learned.where("block is not null").drop("sums").groupBy("block")).applyInArrow(
+        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     ).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
 
 

@@ -68,3 +68,14 @@ def test_words_that_share_an_output_are_told_apart_by_context(spark):
     got = by_id(score_documents(rows))
     first, swapped, second, swapped_too = (got[len(texts) + i].score for i in range(4))
     assert first > swapped + 0.5 and second > swapped_too + 0.5
+
+
+def test_intermediate_tables_stay_smaller_than_the_texts(spark, tmp_path, monkeypatch):
+    """Made-up texts in which most words are rare and share an output."""
+    monkeypatch.setattr(scoring, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    drawn = (np.random.default_rng(0).pareto(0.4, (300, 600)) * 50).astype(np.int64) % 10**7
+    texts = [" ".join(f"part{w}" for w in row) for row in drawn]
+    rows = documents(spark, texts).withColumn("held_out", F.col("doc_id") % 10 == 0)
+    check(by_id(score_documents(rows)), base([(i, t, i % 10 == 0) for i, t in enumerate(texts)]))
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < 0.9 * sum(map(len, texts))
