@@ -170,6 +170,16 @@ def test_reading_does_not_gather_the_rows_of_a_batch(spark, tmp_path, capsys, ba
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_a_larger_table_is_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("regimewatch.operators.sinks.TASK_ROWS", 2000, raising=False)
+    table = KeyedTable(f"{tmp_path}/t", ("k",))
+    for number in range(2):
+        table.insert(spark.range(40_000).selectExpr("id k", f"{number} v"), number)
+    rows = table.read(spark)
+    assert rows.rdd.getNumPartitions() == 40
+    assert rows.agg(F.count("k"), F.countDistinct("k"), F.min("v")).first() == (40_000, 40_000, 1)
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     table = KeyedTable(f"{tmp_path}/t", ("k",), ("v",))
     for v in (2.0, 3.0, 1.0):
