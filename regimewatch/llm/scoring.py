@@ -76,6 +76,13 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
+def _endings(words: pa.Array) -> np.ndarray:
+    """The shared output of each word."""
+    ends = pc.binary_slice(words, -2).dictionary_encode()
+    output = np.array([HEAD + zlib.crc32(end) % ENDINGS for end in ends.dictionary.to_pylist()], np.int32)
+    return output[ends.indices.to_numpy()]
+
+
 @dataclass(frozen=True)
 class Block:
     """Some documents as one stream of word numbers, with the words.
@@ -102,16 +109,10 @@ class Block:
                             np.array(row["sizes"].as_py(), np.int64), pa.array(row["words"].as_py().split(b" "), pa.binary()),
                             _unpack(row["numbers"].as_py(), np.int32))
 
-    def endings(self) -> np.ndarray:
-        """The shared output of each word."""
-        ends = pc.binary_slice(self.words, -2).dictionary_encode()
-        output = np.array([HEAD + zlib.crc32(end) % ENDINGS for end in ends.dictionary.to_pylist()], np.int32)
-        return output[ends.indices.to_numpy()]
-
     def outputs(self, head: list[bytes]) -> np.ndarray:
         """The output of each word."""
         place = pc.fill_null(pc.index_in(self.words, pa.array(head, pa.binary())), -1).to_numpy()
-        return np.where(place < 0, self.endings(), place)
+        return np.where(place < 0, _endings(self.words), place)
 
     def learned(self) -> np.ndarray:
         """Whether each token is one to learn from."""
@@ -177,7 +178,7 @@ def count_words(docs: DataFrame) -> Vocabulary:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in Block.stored_in(batches):
             n = np.bincount(block.numbers[block.learned()], minlength=len(block.words))
-            found = pa.RecordBatch.from_arrays([block.words, pa.array(block.endings()), pa.array(n)], ["word", "ending", "n"])
+            found = pa.RecordBatch.from_arrays([block.words, pa.array(_endings(block.words)), pa.array(n)], ["word", "ending", "n"])
             yield found.filter(pa.array(n > 0))
 
     spark, blocks = docs.sparkSession, number_words(docs)
@@ -356,7 +357,7 @@ def learn_words(vocabulary: Vocabulary, groups: int, shared: Broadcast) -> DataF
         word, all_beside = np.repeat(number, np.concatenate(times)), np.concatenate(beside)
         before, after, learned = all_beside & 1023, all_beside >> 10 & 1023, all_beside < 1 << 20
         n = np.bincount(word[learned], minlength=len(words.dictionary))
-        output = Block(0, [], np.zeros(0, bool), np.zeros(0, int), words.dictionary, np.zeros(0, np.int32)).endings()
+        output = _endings(words.dictionary)
         gains, parts = np.zeros(len(word), np.float32), np.zeros((ENDINGS, size))
         for outputs, features, usual in ((before, model.left, model.before), (after, model.right, model.after)):
             sums = np.stack([np.bincount(word[learned], f[outputs[learned]], len(n)) for f in features.T], 1) / GRAIN
